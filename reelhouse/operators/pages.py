@@ -57,6 +57,20 @@ def read_review_html(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"modern_total": modern, "legacy_total": legacy, "blocks": blocks})
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over all task slots when the scan yields fewer splits than slots.
+
+    HTML extraction is CPU-bound Python work. A large input already arrives in
+    many file splits and is left alone (no shuffle of raw pages); a small one
+    that lands in a few row groups is redistributed round-robin so every core
+    parses.
+    """
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
+
+
 # ------------------------------------------------------------------ listings
 
 def listing_pages_read(listing_pages: DataFrame) -> DataFrame:
@@ -94,7 +108,7 @@ def listing_totals(pages_read: DataFrame) -> DataFrame:
 def review_pages_read(review_pages: DataFrame) -> DataFrame:
     """Distinct review pages with their two header texts and raw review blocks."""
     keep = ["page_id", "fetch_id", "run_id", "imdb_id", "page_no", "fetched_at"]
-    return (review_pages
+    return (spread(review_pages.select(*keep, "html"))
             .select(*keep, read_review_html("html").alias("p"))
             .select(*keep, "p.modern_total", "p.legacy_total", "p.blocks")
             .dropDuplicates(["page_id"]))

@@ -44,6 +44,20 @@ def trailing_week(flow_runs: DataFrame, listing_pages: DataFrame) -> DataFrame:
         "run_id", "run_date", "date_from", "date_to", F.coalesce("_l", F.lit(False)).alias("listed"))
 
 
+def run_windows(flow_runs: DataFrame) -> DataFrame:
+    """Release window each run asks for: a weekly run's trailing week, a backfill run's parameters."""
+    run_date = F.to_date("scheduled_for")
+    weekly = F.col("flow") == "weekly"
+
+    def param(key: str):
+        return F.try_to_date(F.get_json_object("parameters", f"$.{key}"), "yyyy-MM-dd")
+
+    return flow_runs.select(
+        "run_id",
+        F.when(weekly, F.date_sub(run_date, 6)).otherwise(param("release_date_from")).alias("window_from"),
+        F.when(weekly, run_date).otherwise(param("release_date_to")).alias("window_to"))
+
+
 # ---------------------------------------------------------------- cohorts
 
 def limit_listing(entries: DataFrame, totals: DataFrame | None = None, n: int | None = S.COHORT_CANDIDATES) -> DataFrame:

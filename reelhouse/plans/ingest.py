@@ -21,6 +21,7 @@ from reelhouse.operators.quality import unusable_inputs
 from reelhouse.operators.tables import Batch
 from reelhouse.sources import payloads as J
 from reelhouse.sources.raw import RawTables
+from reelhouse.session import materialize
 from reelhouse.sources.warehouse import read_or_empty, write_partition
 
 
@@ -55,75 +56,125 @@ def batch_from_raw(raw: RawTables, reviews: DataFrame | None = None) -> Batch:
     })
 
 
-def _latest_per_key(df: DataFrame, key: str = "request_key") -> DataFrame:
-    """The whole row with the largest response id per key."""
-    return (df.groupBy(key)
+def _latest_per_key(df: DataFrame, key="request_key") -> DataFrame:
+    """The whole row with the largest response id per key (a column name or a list of them)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]), "response_id").alias("_r"))
             .select("_r.*"))
 
 
 def resolved_films(finds: DataFrame, listed: DataFrame) -> DataFrame:
-    """Listed films whose latest lookup has a first result with a non-NULL, non-zero id."""
-    latest = _latest_per_key(finds)
-    return (listed.join(latest, listed["imdb_id"] == latest["request_key"])
+    """Listed films (per run) whose latest lookup has a first result with a non-NULL, non-zero id."""
+    latest = _latest_per_key(finds, ["run_id", "request_key"])
+    return (listed.join(latest, (listed["run_id"] == latest["run_id"])
+                        & (listed["imdb_id"] == latest["request_key"]))
             .where(F.col("first_id").isNotNull() & (F.col("first_id") != 0))
-            .select(listed["imdb_id"], F.col("first_id").alias("movie_id"),
+            .select(listed["run_id"], listed["imdb_id"], F.col("first_id").alias("movie_id"),
                     F.col("response_id").alias("find_response_id")))
 
 
-class RunIngest:
-    """Everything one run stages, as lazy DataFrames."""
+_PERSON_COLS = ["response_id", "id", "name", "gender", "birthday", "deathday", "popularity", "place_of_birth"]
+
 
-    def __init__(self, raw: RawTables, run_id: int):
+class RunIngest:
+    """What each run stages, for many runs at once, as lazy DataFrames keyed by ``run_id``.
+
+    A run stages its listed films that resolve through its own lookups and
+    have a usable details response in the run; for each, the reviews of its
+    first review fetch in the run, the cast and directing entries (with ids)
+    of its latest credits response, and one person record per such entry
+    from the run's person responses. Genres are the entries of the run's
+    genres responses. Every step is a join or grouping on ``run_id`` plus
+    the film or person key, so all runs are staged in one pass.
+    """
+
+    def __init__(self, raw: RawTables, run_ids: list[int] | None = None, windows: DataFrame | None = None,
+                 work: str | None = None):
         self.raw = raw
-        self.run_id = run_id
-        run = F.col("run_id") == F.lit(run_id)
-        self.api = raw.api_payloads.where(run)
-        self.listing = P.listing_entries(P.listing_pages_read(raw.listing_pages.where(run)))
-        listed = self.listing.where(F.col("imdb_id").isNotNull()).select("imdb_id").distinct()
+        self.run_ids = run_ids
+
+        def only(df: DataFrame) -> DataFrame:
+            return df if run_ids is None else df.where(F.col("run_id").isin(run_ids))
+
+        self.api = only(raw.api_payloads)
+        self.review_pages = only(raw.review_pages)
+        listing_pages = only(raw.listing_pages)
+        if windows is not None:
+            inside = ((F.col("date_from") >= F.col("window_from")) & (F.col("date_to") <= F.col("window_to")))
+            listing_pages = listing_pages.join(F.broadcast(windows), "run_id").where(inside).drop(
+                "window_from", "window_to")
+        self.listing = P.listing_entries(P.listing_pages_read(listing_pages))
+        listed = self.listing.where(F.col("imdb_id").isNotNull()).select("run_id", "imdb_id").distinct()
         self.resolved = resolved_films(J.decode_find(self.api), listed)
-        movies = _latest_per_key(J.decode_movie_details(self.api).where(~F.col("corrupt")))
-        self.films = self.resolved.join(
-            movies, movies["request_key"] == self.resolved["movie_id"].cast("string")).select(
-            self.resolved["imdb_id"].alias("listed_imdb_id"), self.resolved["movie_id"].alias("staged_id"),
+        movies = _latest_per_key(J.decode_movie_details(self.api).where(~F.col("corrupt")),
+                                 ["run_id", "request_key"])
+        r = self.resolved
+        self.films = r.join(movies, (movies["run_id"] == r["run_id"])
+                            & (movies["request_key"] == r["movie_id"].cast("string"))).select(
+            r["imdb_id"].alias("listed_imdb_id"), r["movie_id"].alias("staged_id"),
             *[movies[c] for c in movies.columns])
-        self.details = self.films.dropDuplicates(["response_id"])
-        credits = _latest_per_key(J.decode_credits(self.api)).join(
-            self.films.select(F.col("staged_id").cast("string").alias("request_key")).distinct(),
-            "request_key", "left_semi")
+        if work is not None:
+            # Staged films feed every collection; written once, read by each.
+            self.listing = materialize(self.listing, os.path.join(work, "listing_entries"))
+            self.films = materialize(self.films, os.path.join(work, "staged_films"))
+        self.details = self.films.dropDuplicates(["run_id", "response_id"])
+        wanted = self.films.select("run_id", F.col("staged_id").cast("string").alias("request_key")).distinct()
+        credits = _latest_per_key(J.decode_credits(self.api), ["run_id", "request_key"]).join(
+            wanted, ["run_id", "request_key"], "left_semi")
         self.cast = J.explode_cast(credits).where(F.col("id").isNotNull())
         self.directors = J.explode_directors(credits).where(F.col("id").isNotNull())
-        person = _latest_per_key(J.decode_people(self.api), "id")
-        person_cols = [c for c in S.STAGING_SCHEMAS["actor_details"].split(", ")]
-        person_cols = [c.split(" ")[0] for c in person_cols]
-        self.actor_details = self.cast.select("id").join(person, "id").select(*person_cols)
-        self.director_details = self.directors.select("id").join(person, "id").select(*person_cols)
+        person = _latest_per_key(J.decode_people(self.api), ["run_id", "id"])
+        self.actor_details = self.cast.select("run_id", "id").join(person, ["run_id", "id"]).select(
+            "run_id", *_PERSON_COLS)
+        self.director_details = self.directors.select("run_id", "id").join(person, ["run_id", "id"]).select(
+            "run_id", *_PERSON_COLS)
         self.genres = J.decode_genres(self.api)
 
-    def review_fields(self, staged_ids: DataFrame | None = None) -> DataFrame:
-        """Reviews of the first review fetch of each staged film in this run."""
-        pages = self.raw.review_pages.where(F.col("run_id") == F.lit(self.run_id))
-        wanted = self.films.select(F.col("listed_imdb_id").alias("imdb_id")).distinct()
-        first_fetch = (pages.select("imdb_id", "fetch_id").join(wanted, "imdb_id", "left_semi")
-                       .groupBy("imdb_id").agg(F.min("fetch_id").alias("fetch_id")))
-        chosen = pages.join(first_fetch, ["imdb_id", "fetch_id"], "left_semi")
+    def review_fields(self) -> DataFrame:
+        """Reviews of the first review fetch of each staged film, per run."""
+        pages = self.review_pages
+        wanted = self.films.select("run_id", F.col("listed_imdb_id").alias("imdb_id")).distinct()
+        first_fetch = (pages.select("run_id", "imdb_id", "fetch_id")
+                       .join(wanted, ["run_id", "imdb_id"], "left_semi")
+                       .groupBy("run_id", "imdb_id").agg(F.min("fetch_id").alias("fetch_id")))
+        chosen = pages.join(first_fetch, ["run_id", "imdb_id", "fetch_id"], "left_semi")
         return P.review_fields(P.review_blocks(P.review_pages_read(chosen)))
 
-    def batch(self) -> Batch:
-        return Batch.conformed({
+    def collections(self) -> dict[str, DataFrame]:
+        """The seven collections with a ``run_id`` column."""
+        return {
             "movie_genres": self.genres,
             "movie_details": self.details,
-            "movie_reviews": staged_reviews(self.review_fields()),
+            "movie_reviews": self.review_fields(),
             "movie_actor_credits": self.cast,
             "actor_details": self.actor_details,
             "movie_director_credits": self.directors,
             "director_details": self.director_details,
-        })
+        }
 
     def skipped(self) -> DataFrame:
-        """This run's unusable inputs, each with its reason."""
+        """Unusable inputs of the runs, each with its reason and run."""
         cast_all = J.explode_cast(J.decode_credits(self.api))
-        return unusable_inputs(self.api, self.listing, cast_all).drop("run_id")
+        return unusable_inputs(self.api, self.listing, cast_all)
+
+
+def staged_columns(name: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in _split_ddl(S.STAGING_SCHEMAS[name])]
+
+
+def _split_ddl(ddl: str) -> list[str]:
+    parts, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append(ddl[start:i])
+            start = i + 1
+    parts.append(ddl[start:])
+    return parts
 
 
 # ------------------------------------------------------------ staging store
@@ -138,17 +189,19 @@ class StagingStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def write_batch(self, batch: Batch, batch_id: int, skipped: DataFrame | None = None) -> None:
-        """Replace one run's staging: its partition of every collection is rewritten.
+    def write_runs(self, collections: dict[str, DataFrame], skipped: DataFrame | None = None) -> None:
+        """Write staged collections carrying ``run_id``; each run's partition is replaced.
 
-        A collection with no documents writes no files for the run; an
-        earlier attempt's files of that run are replaced as well, so a rerun
-        never adds to what a failed attempt staged.
+        Collections are appended without de-duplication. Only the partitions
+        of runs present in the data are rewritten, so staging one run again
+        replaces that run's documents instead of adding to them.
         """
-        for name, df in batch.collections().items():
-            write_partition(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path(name))
+        for name in S.STAGING_COLLECTIONS:
+            df = collections[name].select(*[F.col(f"`{c}`") for c in staged_columns(name)],
+                                          F.col("run_id").cast("bigint").alias("batch_id"))
+            write_partition(df, self.path(name))
         if skipped is not None:
-            write_partition(skipped.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+            write_partition(skipped.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"),
                             self.path("_skipped"))
 
     def read(self, name: str) -> DataFrame:
@@ -158,3 +211,13 @@ class StagingStore:
     def read_batch(self, batch_id: int) -> Batch:
         return Batch(**{n: self.read(n).where(F.col("batch_id") == batch_id).drop("batch_id")
                         for n in S.STAGING_COLLECTIONS})
+
+    def counts(self) -> DataFrame:
+        """Documents stored per run and collection."""
+        frames = [self.read(n).groupBy(F.col("batch_id").alias("run_id"))
+                  .agg(F.count(F.lit(1)).alias("rows")).withColumn("collection", F.lit(n))
+                  for n in S.STAGING_COLLECTIONS]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.select("run_id", "collection", "rows")

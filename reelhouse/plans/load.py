@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse.operators.quality import constraint_flags
 from reelhouse.operators.tables import conform
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse, read_or_empty
 
 
 def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int) -> DataFrame:
@@ -62,7 +62,7 @@ def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int
               .when(F.col("_stored").isNotNull(), F.lit("skipped"))
               .otherwise(F.lit("loaded")))
     return tagged.select(*[F.col(f"`{c}`") for c in cols], F.col("_constraint").alias("reason"),
-                         status.alias("status"))
+                         status.alias("_status"))
 
 
 def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int) -> DataFrame:
@@ -73,23 +73,22 @@ def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int) -> Da
     for table in S.WAREHOUSE_TABLES:
         tagged = _status_rows(wh, table, tables[table], batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         statuses.append((table, tagged))
-        wh.append(table, tagged.where(F.col("status") == "loaded").select(*S.warehouse_columns(table)),
+        wh.append(table, tagged.where(F.col("_status") == "loaded").select(*S.warehouse_columns(table)),
                   batch_id)
-        rejects.append(tagged.where(F.col("status") == "rejected").select(
+        rejects.append(tagged.where(F.col("_status") == "rejected").select(
             F.lit(table).alias("table_name"), "reason",
             F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)])).alias("row")))
     wh.write_rejects(reduce(lambda a, b: a.unionByName(b), rejects), batch_id)
     counts = reduce(lambda a, b: a.unionByName(b), [
         tagged.groupBy().agg(
             F.lit(table).alias("table_name"),
-            F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded"),
-            F.count(F.when(F.col("status") == "skipped", 1)).alias("skipped"),
-            F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"))
+            F.count(F.when(F.col("_status") == "loaded", 1)).alias("loaded"),
+            F.count(F.when(F.col("_status") == "skipped", 1)).alias("skipped"),
+            F.count(F.when(F.col("_status") == "rejected", 1)).alias("rejected"))
         for table, tagged in statuses])
     wh.write_load_counts(counts, batch_id)
     wh.commit(batch_id)
     for _, tagged in statuses:
         tagged.unpersist()
-    from reelhouse.sources.warehouse import LOADS_SCHEMA, read_or_empty
     written = read_or_empty(spark, wh.path("_loads"), LOADS_SCHEMA)
     return written.where(F.col("batch_id") == batch_id).drop("batch_id")
