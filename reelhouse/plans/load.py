@@ -31,15 +31,19 @@ from reelhouse.operators.tables import conform
 from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse, read_or_empty
 
 
-def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int) -> DataFrame:
+def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int,
+                 checks: bool = True) -> DataFrame:
     cols = S.warehouse_columns(table)
-    flagged, flag_cols = constraint_flags(conform(candidates, table), table)
-    flagged = flagged.drop(*flag_cols)
+    if checks:
+        flagged, flag_cols = constraint_flags(conform(candidates, table), table)
+        flagged = flagged.drop(*flag_cols)
+    else:
+        flagged = conform(candidates, table).withColumn("_constraint", F.lit(None).cast("string"))
     reason = F.col("_constraint")
     for child, col, parent, pcol in S.FOREIGN_KEYS:
-        if child != table:
+        if child != table or not checks:
             continue
-        parents = (wh.read(parent, also_batch=batch_id).select(F.col(pcol).alias("_pk"))
+        parents = (wh.read(parent, also_batch=batch_id, without_batch=None).select(F.col(pcol).alias("_pk"))
                    .where(F.col("_pk").isNotNull()).distinct())
         marker = f"_has_{col}"
         flagged = (flagged.join(parents.withColumnRenamed("_pk", col).withColumn(marker, F.lit(True)),
@@ -48,7 +52,9 @@ def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int
         reason = F.when(reason.isNull() & missing, F.lit("foreign_key")).otherwise(reason)
         flagged = flagged.withColumn("_constraint", reason).drop(marker)
         reason = F.col("_constraint")
-    stored = wh.read(table)
+    # A replayed batch must decide exactly as the first attempt did, so its own
+    # (possibly committed) rows never count as stored.
+    stored = wh.read(table, without_batch=batch_id)
     key = S.PRIMARY_KEYS.get(table)
     if key:
         stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
@@ -65,13 +71,18 @@ def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int
                          status.alias("_status"))
 
 
-def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int) -> DataFrame:
-    """Load the eight tables of one batch; returns loaded, skipped and rejected counts per table."""
+def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, checks: bool = True) -> DataFrame:
+    """Load the eight tables of one batch; returns loaded, skipped and rejected counts per table.
+
+    With ``checks=False`` rows are only de-duplicated against the store
+    (insert-only, skip what is stored), as a stream sink does for partial
+    input whose parents may still be on their way.
+    """
     spark = wh.spark
     wh.conform_tables()
     statuses, rejects = [], []
     for table in S.WAREHOUSE_TABLES:
-        tagged = _status_rows(wh, table, tables[table], batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = _status_rows(wh, table, tables[table], batch_id, checks).persist(StorageLevel.MEMORY_AND_DISK)
         statuses.append((table, tagged))
         wh.append(table, tagged.where(F.col("_status") == "loaded").select(*S.warehouse_columns(table)),
                   batch_id)

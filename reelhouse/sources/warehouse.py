@@ -78,10 +78,12 @@ class Warehouse:
         schema = self._with_batch(S.warehouse_schema(table))
         return read_or_empty(self.spark, self.path(table), schema)
 
-    def read(self, table: str, also_batch: int | None = None) -> DataFrame:
-        """Committed rows of a table, plus the rows of ``also_batch`` if given."""
+    def read(self, table: str, also_batch: int | None = None, without_batch: int | None = None) -> DataFrame:
+        """Committed rows of a table, plus the rows of ``also_batch``, minus those of ``without_batch``."""
         rows = self.all_rows(table)
         visible = self.committed()
+        if without_batch is not None:
+            visible = visible.where(F.col("batch_id") != without_batch)
         if also_batch is not None:
             visible = visible.union(self.spark.createDataFrame([(also_batch,)], "batch_id BIGINT"))
         return rows.join(F.broadcast(visible.distinct()), "batch_id", "left_semi").drop("batch_id")
