@@ -258,12 +258,14 @@ def read_review_page(html: str | None):
     blocks = []
     if modern:
         for node in modern:
-            block = {name: _stripped(node.find(*spec)) for name, spec in _MODERN_FIELDS.items()}
+            block = dict.fromkeys(REVIEW_FIELDS)
+            block.update({name: _stripped(node.find(*spec)) for name, spec in _MODERN_FIELDS.items()})
             block["layout"] = "modern"
             blocks.append(block)
     else:
         for node in legacy:
-            block = {name: _stripped(node.find(*spec)) for name, spec in _LEGACY_FIELDS.items()}
+            block = dict.fromkeys(REVIEW_FIELDS)
+            block.update({name: _stripped(node.find(*spec)) for name, spec in _LEGACY_FIELDS.items()})
             block["rating"] = _stripped(node.find_below(*_LEGACY_RATING))
             block["author"] = _stripped(node.find_below(*_LEGACY_AUTHOR))
             block["layout"] = "legacy"
