@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse.operators.quality import constraint_flags
 from reelhouse.operators.tables import conform
-from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse, read_or_empty
+from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse
 
 
-def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int,
+def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int, stored_batches: list[int],
                  checks: bool = True) -> DataFrame:
     cols = S.warehouse_columns(table)
     if checks:
@@ -43,7 +43,7 @@ def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int
     for child, col, parent, pcol in S.FOREIGN_KEYS:
         if child != table or not checks:
             continue
-        parents = (wh.read(parent, also_batch=batch_id, without_batch=None).select(F.col(pcol).alias("_pk"))
+        parents = (wh.read(parent, stored_batches + [batch_id]).select(F.col(pcol).alias("_pk"))
                    .where(F.col("_pk").isNotNull()).distinct())
         marker = f"_has_{col}"
         flagged = (flagged.join(parents.withColumnRenamed("_pk", col).withColumn(marker, F.lit(True)),
@@ -52,9 +52,7 @@ def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int
         reason = F.when(reason.isNull() & missing, F.lit("foreign_key")).otherwise(reason)
         flagged = flagged.withColumn("_constraint", reason).drop(marker)
         reason = F.col("_constraint")
-    # A replayed batch must decide exactly as the first attempt did, so its own
-    # (possibly committed) rows never count as stored.
-    stored = wh.read(table, without_batch=batch_id)
+    stored = wh.read(table, stored_batches)
     key = S.PRIMARY_KEYS.get(table)
     if key:
         stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
@@ -80,9 +78,13 @@ def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, check
     """
     spark = wh.spark
     wh.conform_tables()
+    # A replayed batch must decide exactly as its first attempt did, so its own
+    # (possibly committed) rows never count as stored.
+    stored_batches = [b for b in wh.committed_ids() if b != batch_id]
     statuses, rejects = [], []
     for table in S.WAREHOUSE_TABLES:
-        tagged = _status_rows(wh, table, tables[table], batch_id, checks).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = _status_rows(wh, table, tables[table], batch_id, stored_batches, checks).persist(
+            StorageLevel.MEMORY_AND_DISK)
         statuses.append((table, tagged))
         wh.append(table, tagged.where(F.col("_status") == "loaded").select(*S.warehouse_columns(table)),
                   batch_id)
@@ -90,16 +92,16 @@ def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, check
             F.lit(table).alias("table_name"), "reason",
             F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)])).alias("row")))
     wh.write_rejects(reduce(lambda a, b: a.unionByName(b), rejects), batch_id)
-    counts = reduce(lambda a, b: a.unionByName(b), [
+    counted = reduce(lambda a, b: a.unionByName(b), [
         tagged.groupBy().agg(
             F.lit(table).alias("table_name"),
             F.count(F.when(F.col("_status") == "loaded", 1)).alias("loaded"),
             F.count(F.when(F.col("_status") == "skipped", 1)).alias("skipped"),
             F.count(F.when(F.col("_status") == "rejected", 1)).alias("rejected"))
-        for table, tagged in statuses])
+        for table, tagged in statuses]).collect()
+    counts = spark.createDataFrame([tuple(r) for r in counted], LOADS_SCHEMA.replace(", batch_id BIGINT", ""))
     wh.write_load_counts(counts, batch_id)
     wh.commit(batch_id)
     for _, tagged in statuses:
         tagged.unpersist()
-    written = read_or_empty(spark, wh.path("_loads"), LOADS_SCHEMA)
-    return written.where(F.col("batch_id") == batch_id).drop("batch_id")
+    return counts

@@ -9,9 +9,10 @@ Layout under the warehouse folder::
 
 A batch writes its own partition of every table, then its rejects and load
 counts, and commits last by appending its id to ``_commits``. Readers see
-only committed batches (a semi-join on the partition column, which Spark
-turns into partition pruning), so a batch that fails half-way is invisible,
-and replaying it overwrites its own partitions instead of adding to them.
+only committed batches: the list of committed batch ids (one row per load,
+so small) is read once and becomes a partition filter that Spark applies
+while listing files. A batch that fails half-way is therefore invisible, and
+replaying it overwrites its own partitions instead of adding to them.
 Stored rows are never updated: the store is append-only per batch.
 """
 
@@ -52,6 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._conformed = False
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -62,6 +64,9 @@ class Warehouse:
 
     def conform_tables(self) -> None:
         """Create any of the eight tables that does not exist yet; existing tables are kept."""
+        if self._conformed:
+            return
+        self._conformed = True
         for table in S.WAREHOUSE_TABLES:
             path = self.path(table)
             schema = self._with_batch(S.warehouse_schema(table))
@@ -73,20 +78,21 @@ class Warehouse:
     def committed(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("_commits"), COMMITS_SCHEMA).select("batch_id").distinct()
 
+    def committed_ids(self) -> list[int]:
+        """Ids of committed batches: one per load, read once per load."""
+        return sorted(r["batch_id"] for r in self.committed().collect())
+
     def all_rows(self, table: str) -> DataFrame:
         """Every row written to a table, with its batch id, committed or not."""
         schema = self._with_batch(S.warehouse_schema(table))
         return read_or_empty(self.spark, self.path(table), schema)
 
-    def read(self, table: str, also_batch: int | None = None, without_batch: int | None = None) -> DataFrame:
-        """Committed rows of a table, plus the rows of ``also_batch``, minus those of ``without_batch``."""
+    def read(self, table: str, batches: list[int] | None = None) -> DataFrame:
+        """Rows of the given batches (default: all committed batches) of a table."""
+        if batches is None:
+            batches = self.committed_ids()
         rows = self.all_rows(table)
-        visible = self.committed()
-        if without_batch is not None:
-            visible = visible.where(F.col("batch_id") != without_batch)
-        if also_batch is not None:
-            visible = visible.union(self.spark.createDataFrame([(also_batch,)], "batch_id BIGINT"))
-        return rows.join(F.broadcast(visible.distinct()), "batch_id", "left_semi").drop("batch_id")
+        return rows.where(F.col("batch_id").isin(list(batches))).drop("batch_id")
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append one batch's rows, matched by column name and cast to the declared types."""
@@ -101,11 +107,11 @@ class Warehouse:
 
     def rejects(self) -> DataFrame:
         rows = read_or_empty(self.spark, self.path("_rejects"), REJECTS_SCHEMA)
-        return rows.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+        return rows.where(F.col("batch_id").isin(self.committed_ids()))
 
     def load_counts(self) -> DataFrame:
         rows = read_or_empty(self.spark, self.path("_loads"), LOADS_SCHEMA)
-        return rows.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+        return rows.where(F.col("batch_id").isin(self.committed_ids()))
 
     def commit(self, batch_id: int) -> None:
         """Mark a batch visible. Written last; committing twice is harmless."""
@@ -115,7 +121,8 @@ class Warehouse:
 
     def table_counts(self) -> DataFrame:
         """Committed row count of every table."""
-        parts = [self.read(t).select(F.lit(t).alias("table_name")) for t in S.WAREHOUSE_TABLES]
+        batches = self.committed_ids()
+        parts = [self.read(t, batches).select(F.lit(t).alias("table_name")) for t in S.WAREHOUSE_TABLES]
         counts = parts[0]
         for p in parts[1:]:
             counts = counts.unionByName(p)
