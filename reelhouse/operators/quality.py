@@ -17,11 +17,11 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------ column constraints
 
-def constraint_flags(df: DataFrame, table: str) -> DataFrame:
+def constraint_flags(df: DataFrame, table: str, by=()):
     """Add one boolean column per (column, violation) of a warehouse table.
 
     Violations: ``null_key`` and ``duplicate_key`` on the primary key (every
-    row of a key held more than once), ``too_long`` on text columns with a
+    row of a key held more than once, within each ``by`` group), ``too_long`` on text columns with a
     declared limit (in characters; NULL text is never too long). Key counts
     come from a grouped count joined back, which aggregates on the map side.
     """
@@ -29,9 +29,9 @@ def constraint_flags(df: DataFrame, table: str) -> DataFrame:
     key = S.PRIMARY_KEYS.get(table)
     out = df
     if key:
-        dup_keys = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-                    .where(F.col("count") > 1).select(key, F.lit(True).alias("_dup")))
-        out = out.join(dup_keys, key, "left")
+        dup_keys = (df.where(F.col(key).isNotNull()).groupBy(*by, key).count()
+                    .where(F.col("count") > 1).select(*by, key, F.lit(True).alias("_dup")))
+        out = out.join(dup_keys, [*by, key], "left")
         out = out.withColumn(f"_v|{key}|null_key", F.col(key).isNull())
         out = out.withColumn(f"_v|{key}|duplicate_key", F.coalesce("_dup", F.lit(False))).drop("_dup")
         flags += [f"_v|{key}|null_key", f"_v|{key}|duplicate_key"]

@@ -148,18 +148,19 @@ def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     films = TB.film_map(batch.movie_details)
     candidates = {
         "genre": TB.conform(batch.movie_genres.select("genre_id", "name"), "genre"),
-        "movie_genre": TB.conform(batch.movie_details.where(F.col("id").isNotNull())
-                                  .select(F.col("id").alias("movie_id"), F.explode("genres.id").alias("genre_id"))
-                                  .where(F.col("genre_id").isNotNull()), "movie_genre"),
+        "movie_genre": TB.movie_genre_rows(batch.movie_details),
         "movie_cast": TB.cast_rows(batch.movie_actor_credits),
         "movie_direction": TB.direction_rows(batch.movie_director_credits),
         "review": TB.review_rows(batch.movie_reviews, films),
     }
     frames = []
     for table, rows in candidates.items():
-        before = rows.agg(F.count(F.lit(1)).alias("input_rows"))
-        after = rows.distinct().agg(F.count(F.lit(1)).alias("output_rows"))
-        frames.append(before.crossJoin(after).select(F.lit(table).alias("table_name"), "input_rows", "output_rows"))
+        # One grouping over all columns (NULL equal to NULL) gives both counts.
+        groups = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).count()
+        frames.append(groups.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("input_rows"),
+            F.count(F.lit(1)).alias("output_rows")).select(
+            F.lit(table).alias("table_name"), "input_rows", "output_rows"))
     return _union(frames)
 
 

@@ -1,20 +1,25 @@
-"""Loading one batch of built tables into the warehouse.
+"""Loading batches of built tables into the warehouse.
 
 Tables load parents first (genre, movie, movie_genre, actor, director,
-movie_cast, movie_direction, review). Every candidate row gets one status:
+movie_cast, movie_direction, review), batch after batch. Every candidate row
+of batch ``b`` gets one status:
 
-* ``rejected`` when a column constraint flags it, or when one of its non-NULL
-  references has no parent among committed rows or rows this batch already
-  loaded;
+* ``rejected`` when a column constraint flags it (within its own batch), or
+  when one of its non-NULL references has no parent among committed rows or
+  rows loaded by this batch or an earlier one;
 * ``skipped`` when the warehouse already holds its key (keyed tables) or an
-  equal row, NULL equal to NULL (keyless tables); stored rows never change;
+  equal row, NULL equal to NULL (keyless tables), stored before or loaded by
+  an earlier batch; stored rows never change;
 * ``loaded`` otherwise.
 
-All checks are joins against key sets, so nothing is collected. Each table's
-loaded rows are written to the batch's own partition; children check their
-references against that written partition, so parents are computed once.
-Rejects and counts are written next, and the commit marker last: a failure
-at any point leaves the batch invisible, and a replay rewrites it.
+Because the store is insert-only, "loaded by an earlier batch" has a closed
+form: a row (or key) loads in the first batch in which it passes its checks.
+So many batches — every run of a rebuild — are decided together with joins
+and groupings on the key (or on all columns) plus the batch's position,
+instead of one load after another. Each table is then written once,
+partitioned by batch; rejects and counts follow and the commit marker of the
+batches is written last. A failure at any point leaves the batches
+invisible, and a replay rewrites their partitions.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
@@ -30,78 +35,98 @@ from reelhouse.operators.quality import constraint_flags
 from reelhouse.operators.tables import conform
 from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse
 
+BATCH = "batch_id"
 
-def _status_rows(wh: Warehouse, table: str, candidates: DataFrame, batch_id: int, stored_batches: list[int],
-                 checks: bool = True) -> DataFrame:
+
+def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame, stored_batches: list[int],
+            parent_first: dict[str, DataFrame], checks: bool) -> DataFrame:
+    """Candidate rows of all batches with their status and reject reason."""
     cols = S.warehouse_columns(table)
+    rows = conform(candidates, table, keep=[BATCH]).join(F.broadcast(order), BATCH)
     if checks:
-        flagged, flag_cols = constraint_flags(conform(candidates, table), table)
-        flagged = flagged.drop(*flag_cols)
+        flagged, flag_cols = constraint_flags(rows, table, by=[BATCH])
+        rows = flagged.drop(*flag_cols)
+        for child, col, parent, pcol in S.FOREIGN_KEYS:
+            if child != table:
+                continue
+            first = parent_first[parent].select(F.col(pcol).alias(col), F.col("_first").alias("_parent_first"))
+            rows = rows.join(first, col, "left")
+            missing = F.col(col).isNotNull() & (F.col("_parent_first").isNull()
+                                                | (F.col("_parent_first") > F.col("_seq")))
+            rows = rows.withColumn("_constraint", F.coalesce(
+                "_constraint", F.when(missing, F.lit("foreign_key")))).drop("_parent_first")
     else:
-        flagged = conform(candidates, table).withColumn("_constraint", F.lit(None).cast("string"))
-    reason = F.col("_constraint")
-    for child, col, parent, pcol in S.FOREIGN_KEYS:
-        if child != table or not checks:
-            continue
-        parents = (wh.read(parent, stored_batches + [batch_id]).select(F.col(pcol).alias("_pk"))
-                   .where(F.col("_pk").isNotNull()).distinct())
-        marker = f"_has_{col}"
-        flagged = (flagged.join(parents.withColumnRenamed("_pk", col).withColumn(marker, F.lit(True)),
-                                col, "left"))
-        missing = F.col(col).isNotNull() & F.col(marker).isNull()
-        reason = F.when(reason.isNull() & missing, F.lit("foreign_key")).otherwise(reason)
-        flagged = flagged.withColumn("_constraint", reason).drop(marker)
-        reason = F.col("_constraint")
-    stored = wh.read(table, stored_batches)
+        rows = rows.withColumn("_constraint", F.lit(None).cast("string"))
     key = S.PRIMARY_KEYS.get(table)
+    identity = [key] if key else cols
+    stored = wh.read(table, stored_batches).select(*identity).distinct().withColumn("_stored", F.lit(True))
     if key:
-        stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_stored", F.lit(True))
-        tagged = flagged.join(stored_keys, key, "left")
+        rows = rows.join(stored, key, "left")
     else:
-        stored_rows = stored.distinct().withColumn("_stored", F.lit(True))
-        cond = reduce(lambda a, b: a & b, [flagged[c].eqNullSafe(stored_rows[c]) for c in cols])
-        tagged = flagged.join(stored_rows, cond, "left").select(
-            *[flagged[c] for c in cols], flagged["_constraint"], stored_rows["_stored"])
-    status = (F.when(F.col("_constraint").isNotNull(), F.lit("rejected"))
-              .when(F.col("_stored").isNotNull(), F.lit("skipped"))
+        cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in cols])
+        rows = rows.join(stored, cond, "left").select(rows["*"], stored["_stored"])
+    passed = F.col("_constraint").isNull()
+    first_pass = F.min(F.when(passed, F.col("_seq"))).over(
+        Window.partitionBy(*[F.col(f"`{c}`") for c in identity]))
+    status = (F.when(~passed, F.lit("rejected"))
+              .when(F.col("_stored").isNotNull() | (first_pass < F.col("_seq")), F.lit("skipped"))
               .otherwise(F.lit("loaded")))
-    return tagged.select(*[F.col(f"`{c}`") for c in cols], F.col("_constraint").alias("reason"),
-                         status.alias("_status"))
+    return rows.select(BATCH, "_seq", *[F.col(f"`{c}`") for c in cols],
+                       F.col("_constraint").alias("reason"), status.alias("_status"))
 
 
-def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, checks: bool = True) -> DataFrame:
-    """Load the eight tables of one batch; returns loaded, skipped and rejected counts per table.
+def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[int],
+                 checks: bool = True) -> DataFrame:
+    """Load the eight tables of several batches, in the order of ``batch_ids``.
 
-    With ``checks=False`` rows are only de-duplicated against the store
-    (insert-only, skip what is stored), as a stream sink does for partial
-    input whose parents may still be on their way.
+    ``tables`` carry a ``batch_id`` column. Returns loaded, skipped and
+    rejected counts per batch and table. With ``checks=False`` rows are only
+    de-duplicated against the store (insert-only, skip what is stored), as a
+    stream sink does for partial input whose parents may still be on their way.
     """
     spark = wh.spark
     wh.conform_tables()
     # A replayed batch must decide exactly as its first attempt did, so its own
     # (possibly committed) rows never count as stored.
-    stored_batches = [b for b in wh.committed_ids() if b != batch_id]
-    statuses, rejects = [], []
+    stored_batches = [b for b in wh.committed_ids() if b not in set(batch_ids)]
+    order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(batch_ids)], f"{BATCH} BIGINT, _seq INT")
+    parent_first, decided = {}, []
     for table in S.WAREHOUSE_TABLES:
-        tagged = _status_rows(wh, table, tables[table], batch_id, stored_batches, checks).persist(
+        tagged = _decide(wh, table, tables[table], order, stored_batches, parent_first, checks).persist(
             StorageLevel.MEMORY_AND_DISK)
-        statuses.append((table, tagged))
-        wh.append(table, tagged.where(F.col("_status") == "loaded").select(*S.warehouse_columns(table)),
-                  batch_id)
-        rejects.append(tagged.where(F.col("_status") == "rejected").select(
+        decided.append((table, tagged))
+        loaded = tagged.where(F.col("_status") == "loaded")
+        key = S.PRIMARY_KEYS.get(table)
+        if key:
+            # Parent keys with the position of the batch that first holds them (stored ones from 0).
+            held = wh.read(table, stored_batches).select(key).withColumn("_first", F.lit(0))
+            parent_first[table] = (loaded.select(key, F.col("_seq").alias("_first")).unionByName(held)
+                                   .where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_first").alias("_first")))
+        wh.append_batches(table, loaded.select(BATCH, *S.warehouse_columns(table)))
+    rejects = reduce(lambda a, b: a.unionByName(b), [
+        tagged.where(F.col("_status") == "rejected").select(
             F.lit(table).alias("table_name"), "reason",
-            F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)])).alias("row")))
-    wh.write_rejects(reduce(lambda a, b: a.unionByName(b), rejects), batch_id)
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)])).alias("row"), BATCH)
+        for table, tagged in decided])
+    wh.write_rejects_batches(rejects)
     counted = reduce(lambda a, b: a.unionByName(b), [
-        tagged.groupBy().agg(
+        tagged.groupBy(BATCH).agg(
             F.lit(table).alias("table_name"),
             F.count(F.when(F.col("_status") == "loaded", 1)).alias("loaded"),
             F.count(F.when(F.col("_status") == "skipped", 1)).alias("skipped"),
             F.count(F.when(F.col("_status") == "rejected", 1)).alias("rejected"))
-        for table, tagged in statuses]).collect()
-    counts = spark.createDataFrame([tuple(r) for r in counted], LOADS_SCHEMA.replace(", batch_id BIGINT", ""))
-    wh.write_load_counts(counts, batch_id)
-    wh.commit(batch_id)
-    for _, tagged in statuses:
+        for table, tagged in decided]).collect()
+    got = {(r[BATCH], r["table_name"]): (r["loaded"], r["skipped"], r["rejected"]) for r in counted}
+    rows = [(t, *got.get((b, t), (0, 0, 0)), b) for b in batch_ids for t in S.WAREHOUSE_TABLES]
+    counts = spark.createDataFrame(rows, LOADS_SCHEMA)
+    wh.write_load_counts_batches(counts)
+    wh.commit_all(batch_ids)
+    for _, tagged in decided:
         tagged.unpersist()
     return counts
+
+
+def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, checks: bool = True) -> DataFrame:
+    """Load the eight tables of one batch; returns loaded, skipped and rejected counts per table."""
+    tagged = {t: df.withColumn(BATCH, F.lit(batch_id).cast("bigint")) for t, df in tables.items()}
+    return load_batches(wh, tagged, [batch_id], checks).drop(BATCH)

@@ -100,13 +100,16 @@ def cascade_delete_ids(tables: dict[str, DataFrame], ids: DataFrame, folder: str
     frames = []
     for table in ["movie", "movie_genre", "movie_cast", "movie_direction", "review"]:
         before = tables[table]
-        kept = before.join(doomed, "movie_id", "left_anti")
+        flagged = before.join(doomed.withColumn("_doomed", F.lit(True)), "movie_id", "left")
         path = os.path.join(folder, table)
-        kept.write.mode("overwrite").parquet(path)
+        flagged.where(F.col("_doomed").isNull()).drop("_doomed").select(*before.columns) \
+            .write.mode("overwrite").parquet(path)
         after = read_or_empty(spark, path, S.warehouse_schema(table))
-        frames.append(before.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-            after.agg(F.count(F.lit(1)).alias("remaining"))).select(
-            F.lit(table).alias("table_name"), (F.col("n") - F.col("remaining")).alias("removed"), "remaining"))
+        frames.append(after.groupBy().agg(F.count(F.lit(1)).alias("remaining")).select(
+            F.lit(table).alias("table_name"), "remaining").join(
+            flagged.groupBy().agg(F.count(F.lit(1)).alias("before")).select(
+                F.lit(table).alias("table_name"), "before"), "table_name").select(
+            "table_name", (F.col("before") - F.col("remaining")).alias("removed"), "remaining"))
     return _union(frames)
 
 

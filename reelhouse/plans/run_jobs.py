@@ -20,8 +20,8 @@ from reelhouse import session as Z
 from reelhouse.operators import tables as TB
 from reelhouse.operators import tracking as K
 from reelhouse.plans.ingest import RunIngest, StagingStore, staged_columns
-from reelhouse.plans.load import load_batch
-from reelhouse.plans.track_jobs import TrackingInputs, default_run, refresh_staged
+from reelhouse.plans.load import load_batches
+from reelhouse.plans.track_jobs import TrackingInputs, default_run
 from reelhouse.sources import payloads as J
 from reelhouse.sources.warehouse import Warehouse, write_partition
 
@@ -75,7 +75,11 @@ def append_staging(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- run batches
 
 class RunFlows:
-    """Shared state for processing runs: extracted pages, staging, tracking inputs and a warehouse."""
+    """Processing runs: extracted pages, staging, tracking state and a warehouse.
+
+    All runs in scope are staged, transformed and decided in one pass, keyed
+    by ``batch_id`` (the run id), then loaded by one ordered multi-batch load.
+    """
 
     def __init__(self, spark: SparkSession, root: str, work: str | None = None):
         self.spark = spark
@@ -87,6 +91,7 @@ class RunFlows:
         self._staged = False
         self._refresh = None
         self._cohorts = None
+        self._fetches = None
 
     def stage_all(self) -> None:
         if not self._staged:
@@ -100,67 +105,88 @@ class RunFlows:
             self._cohorts = Z.materialize(self.t.cohorts_by_run(), os.path.join(self.work, "cohorts"))
         return self._cohorts
 
+    @property
+    def fetches(self) -> DataFrame:
+        if self._fetches is None:
+            self._fetches = Z.materialize(self.t.fetches(), os.path.join(self.work, "fetches"))
+        return self._fetches
+
     @property
     def refresh(self) -> DataFrame:
         if self._refresh is None:
-            staged = refresh_staged(self.t)
+            staged = K.refresh_reviews(self.cohorts, self.fetches, K.review_delta(self.fetches), self.t.fields())
             self._refresh = Z.materialize(
                 staged.select("run_id", "cohort", *staged_columns("movie_reviews")),
                 os.path.join(self.work, "refresh_reviews"))
         return self._refresh
 
-    def films_for(self, run_id: int, started_at) -> DataFrame:
-        """Review film ids of a run: its own details first, else the crosswalk of earlier runs."""
-        details = J.decode_movie_details(self.t.raw.api_payloads.where(F.col("run_id") == run_id))
-        own = TB.film_map(details).select("imdb_id", F.col("movie_id").alias("own_id"))
-        walk = K.crosswalk_before(self.cohorts, started_at).select("imdb_id", F.col("movie_id").alias("walk_id"))
-        return own.join(walk, "imdb_id", "full").select(
-            "imdb_id", F.coalesce("own_id", "walk_id").alias("movie_id"))
-
-    def batch_for(self, run_id: int, weekly: bool) -> TB.Batch:
-        batch = self.store.read_batch(run_id)
-        if weekly:
-            extra = self.refresh.where(F.col("run_id") == run_id).select(*staged_columns("movie_reviews"))
-            reviews = batch.movie_reviews.unionByName(extra).dropDuplicates(
-                ["imdb_id", *K.REVIEW_IDENTITY])
-            batch = TB.Batch(**{**batch.collections(), "movie_reviews": reviews})
-        return batch
-
-    def write_state(self, run_id: int) -> None:
-        """Cursors, crosswalk and tracked set after a weekly run, one version per run."""
-        cohort = self.cohorts.where(F.col("run_id") == run_id)
-        cursors = K.cursor_history(cohort, self.t.fetches())
-        seq = cohort.select("seq").distinct()
-        walk = K.crosswalk(self.cohorts.join(seq.select(F.col("seq").alias("upto")),
-                                             F.col("seq") <= F.col("upto")).drop("upto"))
-        for name, df in [("cursors", cursors), ("crosswalk", walk),
-                         ("tracked_set", cohort.select("imdb_id", "movie_id", "rank"))]:
-            write_partition(df.withColumn("batch_id", F.lit(run_id).cast("bigint")).drop("run_id"),
+    def batches(self, runs: list, weekly_runs: list[int]) -> TB.Batch:
+        """Staged collections of the runs (with ``batch_id``), refreshed reviews merged into weekly ones."""
+        ids = [r["run_id"] for r in runs]
+        staged = {n: self.store.read(n).where(F.col("batch_id").isin(ids)) for n in S.STAGING_COLLECTIONS}
+        extra = (self.refresh.where(F.col("run_id").isin(weekly_runs))
+                 .select(F.col("run_id").cast("bigint").alias("batch_id"), *staged_columns("movie_reviews")))
+        reviews = staged["movie_reviews"].unionByName(extra).dropDuplicates(
+            ["batch_id", "imdb_id", *K.REVIEW_IDENTITY])
+        return TB.Batch(**{**staged, "movie_reviews": reviews})
+
+    def review_films(self, batch: TB.Batch, runs: list) -> DataFrame:
+        """Per run and site id: the run's own details map, else the crosswalk recorded by earlier runs.
+
+        The crosswalk lookup is an as-of join: the film's cohort records with
+        a start time before the run's, latest first, matched on the site id.
+        """
+        started = self.spark.createDataFrame([(r["run_id"], r["started_at"]) for r in runs],
+                                             "batch_id BIGINT, run_started TIMESTAMP")
+        details = J.decode_movie_details(self.t.raw.api_payloads).withColumn(
+            "batch_id", F.col("run_id").cast("bigint")).join(F.broadcast(started.select("batch_id")), "batch_id")
+        own = TB.film_map(details, by=["batch_id"]).select("batch_id", "imdb_id", F.col("movie_id").alias("own_id"))
+        keys = batch.movie_reviews.select("batch_id", "imdb_id").distinct().join(F.broadcast(started), "batch_id")
+        walk = (keys.join(self.cohorts.select("imdb_id", "seq", "started_at", "movie_id"), "imdb_id")
+                .where(F.col("started_at") < F.col("run_started"))
+                .groupBy("batch_id", "imdb_id").agg(F.max_by("movie_id", "seq").alias("walk_id")))
+        return own.join(walk, ["batch_id", "imdb_id"], "full").select(
+            "batch_id", "imdb_id", F.coalesce("own_id", "walk_id").alias("movie_id"))
+
+    def write_state(self, weekly_runs: list[int]) -> None:
+        """Cursors, crosswalk pairs and tracked set recorded by each weekly run, one partition per run.
+
+        The crosswalk as of a run is the latest pair per site id over the
+        partitions of that run and the runs before it; pairs are never pruned.
+        """
+        cohort = self.cohorts.where(F.col("run_id").isin(weekly_runs))
+        cursors = K.cursor_history(cohort, self.fetches)
+        for name, df in [("cursors", cursors),
+                         ("crosswalk", cohort.select("run_id", "seq", "imdb_id", "movie_id")),
+                         ("tracked_set", cohort.select("run_id", "imdb_id", "movie_id", "rank"))]:
+            write_partition(df.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"),
                             os.path.join(self.state, name))
 
-    def process(self, run, batch_id: int | None = None, review_films: str = "run") -> DataFrame:
-        """Stage-transform-load one run; ``review_films`` is 'run' (details then crosswalk) or 'batch'."""
+    def process(self, runs: list, review_films: str = "run", batch_ids: list[int] | None = None) -> DataFrame:
+        """Stage, transform and load the runs in order; counts per run (``batch_id``) and table.
+
+        ``review_films`` is 'run' (the run's details, then the crosswalk) or
+        'batch' (the batch's own details only).
+        """
         self.stage_all()
-        weekly = run["flow"] == "weekly"
-        batch = self.batch_for(run["run_id"], weekly)
-        films = self.films_for(run["run_id"], run["started_at"]) if review_films == "run" else None
-        tables = TB.build_tables(batch, films)
+        weekly = [r["run_id"] for r in runs if r["flow"] == "weekly"]
+        batch = self.batches(runs, weekly)
+        films = self.review_films(batch, runs) if review_films == "run" else None
+        tables = TB.build_tables(batch, films, by=["batch_id"])
         if weekly:
-            self.write_state(run["run_id"])
-        counts = load_batch(self.wh, tables, batch_id if batch_id is not None else run["run_id"])
-        return counts.withColumn("run_id", F.lit(run["run_id"]).cast("bigint"))
+            self.write_state(weekly)
+        ids = [r["run_id"] for r in runs]
+        if batch_ids is not None:
+            renumber = self.spark.createDataFrame(list(zip(ids, batch_ids)), "batch_id BIGINT, new_id BIGINT")
+            tables = {t: df.join(F.broadcast(renumber), "batch_id").drop("batch_id")
+                      .withColumnRenamed("new_id", "batch_id") for t, df in tables.items()}
+            ids = batch_ids
+        return load_batches(self.wh, tables, ids)
 
     def completed(self, flow: str | None = None) -> list:
         return K.completed_runs(self.t.raw.flow_runs, flow).orderBy("seq").collect()
 
 
-def _union(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def backfill_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """Backfill entry point: stage one backfill run's range, transform it and load it into an empty warehouse.
 
@@ -171,29 +197,32 @@ def backfill_run(spark: SparkSession, root: str, run_id: int | None = None) -> D
     runs = flows.completed("backfill")
     if run_id is not None:
         runs = [r for r in runs if r["run_id"] == run_id]
-    run = runs[-1]
-    counts = flows.process(run, review_films="batch")
+    counts = flows.process(runs[-1:], review_films="batch")
     return counts.select("table_name", "loaded", "rejected")
 
 
 def weekly_run(spark: SparkSession, root: str) -> DataFrame:
     """Weekly entry point for every completed weekly run in order: rows loaded, skipped and rejected."""
     flows = RunFlows(spark, root)
-    frames = [flows.process(run) for run in flows.completed("weekly")]
-    if not frames:
+    runs = flows.completed("weekly")
+    if not runs:
         return spark.createDataFrame([], "run_id BIGINT, table_name STRING, loaded BIGINT, skipped BIGINT, "
                                          "rejected BIGINT")
-    return _union(frames).select("run_id", "table_name", "loaded", "skipped", "rejected")
+    counts = flows.process(runs)
+    return counts.select(F.col("batch_id").alias("run_id"), "table_name", "loaded", "skipped", "rejected")
 
 
 def rebuild_warehouse(spark: SparkSession, root: str, replay: bool = False) -> DataFrame:
-    """Replay every completed run in schedule order from empty state; final row count per table."""
+    """Replay every completed run in schedule order from empty state; final row count per table.
+
+    With ``replay`` the same runs are processed a second time as new
+    batches, which adds nothing.
+    """
     flows = RunFlows(spark, root)
     runs = flows.completed()
-    for run in runs:
-        flows.process(run)
-    if replay:
-        offset = max(r["run_id"] for r in runs) + 1 if runs else 0
-        for i, run in enumerate(runs):
-            flows.process(run, batch_id=offset + i)
+    if runs:
+        flows.process(runs)
+        if replay:
+            offset = max(r["run_id"] for r in runs) + 1
+            flows.process(runs, batch_ids=[offset + i for i in range(len(runs))])
     return flows.wh.table_counts()

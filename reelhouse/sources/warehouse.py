@@ -99,6 +99,22 @@ class Warehouse:
         write_partition(conform(rows, table).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                         self.path(table))
 
+    def append_batches(self, table: str, rows: DataFrame) -> None:
+        """Append rows of several batches (a ``batch_id`` column), each into its own partition."""
+        write_partition(conform(rows, table, keep=[F.col("batch_id").cast("bigint")]), self.path(table))
+
+    def write_rejects_batches(self, rejects: DataFrame) -> None:
+        write_partition(rejects, self.path("_rejects"))
+
+    def write_load_counts_batches(self, counts: DataFrame) -> None:
+        write_partition(counts, self.path("_loads"))
+
+    def commit_all(self, batch_ids: list[int]) -> None:
+        """Mark several batches visible at once. Written last."""
+        markers = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id BIGINT").select(
+            "batch_id", F.current_timestamp().alias("committed_at"))
+        markers.write.mode("append").parquet(self.path("_commits"))
+
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         write_partition(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path("_rejects"))
 
