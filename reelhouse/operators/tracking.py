@@ -5,7 +5,7 @@ listing page), takes the new reviews of last week's cohort, records review
 cursors and grows the site-id to film-id crosswalk. The state a run depends
 on is "the previous weekly run", so these jobs number the completed weekly
 runs in schedule order and join run ``k`` to run ``k - 1``: all runs are
-computed in one pass, no run-by-run driver loop.
+computed in one pass, with no loop over runs on the Spark driver.
 
 Fetch-level windows (the previous fetch of a film) are partitioned by film
 over one row per fetch, and a film has one fetch per run, so no partition

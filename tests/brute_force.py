@@ -8,7 +8,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from tests import reference_html as ref
+from tests import independent_html as ref
 
 PLACEHOLDERS = {"rating": "No rating", "summary": "No summary", "text": "No content", "author": "Unknown Author"}
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",

@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside its code must return exactly what the SQL returns (DuckDB)."""
+"""Each job that has DuckDB SQL beside its code must return exactly what the SQL returns (DuckDB)."""
 
 import glob
 import math
@@ -40,7 +40,7 @@ def duck_rows(folder, sql):
 
 @pytest.mark.parametrize("path", SQL_FILES, ids=[os.path.basename(p)[:-4] for p in SQL_FILES])
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
-def test_job_equals_reference_sql(spark, data_dir, which, path):
+def test_job_equals_duckdb_sql(spark, data_dir, which, path):
     folder = os.path.join(data_dir, which)
     name = os.path.basename(path)[:-4]
     with open(path) as f:

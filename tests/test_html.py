@@ -5,7 +5,7 @@ import pytest
 
 from reelhouse import schemas as S
 from reelhouse.functions.html import parse_html, read_listing_page, read_review_page
-from tests import reference_html as ref
+from tests import independent_html as ref
 
 
 def _pages(folder, table):
