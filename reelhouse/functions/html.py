@@ -25,23 +25,45 @@ VOID_TAGS = frozenset(
 
 
 class Element:
-    """An element; ``start``..``end`` is its subtree's slice of the document order."""
+    """An element; ``start``..``end`` is its subtree's slice of the document order.
 
-    __slots__ = ("tag", "attrs", "children", "parent", "classes", "order", "start", "end")
+    Attributes are kept as raw text and parsed on first use: most elements
+    are only ever compared by tag name.
+    """
+
+    __slots__ = ("tag", "_raw", "_attrs", "_classes", "children", "parent", "order", "start", "end")
 
-    def __init__(self, tag: str, attrs: dict, parent: "Element | None", order: list):
+    def __init__(self, tag: str, raw_attrs: str, parent: "Element | None", order: list):
         self.tag = tag
-        self.attrs = attrs
+        self._raw = raw_attrs
+        self._attrs = None
+        self._classes = None
         self.children: list = []
         self.parent = parent
-        cls = attrs.get("class")
-        self.classes = frozenset(cls.split()) if cls else frozenset()
         self.order = order
         self.start = len(order)
         self.end = self.start
 
-    def has_classes(self, *names: str) -> bool:
-        return all(n in self.classes for n in names)
+    @property
+    def attrs(self) -> dict:
+        if self._attrs is None:
+            self._attrs = _attrs(self._raw)
+        return self._attrs
+
+    @property
+    def classes(self) -> frozenset:
+        if self._classes is None:
+            cls = self.attrs.get("class")
+            self._classes = frozenset(cls.split()) if cls else frozenset()
+        return self._classes
+
+    def has_classes(self, names: frozenset) -> bool:
+        """Whether the class list holds all ``names``; raw text is checked first, parsing only on a hit."""
+        raw = self._raw
+        for n in names:
+            if n not in raw:
+                return False
+        return names <= self.classes
 
     def elements(self) -> list:
         """Descendant elements in document order."""
@@ -50,7 +72,7 @@ class Element:
     def find(self, tag: str, classes: frozenset = frozenset(), attr: tuple | None = None):
         """First descendant with this tag, holding these classes and this attribute value."""
         for e in self.order[self.start + 1:self.end]:
-            if e.tag == tag and classes <= e.classes and (attr is None or e.attrs.get(attr[0]) == attr[1]):
+            if e.tag == tag and e.has_classes(classes) and (attr is None or e.attrs.get(attr[0]) == attr[1]):
                 return e
         return None
 
@@ -62,7 +84,7 @@ class Element:
         """
         best = None
         for scope in [self] + self.order[self.start + 1:self.end]:
-            if scope.tag == outer_tag and outer_classes <= scope.classes:
+            if scope.tag == outer_tag and scope.has_classes(outer_classes):
                 hit = scope.find(tag)
                 if hit is not None and (best is None or hit.start < best.start):
                     best = hit
@@ -108,11 +130,13 @@ def _attrs(raw: str) -> dict:
 def parse_html(html: str | None) -> Element:
     """Build an element tree: end tags close the nearest open element of that name."""
     order: list = []
-    root = Element("#document", {}, None, order)
+    root = Element("#document", "", None, order)
     root.start = -1
     current = root
     pos = 0
     if html:
+        append = order.append
+        void = VOID_TAGS
         for m in _TAG.finditer(html):
             begin = m.start()
             if begin > pos:
@@ -127,15 +151,17 @@ def parse_html(html: str | None) -> Element:
                 while node is not root and node.tag != tag:
                     node = node.parent
                 if node is not root:
-                    while current is not node.parent:
-                        current.end = len(order)
+                    stop = node.parent
+                    n = len(order)
+                    while current is not stop:
+                        current.end = n
                         current = current.parent
                 continue
-            node = Element(tag, _attrs(raw), current, order)
-            order.append(node)
-            node.end = len(order)
+            node = Element(tag, raw, current, order)
+            append(node)
+            node.end = node.start + 1
             current.children.append(node)
-            if tag not in VOID_TAGS and not raw.endswith("/"):
+            if tag not in void and not raw.endswith("/"):
                 current = node
         if pos < len(html):
             _add_text(current, html[pos:])
@@ -188,7 +214,7 @@ def read_listing_page(html: str | None, total_path: str):
     header = resolve_child_path(root, "__next", total_path)
     entries = []
     for item in root.order:
-        if item.tag == "li" and "ipc-metadata-list-summary-item" in item.classes:
+        if item.tag == "li" and item.has_classes(_ENTRY):
             link = item.find("a", _LINK)
             title = item.find("h3", _TITLE)
             entries.append((
@@ -200,6 +226,7 @@ def read_listing_page(html: str | None, total_path: str):
 
 # ---------------------------------------------------------------- review pages
 
+_ENTRY = frozenset(["ipc-metadata-list-summary-item"])
 _LINK = frozenset(["ipc-title-link-wrapper"])
 _TITLE = frozenset(["ipc-title__text"])
 
@@ -251,9 +278,9 @@ def read_review_page(html: str | None):
     legacy_total = _first_span_in_header(root)
     modern, legacy = [], []
     for node in root.order:
-        if node.tag == "article" and _MODERN_BLOCK <= node.classes:
+        if node.tag == "article" and node.has_classes(_MODERN_BLOCK):
             modern.append(node)
-        elif node.tag == "div" and _LEGACY_BLOCK <= node.classes:
+        elif node.tag == "div" and node.has_classes(_LEGACY_BLOCK):
             legacy.append(node)
     blocks = []
     if modern:

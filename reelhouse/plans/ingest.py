@@ -90,8 +90,9 @@ class RunIngest:
     """
 
     def __init__(self, raw: RawTables, run_ids: list[int] | None = None, windows: DataFrame | None = None,
-                 work: str | None = None):
+                 work: str | None = None, pages_read: DataFrame | None = None):
         self.raw = raw
+        self.pages_read = pages_read
         self.run_ids = run_ids
 
         def only(df: DataFrame) -> DataFrame:
@@ -138,6 +139,10 @@ class RunIngest:
         first_fetch = (pages.select("run_id", "imdb_id", "fetch_id")
                        .join(wanted, ["run_id", "imdb_id"], "left_semi")
                        .groupBy("run_id", "imdb_id").agg(F.min("fetch_id").alias("fetch_id")))
+        if self.pages_read is not None:
+            # Pages already extracted by the caller: pick the wanted fetches from them.
+            chosen = self.pages_read.join(first_fetch, ["run_id", "imdb_id", "fetch_id"], "left_semi")
+            return P.review_fields(P.review_blocks(chosen))
         chosen = pages.join(first_fetch, ["run_id", "imdb_id", "fetch_id"], "left_semi")
         return P.review_fields(P.review_blocks(P.review_pages_read(chosen)))
 

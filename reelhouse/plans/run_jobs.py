@@ -34,8 +34,9 @@ def _collection_counts(spark: SparkSession, store: StagingStore, run_id: int) ->
 
 
 def stage_runs(raw, store: StagingStore, run_ids: list[int] | None = None,
-               windows: DataFrame | None = None) -> None:
-    ingest = RunIngest(raw, run_ids, windows, work=os.path.join(store.root, "_work", uuid.uuid4().hex[:8]))
+               windows: DataFrame | None = None, pages_read: DataFrame | None = None) -> None:
+    ingest = RunIngest(raw, run_ids, windows, work=os.path.join(store.root, "_work", uuid.uuid4().hex[:8]),
+                       pages_read=pages_read)
     store.write_runs(ingest.collections(), ingest.skipped())
 
 
@@ -96,7 +97,7 @@ class RunFlows:
     def stage_all(self) -> None:
         if not self._staged:
             runs = self.t.raw.flow_runs
-            stage_runs(self.t.raw, self.store, _run_ids(runs), K.run_windows(runs))
+            stage_runs(self.t.raw, self.store, _run_ids(runs), K.run_windows(runs), self.t.pages)
             self._staged = True
 
     @property
