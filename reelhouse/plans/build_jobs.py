@@ -127,7 +127,11 @@ def blanks_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """For films and people fetched several times: the first-arrived version per key and the version count."""
-    api = _raw(spark, root).api_payloads
+    return version_counts(_raw(spark, root).api_payloads)
+
+
+def version_counts(api: DataFrame) -> DataFrame:
+    """First-arrived response and number of versions per film id and per person id."""
     movies = J.decode_movie_details(api).where(~F.col("corrupt") & F.col("id").isNotNull()).select(
         F.lit("movie").alias("table_name"), "id", "response_id")
     people = J.decode_people(api).where(F.col("id").isNotNull()).select(
@@ -144,7 +148,11 @@ def id_map_keep_last(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after whole-row de-duplication of the keyless tables."""
-    batch = _batch(spark, root)
+    return distinct_row_counts(_batch(spark, root))
+
+
+def distinct_row_counts(batch: TB.Batch) -> DataFrame:
+    """Candidate rows and distinct rows of the keyless tables of one batch."""
     films = TB.film_map(batch.movie_details)
     candidates = {
         "genre": TB.conform(batch.movie_genres.select("genre_id", "name"), "genre"),

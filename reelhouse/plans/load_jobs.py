@@ -136,6 +136,9 @@ def _first_load(spark: SparkSession, root: str):
     work = Z.new_work_dir(spark, "report")
     raw = _raw(spark, root)
     batch = batch_from_raw(raw)
+    # The extracted reviews feed the review table and the reports: written once, read by each.
+    batch = TB.Batch(**{**batch.collections(),
+                        "movie_reviews": Z.materialize(batch.movie_reviews, os.path.join(work, "reviews"))})
     tables = write_tables(TB.build_tables(batch), os.path.join(work, "tables"))
     wh = Warehouse(spark, os.path.join(work, "warehouse"))
     counts = load_batch(wh, tables, 1)
@@ -164,10 +167,10 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per table: candidates = loaded + duplicates + rejected, for the first load of all input."""
-    from reelhouse.plans.build_jobs import distinct_rows, dedup_keep_first
-    _, _, tables, _, counts = _first_load(spark, root)
-    keyless = distinct_rows(spark, root).select("table_name", F.col("input_rows").alias("candidates"))
-    versions = dedup_keep_first(spark, root)
+    from reelhouse.plans.build_jobs import distinct_row_counts, version_counts
+    raw, batch, tables, _, counts = _first_load(spark, root)
+    keyless = distinct_row_counts(batch).select("table_name", F.col("input_rows").alias("candidates"))
+    versions = version_counts(raw.api_payloads)
     keyed = []
     for table, kind in [("movie", "movie"), ("actor", "person"), ("director", "person")]:
         key = S.PRIMARY_KEYS[table]

@@ -139,3 +139,79 @@ def film_review_stats(folder):
         rated = [x for x in ratings if x is not None]
         out[movie_id] = (len(ratings), len(rated), sum(rated) / len(rated) if rated else None)
     return out
+
+
+def title_id(href):
+    if href is None or "/title/" not in href:
+        return None
+    seg = href.split("/title/", 1)[1].split("/", 1)[0]
+    return seg or None
+
+
+def latest_usable(payloads, run_id, endpoint):
+    """Latest usable response per request key of one run: key -> decoded body."""
+    best = {}
+    for r in payloads:
+        if r["run_id"] != run_id or r["endpoint"] != endpoint or r["status"] != 200:
+            continue
+        body = json_object(r["body"])
+        if body is None:
+            continue
+        if r["request_key"] not in best or r["response_id"] > best[r["request_key"]][0]:
+            best[r["request_key"]] = (r["response_id"], body)
+    return {k: v[1] for k, v in best.items()}
+
+
+def ingest_counts(folder, run_id, listing_path):
+    """Documents one run stages per collection, computed directly from the raw files."""
+    payloads = distinct_by(rows(folder, "api_payloads"), "response_id")
+    listed = set()
+    for page in distinct_by(rows(folder, "listing_pages"), "page_id"):
+        if page["run_id"] == run_id:
+            for href, _ in ref.listing_page(page["html"], listing_path)[1]:
+                if title_id(href):
+                    listed.add(title_id(href))
+    finds = latest_usable(payloads, run_id, "find")
+    movies = latest_usable(payloads, run_id, "movie")
+    credits = latest_usable(payloads, run_id, "credits")
+    people = {}
+    for r in payloads:
+        body = json_object(r["body"]) if r["run_id"] == run_id and r["endpoint"] == "person" and r["status"] == 200 else None
+        pid = as_int(body.get("id")) if body else None
+        if pid is not None and (pid not in people or r["response_id"] > people[pid]):
+            people[pid] = r["response_id"]
+    staged = {}
+    for imdb in listed:
+        results = (finds.get(imdb) or {}).get("movie_results")
+        first = results[0].get("id") if isinstance(results, list) and results and isinstance(results[0], dict) else None
+        mid = as_int(first)
+        if mid and str(mid) in movies:
+            staged[imdb] = mid
+    counts = dict.fromkeys(["movie_genres", "movie_details", "movie_reviews", "movie_actor_credits", "actor_details",
+                            "movie_director_credits", "director_details"], 0)
+    counts["movie_details"] = len(set(staged.values()))
+    pages = [p for p in distinct_by(rows(folder, "review_pages"), "page_id") if p["run_id"] == run_id]
+    for imdb in staged:
+        fetches = [p["fetch_id"] for p in pages if p["imdb_id"] == imdb]
+        if fetches:
+            first_fetch = min(fetches)
+            for p in pages:
+                if p["fetch_id"] == first_fetch:
+                    counts["movie_reviews"] += len(ref.review_page(p["html"])[2])
+    for mid in set(staged.values()):
+        body = credits.get(str(mid))
+        if body is None:
+            continue
+        cast = [e for e in body.get("cast") or [] if isinstance(e, dict) and as_int(e.get("id")) is not None]
+        crew = [e for e in body.get("crew") or [] if isinstance(e, dict) and e.get("job") == "Director"
+                and as_int(e.get("id")) is not None]
+        counts["movie_actor_credits"] += len(cast)
+        counts["movie_director_credits"] += len(crew)
+        counts["actor_details"] += sum(1 for e in cast if as_int(e["id"]) in people)
+        counts["director_details"] += sum(1 for e in crew if as_int(e["id"]) in people)
+    for r in payloads:
+        if r["run_id"] == run_id and r["endpoint"] == "genres" and r["status"] == 200:
+            body = json_object(r["body"])
+            if body is not None and isinstance(body.get("genres"), list):
+                counts["movie_genres"] += len(body["genres"])
+    return counts

@@ -38,3 +38,14 @@ def test_transform_all_counts_equal_the_builds(spark, odd):
     assert counts["review"] == len(bf.review_table(odd))
     assert counts["movie"] == build_jobs.build_movie(spark, odd).count()
     assert counts["actor"] == build_jobs.build_actor(spark, odd).count()
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_ingest_window_matches_brute_force_for_every_run(spark, which, request):
+    from reelhouse import schemas as S
+    from reelhouse.plans import run_jobs
+    folder = request.getfixturevalue(which)
+    for run in bf.distinct_by(bf.rows(folder, "flow_runs"), "run_id"):
+        expected = bf.ingest_counts(folder, run["run_id"], S.LISTING_TOTAL_PATH)
+        got = {r["collection"]: r["rows"] for r in run_jobs.ingest_window(spark, folder, run["run_id"]).collect()}
+        assert got == expected, run["run_id"]
