@@ -215,3 +215,104 @@ def ingest_counts(folder, run_id, listing_path):
             if body is not None and isinstance(body.get("genres"), list):
                 counts["movie_genres"] += len(body["genres"])
     return counts
+
+
+def _first_token_int(text, last=False):
+    if text is None:
+        return None
+    parts = text.split()
+    if not parts:
+        return None
+    tok = (parts[-1] if last else parts[0]).replace(",", "")
+    return int(tok) if re.fullmatch(r"[+-]?\d+", tok) else None
+
+
+def tracking(folder, listing_path):
+    """Cohorts, cursor history and refresh counts of the completed weekly runs, straight from the files."""
+    payloads = distinct_by(rows(folder, "api_payloads"), "response_id")
+    entries = []
+    for page in distinct_by(rows(folder, "listing_pages"), "page_id"):
+        for pos, (href, _) in enumerate(ref.listing_page(page["html"], listing_path)[1], start=1):
+            entries.append((page["page_id"], page["run_id"], pos, title_id(href)))
+    listed = {e[3] for e in entries if e[3]}
+    finds = {}
+    for r in payloads:
+        if r["endpoint"] == "find" and r["status"] == 200 and json_object(r["body"]) is not None:
+            if r["request_key"] not in finds or r["response_id"] > finds[r["request_key"]][0]:
+                finds[r["request_key"]] = (r["response_id"], json_object(r["body"]))
+    resolved = {}
+    for imdb in listed:
+        if imdb in finds:
+            res = finds[imdb][1].get("movie_results")
+            first = res[0].get("id") if isinstance(res, list) and res and isinstance(res[0], dict) else None
+            if as_int(first):
+                resolved[imdb] = as_int(first)
+    cohort_of_page = {}
+    for page_id in {e[0] for e in entries}:
+        q = sorted((e for e in entries if e[0] == page_id and e[2] <= 30 and e[3] in resolved), key=lambda e: e[2])
+        cohort_of_page[page_id] = q[:10]
+    runs = sorted((r for r in distinct_by(rows(folder, "flow_runs"), "run_id")
+                   if r["flow"] == "weekly" and r["state"] == "COMPLETED"),
+                  key=lambda r: (r["scheduled_for"], r["started_at"], r["run_id"]))
+    cohorts = []
+    for r in runs:
+        films = [e[3] for pid, es in cohort_of_page.items() for e in es if e[1] == r["run_id"]]
+        cohorts.append(films)
+    pages = distinct_by(rows(folder, "review_pages"), "page_id")
+    fetch = {}
+    for p in pages:
+        f = fetch.setdefault(p["fetch_id"], {"imdb": p["imdb_id"], "run": p["run_id"], "total": 0, "reviews": []})
+        modern, legacy, blocks = ref.review_page(p["html"])
+        if p["page_no"] == 1:
+            f["imdb"] = p["imdb_id"]
+            t = _first_token_int(modern)
+            f["total"] = t if t is not None else (_first_token_int(legacy) or 0)
+        for i, b in enumerate(blocks, start=1):
+            h, n = (votes(b["up"]), votes(b["down"])) if b["layout"] == "modern" else helpful(b["sentence"])
+            f["reviews"].append((25 * (p["page_no"] - 1) + i, (
+                b["summary"] if b["summary"] is not None else "No summary",
+                b["text"] if b["text"] is not None else "No content",
+                b["rating"] if b["rating"] is not None else "No rating",
+                b["author"] if b["author"] is not None else "Unknown Author",
+                parse_date(b["date"], b["layout"]), h, n)))
+    for f in fetch.values():
+        f["reviews"].sort()
+        dated = [rv[1][4] for rv in f["reviews"] if rv[1][4] is not None]
+        f["cursor"] = dated[0] if dated else None
+    prev = {}
+    by_film = {}
+    for fid in sorted(fetch):
+        by_film.setdefault(fetch[fid]["imdb"], []).append(fid)
+    for fids in by_film.values():
+        for a, b in zip([None] + fids[:-1], fids):
+            prev[b] = a
+    history, refresh = {}, {}
+    for k, r in enumerate(runs):
+        run_fetches = [fid for fid, f in fetch.items() if f["run"] == r["run_id"]]
+        for imdb in cohorts[k]:
+            mine = [fid for fid in run_fetches if fetch[fid]["imdb"] == imdb]
+            last = max(mine) if mine else None
+            history[(r["run_id"], imdb)] = (fetch[last]["total"], fetch[last]["cursor"]) if last else (0, None)
+        if k == 0 or not cohorts[k - 1]:
+            continue
+        for imdb in set(cohorts[k - 1]):
+            mine = [fid for fid in run_fetches if fetch[fid]["imdb"] == imdb]
+            if not mine:
+                continue
+            f_id = min(mine)
+            p_id = prev[f_id]
+            seen = fetch[p_id]["total"] if p_id else 0
+            cursor = fetch[p_id]["cursor"] if p_id else None
+            total = fetch[f_id]["total"]
+            if total <= seen:
+                continue
+            kept = {rv[1] for rv in fetch[f_id]["reviews"] if cursor is None or rv[0] <= total - seen}
+            if kept:
+                refresh[(r["run_id"], imdb, "old")] = len(kept)
+        for imdb in set(cohorts[k]):
+            mine = [fid for fid in run_fetches if fetch[fid]["imdb"] == imdb]
+            if mine:
+                kept = {rv[1] for rv in fetch[max(mine)]["reviews"]}
+                if kept:
+                    refresh[(r["run_id"], imdb, "new")] = len(kept)
+    return history, refresh

@@ -49,3 +49,15 @@ def test_ingest_window_matches_brute_force_for_every_run(spark, which, request):
         expected = bf.ingest_counts(folder, run["run_id"], S.LISTING_TOTAL_PATH)
         got = {r["collection"]: r["rows"] for r in run_jobs.ingest_window(spark, folder, run["run_id"]).collect()}
         assert got == expected, run["run_id"]
+
+
+def test_weekly_tracking_matches_brute_force(spark, odd):
+    from reelhouse import schemas as S
+    from reelhouse.plans import track_jobs
+    history, refresh = bf.tracking(odd, S.LISTING_TOTAL_PATH)
+    got_history = {(r["run_id"], r["imdb_id"]): (r["total_reviews"], r["last_date_review"])
+                   for r in track_jobs.cursor_history(spark, odd).collect()}
+    got_refresh = {(r["run_id"], r["imdb_id"], r["cohort"]): r["reviews"]
+                   for r in track_jobs.refresh_tracked_reviews(spark, odd).collect()}
+    assert got_history == history
+    assert got_refresh == refresh
