@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
@@ -38,30 +38,8 @@ class Batch:
     @classmethod
     def conformed(cls, collections: dict[str, DataFrame]) -> "Batch":
         """A batch whose collections carry exactly the staging columns, in order."""
-        out = {}
-        for name in S.STAGING_COLLECTIONS:
-            ddl = S.STAGING_SCHEMAS[name]
-            names = [part.strip().split(" ")[0] for part in _top_level_fields(ddl)]
-            out[name] = collections[name].select(*[F.col(f"`{n}`") for n in names])
-        return cls(**out)
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> "Batch":
-        return cls(**{n: spark.createDataFrame([], S.STAGING_SCHEMAS[n]) for n in S.STAGING_COLLECTIONS})
-
-
-def _top_level_fields(ddl: str) -> list[str]:
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(ddl):
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            parts.append(ddl[start:i])
-            start = i + 1
-    parts.append(ddl[start:])
-    return parts
+        return cls(**{name: collections[name].select(*[F.col(f"`{n}`") for n in S.staging_columns(name)])
+                      for name in S.STAGING_COLLECTIONS})
 
 
 def conform(df: DataFrame, table: str, keep=()) -> DataFrame:

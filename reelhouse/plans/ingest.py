@@ -26,7 +26,7 @@ from reelhouse.sources.warehouse import read_or_empty, write_partition
 
 
 def staged_reviews(fields: DataFrame) -> DataFrame:
-    return fields.select(*[c.strip().split(" ")[0] for c in S.STAGING_SCHEMAS["movie_reviews"].split(",")])
+    return fields.select(*S.staging_columns("movie_reviews"))
 
 
 def all_review_fields(raw: RawTables) -> DataFrame:
@@ -165,21 +165,7 @@ class RunIngest:
 
 
 def staged_columns(name: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in _split_ddl(S.STAGING_SCHEMAS[name])]
-
-
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, start = [], 0, 0
-    for i, ch in enumerate(ddl):
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            parts.append(ddl[start:i])
-            start = i + 1
-    parts.append(ddl[start:])
-    return parts
+    return S.staging_columns(name)
 
 
 # ------------------------------------------------------------ staging store
@@ -213,10 +199,6 @@ class StagingStore:
         schema = S.STAGING_SCHEMAS[name] + ", batch_id BIGINT"
         return read_or_empty(self.spark, self.path(name), schema)
 
-    def read_batch(self, batch_id: int) -> Batch:
-        return Batch(**{n: self.read(n).where(F.col("batch_id") == batch_id).drop("batch_id")
-                        for n in S.STAGING_COLLECTIONS})
-
     def counts(self) -> DataFrame:
         """Documents stored per run and collection."""
         frames = [self.read(n).groupBy(F.col("batch_id").alias("run_id"))

@@ -111,6 +111,22 @@ STAGING_SCHEMAS = {
         "popularity DOUBLE, place_of_birth STRING"),
 }
 
+
+def staging_columns(name: str) -> list[str]:
+    """Column names of a staging collection, in order (nested types stay whole)."""
+    ddl, parts, depth, start = STAGING_SCHEMAS[name], [], 0, 0
+    for i, ch in enumerate(ddl):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            parts.append(ddl[start:i])
+            start = i + 1
+    parts.append(ddl[start:])
+    return [part.strip().split(" ")[0] for part in parts]
+
+
 # ---------------------------------------------------------------- warehouse
 
 # Warehouse tables in load order (parents before children). Each column is

@@ -115,12 +115,6 @@ class Warehouse:
             "batch_id", F.current_timestamp().alias("committed_at"))
         markers.write.mode("append").parquet(self.path("_commits"))
 
-    def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
-        write_partition(rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path("_rejects"))
-
-    def write_load_counts(self, counts: DataFrame, batch_id: int) -> None:
-        write_partition(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path("_loads"))
-
     def rejects(self) -> DataFrame:
         rows = read_or_empty(self.spark, self.path("_rejects"), REJECTS_SCHEMA)
         return rows.where(F.col("batch_id").isin(self.committed_ids()))
