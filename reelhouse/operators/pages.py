@@ -159,3 +159,30 @@ def latest_review_dates(fields: DataFrame) -> DataFrame:
             .agg(F.max("imdb_id").alias("imdb_id"),
                  F.min(dated).getField("date").alias("last_date_review")))
 
+
+
+# Field names of a nested review document, in order.
+NESTED_REVIEW_FIELDS = ["Review Summary", "Review", "Rating", "Author", "Date", "Helpful", "Not Helpful"]
+
+
+def nest_reviews(pages_read: DataFrame) -> DataFrame:
+    """Each fetched page's reviews as one document: ``Movie ID`` and a ``Reviews`` array in page order.
+
+    The page's extracted block array is already in page order, so the
+    documents are built with ``transform`` on that array, row by row: no
+    grouping, and no document grows past one page of reviews however many
+    reviews a film has. Dates are ISO text (NULL when missing or invalid).
+    """
+    def document(b):
+        modern = b["layout"] == "modern"
+        helpful, not_helpful = C.helpful_votes(b["sentence"])
+        rating, summary, text, author = C.with_placeholders(b["rating"], b["summary"], b["text"], b["author"])
+        return F.struct(
+            summary.alias("Review Summary"), text.alias("Review"), rating.alias("Rating"), author.alias("Author"),
+            F.date_format(C.review_date(b["date"], b["layout"]), "yyyy-MM-dd").alias("Date"),
+            F.when(modern, C.vote_count(b["up"])).otherwise(helpful).alias("Helpful"),
+            F.when(modern, C.vote_count(b["down"])).otherwise(not_helpful).alias("Not Helpful"))
+
+    return pages_read.select(
+        F.col("imdb_id").alias("Movie ID"), "fetch_id", "page_no", "page_id",
+        F.transform("blocks", document).alias("Reviews"))

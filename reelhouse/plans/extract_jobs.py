@@ -159,6 +159,11 @@ def review_coverage(spark: SparkSession, root: str) -> DataFrame:
                             (F.col("advertised") - F.col("parsed")).alias("gap"))
 
 
+def nest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews of each fetched page as one nested document per page, in page order."""
+    return P.nest_reviews(P.review_pages_read(_raw(spark, root).review_pages))
+
+
 def merge_review_sets(spark: SparkSession, root: str) -> DataFrame:
     """Per film, the number of distinct reviews over all its fetches (all seven fields compared)."""
     from reelhouse.operators.tracking import merge_review_sets as merge

@@ -61,3 +61,19 @@ def test_weekly_tracking_matches_brute_force(spark, odd):
                    for r in track_jobs.refresh_tracked_reviews(spark, odd).collect()}
     assert got_history == history
     assert got_refresh == refresh
+
+
+def test_nested_reviews_flatten_back_to_the_extracted_reviews(spark, odd):
+    from pyspark.sql import functions as F
+    nested = extract_jobs.nest_reviews(spark, odd)
+    flat = nested.select("fetch_id", "page_no", F.posexplode("Reviews").alias("i", "r")).select(
+        (F.lit(25) * (F.col("page_no") - 1) + F.col("i") + 1).alias("review_pos"), "fetch_id", "r.*")
+    got = {(r["fetch_id"], r["review_pos"]): (r["Review Summary"], r["Review"], r["Rating"], r["Author"],
+                                              r["Date"], r["Helpful"], r["Not Helpful"]) for r in flat.collect()}
+    fields = extract_jobs.fill_review_defaults(spark, odd).join(
+        extract_jobs.extract_reviews_modern(spark, odd).unionByName(extract_jobs.extract_reviews_legacy(spark, odd))
+        .select("fetch_id", "review_pos", "date", "helpful", "not_helpful"), ["fetch_id", "review_pos"])
+    want = {(r["fetch_id"], r["review_pos"]): (r["summary"], r["text"], r["rating"], r["author"],
+                                               None if r["date"] is None else r["date"].isoformat(),
+                                               r["helpful"], r["not_helpful"]) for r in fields.collect()}
+    assert got == want
