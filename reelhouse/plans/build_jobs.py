@@ -86,6 +86,18 @@ def film_review_stats(spark: SparkSession, root: str) -> DataFrame:
         F.avg("rating").alias("avg_rating"))
 
 
+def review_volume_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per film and week of review date (weeks start on Monday): reviews, rated reviews, average rating.
+
+    Reviews without a date are left out. Grouping is by film and week, so a
+    hot film's reviews spread over its weeks and combine on the map side.
+    """
+    reviews = build_review(spark, root).where(F.col("date").isNotNull())
+    week = F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
+    return reviews.groupBy("movie_id", week).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"), F.avg("rating").alias("avg_rating"))
+
+
 def build_poster_urls(spark: SparkSession, root: str) -> DataFrame:
     """Each film's poster path and full poster URL."""
     kept = TB.movie_rows(_batch(spark, root).movie_details)

@@ -59,10 +59,19 @@ def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame,
         rows = rows.withColumn("_constraint", F.lit(None).cast("string"))
     key = S.PRIMARY_KEYS.get(table)
     identity = [key] if key else cols
-    stored = wh.read(table, stored_batches).select(*identity).distinct().withColumn("_stored", F.lit(True))
+    stored = wh.read(table, stored_batches).select(*identity)
     if key:
+        stored = stored.distinct().withColumn("_stored", F.lit(True))
         rows = rows.join(stored, key, "left")
     else:
+        # Only stored rows of the films (or genres) this load touches can equal a
+        # candidate: a semi-join on that id filters the stored table before the
+        # all-column comparison, so a growing table is not shuffled whole per load.
+        narrow = "movie_id" if "movie_id" in cols else cols[0]
+        touched = rows.select(narrow).where(F.col(narrow).isNotNull()).distinct()
+        stored = (stored.join(touched, narrow, "left_semi")
+                  .unionByName(stored.where(F.col(narrow).isNull()))
+                  .distinct().withColumn("_stored", F.lit(True)))
         cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in cols])
         rows = rows.join(stored, cond, "left").select(rows["*"], stored["_stored"])
     passed = F.col("_constraint").isNull()

@@ -77,3 +77,18 @@ def test_nested_reviews_flatten_back_to_the_extracted_reviews(spark, odd):
                                                None if r["date"] is None else r["date"].isoformat(),
                                                r["helpful"], r["not_helpful"]) for r in fields.collect()}
     assert got == want
+
+
+def test_review_volume_by_week_matches_brute_force(spark, odd):
+    import datetime as dt
+    from reelhouse.plans import build_jobs as B
+    per = {}
+    for row in bf.review_table(odd):
+        if row[5] is None:
+            continue
+        week = row[5] - dt.timedelta(days=row[5].weekday())
+        per.setdefault((row[0], week), []).append(row[3])
+    want = {k: (len(v), sum(x is not None for x in v)) for k, v in per.items()}
+    got = {(r["movie_id"], r["week_start"]): (r["reviews"], r["rated"])
+           for r in B.review_volume_by_week(spark, odd).collect()}
+    assert got == want
