@@ -63,7 +63,7 @@ def raw_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFra
              .parquet(os.path.join(landing, "review_pages")))
     payloads = (spark.readStream.schema(S.RAW_SCHEMAS["api_payloads"]).option("maxFilesPerTrigger", max_files)
                 .parquet(os.path.join(landing, "api_payloads")))
-    return _envelope(pages, "page", "page_id").unionByName(_envelope(payloads, "payload", "response_id"))
+    return envelopes(pages, payloads)
 
 
 def _pages_of(batch: DataFrame) -> DataFrame:
@@ -155,11 +155,11 @@ def touched_tables(staging: StreamStaging, batch_id: int) -> dict[str, DataFrame
     }
 
 
-def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
-    """Load every file that has landed, micro-batch by micro-batch; returns the warehouse row counts.
+def staging_load_handler(spark: SparkSession, work: str):
+    """The ``foreachBatch`` body of the staging load, and the warehouse it writes.
 
-    Calling it again later picks up only files that landed since (the
-    checkpoint under ``work`` records what was processed).
+    Handling micro-batch ``k`` twice (a replay after a crash) rewrites the
+    same staging and warehouse partitions and leaves the result unchanged.
     """
     staging = StreamStaging(spark, os.path.join(work, "staging"))
     wh = Warehouse(spark, os.path.join(work, "warehouse"))
@@ -168,6 +168,22 @@ def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files:
         stage_micro_batch(staging, batch, batch_id)
         load_batch(wh, touched_tables(staging, batch_id), batch_id, checks=False)
 
+    return handle, wh
+
+
+def envelopes(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Raw pages and responses in the stream's envelope shape (for batch input or tests)."""
+    return _envelope(pages, "page", "page_id").unionByName(_envelope(payloads, "payload", "response_id"))
+
+
+def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
+    """Load every file that has landed, micro-batch by micro-batch; returns the warehouse row counts.
+
+    Calling it again later picks up only files that landed since (the
+    checkpoint under ``work`` records what was processed).
+    """
+    handle, wh = staging_load_handler(spark, work)
+
     query = (raw_stream(spark, landing, max_files).writeStream.foreachBatch(handle)
              .option("checkpointLocation", os.path.join(work, "checkpoint"))
              .trigger(availableNow=True).start())
