@@ -94,7 +94,6 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
     stream sink does for partial input whose parents may still be on their way.
     """
     spark = wh.spark
-    wh.conform_tables()
     # A replayed batch must decide exactly as its first attempt did, so its own
     # (possibly committed) rows never count as stored.
     stored_batches = [b for b in wh.committed_ids() if b not in set(batch_ids)]
@@ -129,6 +128,8 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
     rows = [(t, *got.get((b, t), (0, 0, 0)), b) for b in batch_ids for t in S.WAREHOUSE_TABLES]
     counts = spark.createDataFrame(rows, LOADS_SCHEMA)
     wh.write_load_counts_batches(counts)
+    # Tables that received no rows still exist afterwards, empty and typed.
+    wh.conform_tables([t for t in S.WAREHOUSE_TABLES if not any(got.get((b, t), (0,))[0] for b in batch_ids)])
     wh.commit_all(batch_ids)
     for _, tagged in decided:
         tagged.unpersist()

@@ -62,12 +62,12 @@ class Warehouse:
     def _with_batch(schema: T.StructType) -> T.StructType:
         return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
-    def conform_tables(self) -> None:
-        """Create any of the eight tables that does not exist yet; existing tables are kept."""
+    def conform_tables(self, tables=S.WAREHOUSE_TABLES) -> None:
+        """Create any of the tables that does not exist yet (as an empty typed table); existing ones are kept."""
         if self._conformed:
             return
-        self._conformed = True
-        for table in S.WAREHOUSE_TABLES:
+        self._conformed = tuple(tables) == tuple(S.WAREHOUSE_TABLES)
+        for table in tables:
             path = self.path(table)
             schema = self._with_batch(S.warehouse_schema(table))
             existing = read_or_empty(self.spark, path, schema)
