@@ -91,13 +91,18 @@ def listing_totals(pages_read: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- reviews
 
-def review_pages_read(review_pages: DataFrame) -> DataFrame:
-    """Distinct review pages with their two header texts and raw review blocks."""
+def review_pages_read(review_pages: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """Review pages with their two header texts and raw review blocks, one row per page.
+
+    ``drop_copies=False`` keeps stored copies of a page: for jobs whose own
+    whole-row ``distinct`` merges the copies' identical reviews anyway, which
+    saves a shuffle of all extracted review text.
+    """
     keep = ["page_id", "fetch_id", "run_id", "imdb_id", "page_no", "fetched_at"]
-    return (review_pages
+    read = (review_pages
             .select(*keep, read_review_html("html").alias("p"))
-            .select(*keep, "p.modern_total", "p.legacy_total", "p.blocks")
-            .dropDuplicates(["page_id"]))
+            .select(*keep, "p.modern_total", "p.legacy_total", "p.blocks"))
+    return read.dropDuplicates(["page_id"]) if drop_copies else read
 
 
 def review_blocks(pages_read: DataFrame) -> DataFrame:

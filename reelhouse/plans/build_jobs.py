@@ -22,8 +22,8 @@ def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables(spark, root)
 
 
-def _batch(spark: SparkSession, root: str) -> TB.Batch:
-    return batch_from_raw(_raw(spark, root))
+def _batch(spark: SparkSession, root: str, page_copies: bool = False) -> TB.Batch:
+    return batch_from_raw(_raw(spark, root), page_copies=page_copies)
 
 
 def all_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -73,8 +73,12 @@ def build_movie_direction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_review(spark: SparkSession, root: str) -> DataFrame:
-    """Every extracted review mapped to its film id, ratings numeric, exact repeats removed."""
-    batch = _batch(spark, root)
+    """Every extracted review mapped to its film id, ratings numeric, exact repeats removed.
+
+    Stored copies of a page give identical reviews, which the whole-row
+    de-duplication merges, so pages are not de-duplicated separately.
+    """
+    batch = _batch(spark, root, page_copies=True)
     return TB.build_review(batch.movie_reviews, TB.film_map(batch.movie_details))
 
 

@@ -29,12 +29,16 @@ def staged_reviews(fields: DataFrame) -> DataFrame:
     return fields.select(*S.staging_columns("movie_reviews"))
 
 
-def all_review_fields(raw: RawTables) -> DataFrame:
-    return P.review_fields(P.review_blocks(P.review_pages_read(raw.review_pages)))
+def all_review_fields(raw: RawTables, drop_copies: bool = True) -> DataFrame:
+    return P.review_fields(P.review_blocks(P.review_pages_read(raw.review_pages, drop_copies)))
 
 
-def batch_from_raw(raw: RawTables, reviews: DataFrame | None = None) -> Batch:
-    """Every raw row as one batch: all genres, film versions, reviews, credits and credited people."""
+def batch_from_raw(raw: RawTables, reviews: DataFrame | None = None, page_copies: bool = False) -> Batch:
+    """Every raw row as one batch: all genres, film versions, reviews, credits and credited people.
+
+    ``page_copies=True`` leaves stored copies of review pages in the reviews,
+    for builds whose whole-row ``distinct`` merges them (the review table).
+    """
     api = raw.api_payloads
     details = J.decode_movie_details(api).where(~F.col("corrupt"))
     credits = J.decode_credits(api)
@@ -44,7 +48,7 @@ def batch_from_raw(raw: RawTables, reviews: DataFrame | None = None) -> Batch:
     cast_ids = cast.where(F.col("id").isNotNull()).select("id").distinct()
     director_ids = directors.where(F.col("id").isNotNull()).select("id").distinct()
     if reviews is None:
-        reviews = all_review_fields(raw)
+        reviews = all_review_fields(raw, drop_copies=not page_copies)
     return Batch.conformed({
         "movie_genres": J.decode_genres(api),
         "movie_details": details,

@@ -44,7 +44,9 @@ def transformed_tables(spark: SparkSession, root: str, work: str | None = None)
     The raw tables are only read; staging stays as it is.
     """
     work = work or Z.new_work_dir(spark, "transform")
-    return write_tables(TB.build_tables(batch_from_raw(_raw(spark, root))), os.path.join(work, "tables"))
+    # Page copies give identical reviews, merged by the review table's distinct.
+    batch = batch_from_raw(_raw(spark, root), page_copies=True)
+    return write_tables(TB.build_tables(batch), os.path.join(work, "tables"))
 
 
 def transform_all(spark: SparkSession, root: str) -> DataFrame:
