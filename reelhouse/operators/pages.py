@@ -37,7 +37,7 @@ _REVIEW_READ = T.StructType([
 
 
 @F.pandas_udf(_LISTING_READ)
-def read_listing_html(html: pd.Series) -> pd.DataFrame:
+def _read_listing_html(html: pd.Series) -> pd.DataFrame:
     headers, entries = [], []
     for page in html:
         header, items = read_listing_page(page, S.LISTING_TOTAL_PATH)
@@ -47,7 +47,7 @@ def read_listing_html(html: pd.Series) -> pd.DataFrame:
 
 
 @F.pandas_udf(_REVIEW_READ)
-def read_review_html(html: pd.Series) -> pd.DataFrame:
+def _read_review_html(html: pd.Series) -> pd.DataFrame:
     modern, legacy, blocks = [], [], []
     for page in html:
         m, lg, b = read_review_page(page)
@@ -57,6 +57,13 @@ def read_review_html(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"modern_total": modern, "legacy_total": legacy, "blocks": blocks})
 
 
+# Marked non-deterministic so that Catalyst never copies a page read into a
+# pushed-down filter (such as the non-empty check it infers for posexplode),
+# which would parse every page twice; filters are applied before the read.
+read_listing_html = _read_listing_html.asNondeterministic()
+read_review_html = _read_review_html.asNondeterministic()
+
+
 # ------------------------------------------------------------------ listings
 
 def listing_pages_read(listing_pages: DataFrame) -> DataFrame:
