@@ -16,6 +16,7 @@ from reelhouse.plans.build_jobs import _raw
 from reelhouse.plans.ingest import _latest_per_key
 from reelhouse.sources import payloads as J
 from reelhouse.sources.raw import RawTables
+from reelhouse.sources.warehouse import read_or_empty, write_partition
 
 
 class TrackingInputs:
@@ -133,15 +134,32 @@ def rotate_tracked_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extend_crosswalk(spark: SparkSession, root: str) -> DataFrame:
-    """Every site id ever recorded by a weekly cohort with its latest film id."""
+    """Every site id ever recorded by a weekly cohort with its latest film id.
+
+    Each run's recorded pairs are written as that run's crosswalk version (a
+    partition per run); the crosswalk is the latest pair per site id over all
+    versions, and no pair is ever pruned.
+    """
     t = TrackingInputs(spark, root)
-    return K.crosswalk(t.cohorts_by_run()).select("imdb_id", "movie_id", "first_run_id", "runs")
+    path = os.path.join(t.work, "crosswalk")
+    pairs = t.cohorts_by_run().select("seq", "imdb_id", "movie_id", F.col("run_id").cast("bigint").alias("batch_id"))
+    write_partition(pairs, path)
+    log = read_or_empty(spark, path, "seq INT, imdb_id STRING, movie_id INT, batch_id BIGINT").withColumnRenamed(
+        "batch_id", "run_id")
+    return K.crosswalk(log).select("imdb_id", "movie_id", "first_run_id", "runs")
 
 
 def cursor_history(spark: SparkSession, root: str) -> DataFrame:
-    """The tracked-film cursors saved after each weekly run."""
+    """The tracked-film cursors saved after each weekly run, one state version (partition) per run.
+
+    Rewriting a run's version replaces it, so a replayed run does not add cursors.
+    """
     t = TrackingInputs(spark, root)
-    return K.cursor_history(t.cohorts_by_run(), t.fetches())
+    path = os.path.join(t.work, "cursors")
+    cursors = K.cursor_history(t.cohorts_by_run(), t.fetches())
+    write_partition(cursors.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"), path)
+    saved = read_or_empty(spark, path, "imdb_id STRING, total_reviews BIGINT, last_date_review DATE, batch_id BIGINT")
+    return saved.select(F.col("batch_id").alias("run_id"), "imdb_id", "total_reviews", "last_date_review")
 
 
 # ------------------------------------------------------------------ deltas
