@@ -141,7 +141,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     rows = families.join(sizes, "root").join(sets, families.node == sets.set_key)
     rows = materialize(rows.select("doc_id", "set_key", F.col("root").alias("family"), "parts"), f"{folder}/rows")
     part = F.pmod("set_key", "parts").cast("int")
-    tiles = rows.join(texts, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    # The texts are always joined by a shuffle: the families' rows have no bound that would allow a broadcast.
+    tiles = rows.hint("merge").join(texts, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.select("family", F.least(part, "other").alias("i"), F.greatest(part, "other").alias("j"), "set_key", "text")
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
     classes = components(tiles.mapInArrow(compare, "a long, b long"))
