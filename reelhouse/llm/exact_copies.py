@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.session import materialize, new_work_dir
 
 BLOCK_BITS = 8
+HEAD_CHARS = 32
 
 
 def exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -34,8 +35,10 @@ def exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.shiftright(F.col("doc_id").cast("long"), BLOCK_BITS).alias("block"),
     )
-    equal = Window.partitionBy("text", "block")
-    rows = rows.repartitionByRange("text", "block").select(
+    # Splitters are sampled from the texts' beginnings, so that few bytes of each reach the driver.
+    rows = rows.withColumn("head", F.substring("text", 1, HEAD_CHARS))
+    equal = Window.partitionBy("head", "text", "block")
+    rows = rows.repartitionByRange("head", "block").select(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), best("doc_id").over(equal).alias("best"), F.count("*").over(equal).alias("n")
     )
     rows = materialize(rows, f"{folder}/rows")
