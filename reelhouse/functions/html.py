@@ -109,12 +109,13 @@ class Element:
 
 # One match per tag-like token: a comment, a declaration or processing
 # instruction, or a start or end tag. Text is what lies between matches; a
-# '<' that starts no tag stays text.
-_TAG = re.compile(
-    r"<(?:!--.*?(?:-->|$)|[!?][^>]*>?"
-    r"|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)",
-    re.S,
-)
+# '<' that starts no tag stays text. A quote may hide a '>' only right after
+# '='; if that hides all of them up to the end, the next '>' ends the tag.
+_TOKEN = r"<(?:!--.*?(?:-->|$)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)"
+_TAG = re.compile(_TOKEN + r"""(?:((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)>|([^>]*)>))""", re.S)
+_PLAIN_TAG = re.compile(_TOKEN + r"([^>]*)>)", re.S)
+# Their content is text up to the end tag, whatever it looks like.
+_RAW_TEXT_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in ("script", "style")}
 _ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 
@@ -137,14 +138,21 @@ def parse_html(html: str | None) -> Element:
     if html:
         append = order.append
         void = VOID_TAGS
-        for m in _TAG.finditer(html):
+        last = html.rfind(">") + 1
+        pattern = _TAG
+        while m := pattern.search(html, pos, last):
             begin = m.start()
             if begin > pos:
                 _add_text(current, html[pos:begin])
             pos = m.end()
-            close, tag, raw = m.groups()
+            close, tag, raw = m.group(1, 2, 3)
             if tag is None:
+                if pos == last and html.startswith("<!--", begin) and not html.endswith("-->", begin + 4, pos):
+                    pos = len(html)
                 continue
+            if raw is None:
+                raw = m.group(4)
+                pattern = _PLAIN_TAG
             tag = tag.lower()
             if close:
                 node = current
@@ -163,6 +171,12 @@ def parse_html(html: str | None) -> Element:
             current.children.append(node)
             if tag not in void and not raw.endswith("/"):
                 current = node
+                if tag in _RAW_TEXT_END:
+                    end = _RAW_TEXT_END[tag].search(html, pos)
+                    stop = end.start() if end else len(html)
+                    if stop > pos:
+                        node.children.append(html[pos:stop])
+                    pos = stop
         if pos < len(html):
             _add_text(current, html[pos:])
     while current is not None:

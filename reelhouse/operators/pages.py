@@ -98,18 +98,18 @@ def listing_totals(pages_read: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- reviews
 
-def review_pages_read(review_pages: DataFrame, drop_copies: bool = True) -> DataFrame:
+def review_pages_read(review_pages: DataFrame) -> DataFrame:
     """Review pages with their two header texts and raw review blocks, one row per page.
 
-    ``drop_copies=False`` keeps stored copies of a page: for jobs whose own
-    whole-row ``distinct`` merges the copies' identical reviews anyway, which
-    saves a shuffle of all extracted review text.
+    One shuffle on ``page_id`` spreads the pages over all tasks, whatever files
+    they came in, and brings stored copies of a page together, so that each page
+    is parsed once.
     """
     keep = ["page_id", "fetch_id", "run_id", "imdb_id", "page_no", "fetched_at"]
-    read = (review_pages
+    pages = review_pages.select(*keep, "html").repartition("page_id").dropDuplicates(["page_id"])
+    return (pages
             .select(*keep, read_review_html("html").alias("p"))
             .select(*keep, "p.modern_total", "p.legacy_total", "p.blocks"))
-    return read.dropDuplicates(["page_id"]) if drop_copies else read
 
 
 def review_blocks(pages_read: DataFrame) -> DataFrame:

@@ -178,16 +178,17 @@ def cursor_history(cohorts_by_run: DataFrame, fetches: DataFrame) -> DataFrame:
         F.col("f.last_date_review").alias("last_date_review"))
 
 
-def refresh_reviews(cohorts_by_run: DataFrame, fetches: DataFrame, deltas: DataFrame,
+def refresh_reviews(cohorts_by_run: DataFrame, weekly: DataFrame, fetches: DataFrame, deltas: DataFrame,
                     reviews: DataFrame) -> DataFrame:
     """Reviews each weekly run stages for tracked films, tagged with run and cohort.
 
     For run k with a non-empty cohort k-1 ('old'): each old film's new reviews
     from its first fetch in the run; each film of cohort k ('new'): every
-    review of its last fetch in the run. The first run stages none.
+    review of its last fetch in the run. The first run stages none. Runs come
+    from ``weekly``, so old films are refreshed by a run with an empty cohort too.
     """
     runs_with_old = cohorts_by_run.select((F.col("seq") + 1).alias("seq")).distinct()
-    run_of_seq = cohorts_by_run.select("seq", "run_id").distinct()
+    run_of_seq = weekly.select("seq", "run_id")
     old = (cohorts_by_run.select((F.col("seq") + 1).alias("seq"), "imdb_id").distinct()
            .join(run_of_seq, "seq"))
     new = (cohorts_by_run.select("seq", "run_id", "imdb_id").distinct()

@@ -45,7 +45,7 @@ def transformed_tables(spark: SparkSession, root: str, work: str | None = None)
     """
     work = work or Z.new_work_dir(spark, "transform")
     # Page copies give identical reviews, merged by the review table's distinct.
-    batch = batch_from_raw(_raw(spark, root), page_copies=True)
+    batch = batch_from_raw(_raw(spark, root))
     return write_tables(TB.build_tables(batch), os.path.join(work, "tables"))
 
 

@@ -115,7 +115,7 @@ class RunFlows:
     @property
     def refresh(self) -> DataFrame:
         if self._refresh is None:
-            staged = K.refresh_reviews(self.cohorts, self.fetches, K.review_delta(self.fetches), self.t.fields())
+            staged = K.refresh_reviews(self.cohorts, self.t.weekly(), self.fetches, K.review_delta(self.fetches), self.t.fields())
             self._refresh = Z.materialize(
                 staged.select("run_id", "cohort", *staged_columns("movie_reviews")),
                 os.path.join(self.work, "refresh_reviews"))

@@ -140,11 +140,15 @@ def extend_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     partition per run); the crosswalk is the latest pair per site id over all
     versions, and no pair is ever pruned.
     """
-    t = TrackingInputs(spark, root)
+    return save_crosswalk(TrackingInputs(spark, root))
+
+
+def save_crosswalk(t: TrackingInputs) -> DataFrame:
+    """Write each run's recorded pairs; returns the crosswalk over all versions."""
     path = os.path.join(t.work, "crosswalk")
     pairs = t.cohorts_by_run().select("seq", "imdb_id", "movie_id", F.col("run_id").cast("bigint").alias("batch_id"))
     write_partition(pairs, path)
-    log = read_or_empty(spark, path, "seq INT, imdb_id STRING, movie_id INT, batch_id BIGINT").withColumnRenamed(
+    log = read_or_empty(t.spark, path, "seq INT, imdb_id STRING, movie_id INT, batch_id BIGINT").withColumnRenamed(
         "batch_id", "run_id")
     return K.crosswalk(log).select("imdb_id", "movie_id", "first_run_id", "runs")
 
@@ -154,11 +158,15 @@ def cursor_history(spark: SparkSession, root: str) -> DataFrame:
 
     Rewriting a run's version replaces it, so a replayed run does not add cursors.
     """
-    t = TrackingInputs(spark, root)
+    return save_cursors(TrackingInputs(spark, root))
+
+
+def save_cursors(t: TrackingInputs) -> DataFrame:
+    """Write each run's cursors; returns those of all runs."""
     path = os.path.join(t.work, "cursors")
     cursors = K.cursor_history(t.cohorts_by_run(), t.fetches())
     write_partition(cursors.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"), path)
-    saved = read_or_empty(spark, path, "imdb_id STRING, total_reviews BIGINT, last_date_review DATE, batch_id BIGINT")
+    saved = read_or_empty(t.spark, path, "imdb_id STRING, total_reviews BIGINT, last_date_review DATE, batch_id BIGINT")
     return saved.select(F.col("batch_id").alias("run_id"), "imdb_id", "total_reviews", "last_date_review")
 
 
@@ -186,14 +194,22 @@ def upsert_cursors(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_staged(t: TrackingInputs) -> DataFrame:
     """Reviews staged per weekly run for tracked films (old cohort deltas and new cohort fetches)."""
-    return K.refresh_reviews(t.cohorts_by_run(), t.fetches(), K.review_delta(t.fetches()), t.fields())
+    return K.refresh_reviews(t.cohorts_by_run(), t.weekly(), t.fetches(), K.review_delta(t.fetches()), t.fields())
 
 
 def refresh_tracked_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Per weekly run, film and cohort: the number of distinct reviews staged by the refresh."""
+    """Per weekly run, film and cohort: the number of distinct reviews staged by the refresh.
+
+    The merged reviews are written to staging, then each run's cursors, crosswalk
+    pairs and tracked set as that run's state.
+    """
     t = TrackingInputs(spark, root)
-    staged = refresh_staged(t)
-    return (K.merge_review_sets(staged, ["run_id", "imdb_id", "cohort"])
+    merged = K.merge_review_sets(refresh_staged(t), ["run_id", "imdb_id", "cohort"])
+    merged = Z.materialize(merged, os.path.join(t.work, "refreshed_reviews"))
+    save_cursors(t)
+    save_crosswalk(t)
+    Z.materialize(K.rotate_tracked_set(t.cohorts_by_run(), t.weekly()), os.path.join(t.work, "tracked_set"))
+    return (merged
             .groupBy("run_id", "imdb_id", "cohort").agg(F.count(F.lit(1)).alias("reviews")))
 
 

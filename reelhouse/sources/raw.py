@@ -2,10 +2,9 @@
 
 The raw tables hold what the fetchers stored on arrival: a run log, listing
 pages, review pages and metadata API responses. Some rows are stored twice;
-copies share their row id (``RAW_ROW_IDS``) and are identical. Copies are
-removed after the expensive per-row work (HTML extraction, JSON decoding) has
-shrunk the rows, so the de-duplicating shuffle moves extracted values rather
-than whole pages.
+copies share their row id (``RAW_ROW_IDS``) and are identical. Review pages
+lose their copies before they are parsed; the other tables after decoding has
+shrunk the rows.
 """
 
 from __future__ import annotations
@@ -17,21 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import schemas as S
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than slots.
-
-    HTML extraction is CPU-bound Python work. A large input already arrives in
-    many file splits and is left alone (no shuffle of raw pages); a small one
-    that lands in a few row groups is redistributed round-robin so every core
-    parses. Only a plain file scan is measured, so no job runs; filters and
-    column pruning still reach the scan below the repartition.
-    """
-    slots = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < slots:
-        return scan.repartition(slots)
-    return scan
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table, read with its declared schema (no schema inference)."""
     return spark.read.schema(S.RAW_SCHEMAS[name]).parquet(os.path.join(root, f"{name}.parquet"))
@@ -57,9 +41,7 @@ class RawTables:
 
     @property
     def review_pages(self) -> DataFrame:
-        if not hasattr(self, "_review_pages"):
-            self._review_pages = spread(self.table("review_pages"))
-        return self._review_pages
+        return self.table("review_pages")
 
     @property
     def api_payloads(self) -> DataFrame:

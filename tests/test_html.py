@@ -1,4 +1,5 @@
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,3 +83,30 @@ def test_listing_entries_and_header_path():
     header, entries = read_listing_page(html, S.LISTING_TOTAL_PATH)
     assert header == "1-50 of 1,234"
     assert entries == [("/title/tt0000042/?ref_=x", "12. Paper Moons"), (None, "3. 2001. Again")]
+
+
+REVIEW = '<article class="user-review-item"><h3 class="ipc-title__text">Real</h3></article>'
+
+
+@pytest.mark.parametrize("script", [
+    "for (i=0; i<n; i++) { /* don't */ }",
+    "var s = '<article class=\"user-review-item\">false</article>';",
+    "if (a<b) x = \"</div>\" + '<li'",
+])
+@pytest.mark.parametrize("tag", ["script", "style", "SCRIPT"])
+def test_script_content_is_text(tag, script):
+    html = f"<div><{tag} type=x>{script}</{tag}>{REVIEW}</div>"
+    assert read_review_page(html) == ref.review_page(html)
+    assert [b["summary"] for b in read_review_page(html)[2]] == ["Real"]
+
+
+@pytest.mark.parametrize("broken", ['<a b="x>', "<a b='x ", "<a it's>", "<p title=don't ", '<a "', "<!-- x", "<a =\"'>"])
+def test_broken_tags_take_linear_time(broken):
+    start = time.perf_counter()
+    parse_html(broken * 8000)
+    assert time.perf_counter() - start < 0.5
+
+
+def test_a_quote_inside_a_value_hides_no_tags():
+    blocks = read_review_page(f"<p title=don't>x</p>{REVIEW}<p>it's</p>")[2]
+    assert [b["summary"] for b in blocks] == ["Real"]

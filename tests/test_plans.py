@@ -2,7 +2,6 @@ import contextlib
 import io
 
 from reelhouse.plans import build_jobs
-from reelhouse.sources.raw import spread
 
 
 def _plan(df):
@@ -27,9 +26,10 @@ def test_filters_and_pruning_reach_the_page_scan(spark, small):
     assert "fetched_at" not in plan.split("ReadSchema:")[1].splitlines()[0]
 
 
-def test_spread_only_small_scans(spark):
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
+def test_page_copies_meet_in_one_shuffle_before_parsing(spark, small):
+    from reelhouse.operators import pages as P
+    from reelhouse.sources.raw import RawTables
+    plan = _plan(P.review_pages_read(RawTables(spark, small).review_pages))
+    assert plan.count(" Exchange (") == 1 or plan.count("Exchange (") == 1
+    tree = plan.split("(1)")[0]
+    assert tree.index("ArrowEvalPython") < tree.index("Exchange")

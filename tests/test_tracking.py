@@ -89,3 +89,16 @@ def test_trailing_week_is_the_run_date_and_six_days_before(spark, tmp_path):
            for r in track_jobs.trailing_week(spark, str(tmp_path)).collect()}
     assert got == {1: (dt.date(2024, 1, 7), dt.date(2024, 1, 1), dt.date(2024, 1, 7), True),
                    2: (dt.date(2024, 1, 14), dt.date(2024, 1, 8), dt.date(2024, 1, 14), False)}
+
+
+def test_old_films_are_refreshed_by_a_run_without_a_cohort(spark):
+    """Made-up runs: the first tracks one film, the second lists none."""
+    from reelhouse.operators import tracking as K
+    cohorts = spark.createDataFrame([(1, 10, "tt1")], "seq INT, run_id BIGINT, imdb_id STRING")
+    weekly = spark.createDataFrame([(1, 10), (2, 20)], "seq INT, run_id BIGINT")
+    fetches = spark.createDataFrame([(5, "tt1", 10, 1, None), (6, "tt1", 20, 2, None)],
+                                    "fetch_id BIGINT, imdb_id STRING, run_id BIGINT, total BIGINT, last_date_review DATE")
+    reviews = spark.createDataFrame([(5, 1, "a", 10, "tt1"), (6, 1, "b", 20, "tt1"), (6, 2, "a", 20, "tt1")],
+                                    "fetch_id BIGINT, review_pos INT, summary STRING, run_id BIGINT, imdb_id STRING")
+    staged = K.refresh_reviews(cohorts, weekly, fetches, K.review_delta(fetches), reviews).collect()
+    assert [(r["run_id"], r["cohort"], r["summary"]) for r in staged] == [(20, "old", "b")]
