@@ -1,3 +1,5 @@
+from datetime import date
+
 import datetime as dt
 import os
 
@@ -96,7 +98,7 @@ def test_old_films_are_refreshed_by_a_run_without_a_cohort(spark):
     from reelhouse.operators import tracking as K
     cohorts = spark.createDataFrame([(1, 10, "tt1")], "seq INT, run_id BIGINT, imdb_id STRING")
     weekly = spark.createDataFrame([(1, 10), (2, 20)], "seq INT, run_id BIGINT")
-    fetches = spark.createDataFrame([(5, "tt1", 10, 1, None), (6, "tt1", 20, 2, None)],
+    fetches = spark.createDataFrame([(5, "tt1", 10, 1, date(2024, 3, 5)), (6, "tt1", 20, 2, None)],
                                     "fetch_id BIGINT, imdb_id STRING, run_id BIGINT, total BIGINT, last_date_review DATE")
     reviews = spark.createDataFrame([(5, 1, "a", 10, "tt1"), (6, 1, "b", 20, "tt1"), (6, 2, "a", 20, "tt1")],
                                     "fetch_id BIGINT, review_pos INT, summary STRING, run_id BIGINT, imdb_id STRING")
