@@ -7,11 +7,15 @@ whole corpus, so sizes bound the work twice:
 1. Two sets of similarity t differ in at most D = (1-t)/(1+t) * (sizes' sum)
    columns. With the columns cut into D+1 blocks, they agree in one block at
    least. Documents that share no block are never compared.
-2. Documents connected by shared blocks form families. Their rows are multiplied
+2. Documents connected by shared blocks form families. A passage that many texts
+   quote can hold a family together, so families are first split: sets that differ
+   in at most D columns also differ by at most D in how many columns they have in
+   each of a few fixed ranges, and these counts are small enough to compare widely.
+3. What stays connected is multiplied. Rows are taken
    tile by tile, a block of columns at a time, and a tile ends as soon as its
    counts can neither reach nor miss the overlap that the sizes ask for.
 
-Both bounds are exact: no link is lost and none is estimated.
+All bounds are exact: no link is lost and none is estimated.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ from reelhouse.session import materialize, new_work_dir, ship_package
 
 TILE = 1024
 COLUMNS = 4096
+COUNTED_TILE = 4096
+RANGES = 128
 
 
 def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
@@ -89,6 +95,35 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return overlap >= need
 
 
+def column_counts(values: np.ndarray) -> bytes:
+    """How many columns a set has in each range, up to 255."""
+    counts = np.bincount((values >> np.uint64(57)).astype(np.int64), minlength=RANGES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def maybe_linked(counts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets whose sizes and counts by range do not rule out the similarity."""
+    order = np.argsort(sizes, kind="stable")
+    counts, sizes = counts[order].astype(np.int16), sizes[order]
+    lows = np.searchsorted(sizes, -(-sizes * percent // 100))
+    found = [np.zeros((2, 0), np.int64)]
+    for i, low in enumerate(lows.tolist()):
+        if low < i:
+            apart = np.abs(counts[low:i] - counts[i]).sum(1, dtype=np.int32)
+            near = low + np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i]))
+            found.append(np.stack([near, np.full(len(near), i)]))
+    a, b = np.concatenate(found, axis=1)
+    return order[a], order[b]
+
+
+def in_tiles(rows: DataFrame, most: int, folder: str) -> DataFrame:
+    """Deal each ``family`` of ``rows`` to tiles ``i, j`` of twice ``most`` rows or so; every two rows meet in one."""
+    sizes = materialize(rows.groupBy("family").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")), folder)
+    part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
+    tiles = rows.join(sizes, "family").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return tiles.withColumns({"i": F.least(part, "other"), "j": F.greatest(part, "other")}).drop("parts", "other")
+
+
 def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -109,7 +144,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         for batch in words.slices(batches, "text"):
             sets = text_sets(batch, n)
             keys = pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys], ["doc_id", "n_shingles", "set_key"])
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), keys, pa.array([column_counts(s) for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "counts"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # of this task: copies of a set send their keys once
@@ -122,6 +158,14 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                     owners.append(np.full(len(keys[-1]), own))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["block", "set_key"])
 
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in whole_groups(batches, ["family", "i", "j"]):
+            counts = np.frombuffer(b"".join(tile.column("counts").to_pylist()), np.uint8).reshape(-1, RANGES)
+            labels = local_components(tile.num_rows, *maybe_linked(counts, tile.column("n_shingles").to_numpy(), percent))
+            owner = tile.column("set_key").to_numpy()
+            moved = labels != np.arange(len(labels))
+            yield pa.RecordBatch.from_arrays([pa.array(owner[labels[moved]]), pa.array(owner[moved])], ["a", "b"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
             labels = local_components(tile.num_rows, *np.nonzero(linked(text_sets(tile, n), percent)))
@@ -129,21 +173,24 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             moved = labels != np.arange(len(labels))
             yield pa.RecordBatch.from_arrays([pa.array(owner[labels[moved]]), pa.array(owner[moved])], ["a", "b"])
 
-    members = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_key long"), f"{folder}/members")
+    members = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_key long, counts binary"), f"{folder}/members")
     blocks = texts.mapInArrow(keyed, "block long, set_key long")
     first = F.min("set_key").over(Window.partitionBy("block"))
     families = components(blocks.select(first.alias("a"), F.col("set_key").alias("b")).where("a <> b").distinct())
 
-    sizes = families.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    sizes = materialize(sizes, f"{folder}/sizes")
-    sets = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(sets, f"{folder}/sets")
-    rows = families.join(sizes, "root").join(sets, families.node == sets.set_key)
-    rows = materialize(rows.select("doc_id", "set_key", F.col("root").alias("family"), "parts"), f"{folder}/rows")
-    part = F.pmod("set_key", "parts").cast("int")
+    sets = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("s"))
+    sets = materialize(sets.select("set_key", "s.*"), f"{folder}/sets")
+    own = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
+    rows = families.join(sets, families.node == sets.set_key).withColumn("size_class", F.explode(F.array(own - 1, own, own + 1)))
+    rows = rows.select(F.xxhash64("root", "size_class").alias("family"), "set_key", "n_shingles", "counts")
+    tiles = in_tiles(materialize(rows, f"{folder}/counted"), COUNTED_TILE, f"{folder}/counted-sizes")
+    tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
+    families = components(tiles.mapInArrow(narrow, "a long, b long"))
+
+    rows = families.join(sets, families.node == sets.set_key).select("doc_id", "set_key", F.col("root").alias("family"))
+    tiles = in_tiles(materialize(rows, f"{folder}/rows"), TILE, f"{folder}/sizes")
     # The texts are always joined by a shuffle: the families' rows have no bound that would allow a broadcast.
-    tiles = rows.hint("merge").join(texts, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = tiles.select("family", F.least(part, "other").alias("i"), F.greatest(part, "other").alias("j"), "set_key", "text")
+    tiles = tiles.hint("merge").join(texts, "doc_id").select("family", "i", "j", "set_key", "text")
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
     classes = components(tiles.mapInArrow(compare, "a long, b long"))
 
