@@ -32,8 +32,8 @@ from reelhouse.llm.components import components, local_components
 from reelhouse.llm.groups import whole_groups
 from reelhouse.session import materialize, new_work_dir, ship_package
 
-TILE = 1024
-COLUMNS = 4096
+TILE = 512
+COLUMNS = 2048
 COUNTED_TILE = 4096
 RANGES = 128
 
@@ -101,19 +101,24 @@ def column_counts(values: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def maybe_linked(counts: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets whose sizes and counts by range do not rule out the similarity."""
+def maybe_linked(counts: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set one member of its component, with links wherever sizes and counts by range allow the similarity."""
     order = np.argsort(sizes, kind="stable")
     counts, sizes = counts[order].astype(np.int16), sizes[order]
     lows = np.searchsorted(sizes, -(-sizes * percent // 100))
-    found = [np.zeros((2, 0), np.int64)]
+    label = np.arange(len(sizes))
     for i, low in enumerate(lows.tolist()):
         if low < i:
             apart = np.abs(counts[low:i] - counts[i]).sum(1, dtype=np.int32)
-            near = low + np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i]))
-            found.append(np.stack([near, np.full(len(near), i)]))
-    a, b = np.concatenate(found, axis=1)
-    return order[a], order[b]
+            near = apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i])
+            joined = np.unique(label[low:i][near])
+            if len(joined):
+                label[i] = joined[0]
+            if len(joined) > 1:
+                label[: i + 1][np.isin(label[: i + 1], joined)] = joined[0]
+    found = np.empty_like(label)
+    found[order] = order[label]
+    return found
 
 
 def in_tiles(rows: DataFrame, most: int, folder: str) -> DataFrame:
@@ -161,7 +166,7 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
             counts = np.frombuffer(b"".join(tile.column("counts").to_pylist()), np.uint8).reshape(-1, RANGES)
-            labels = local_components(tile.num_rows, *maybe_linked(counts, tile.column("n_shingles").to_numpy(), percent))
+            labels = maybe_linked(counts, tile.column("n_shingles").to_numpy(), percent)
             owner = tile.column("set_key").to_numpy()
             moved = labels != np.arange(len(labels))
             yield pa.RecordBatch.from_arrays([pa.array(owner[labels[moved]]), pa.array(owner[moved])], ["a", "b"])
