@@ -33,6 +33,7 @@ from reelhouse.llm.groups import whole_groups
 from reelhouse.session import materialize, new_work_dir, ship_package
 
 TILE = 512
+TILE_ENTRIES = 1_000_000
 COLUMNS = 2048
 COUNTED_TILE = 4096
 RANGES = 128
@@ -121,9 +122,15 @@ def maybe_linked(counts: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndar
     return found
 
 
-def in_tiles(rows: DataFrame, most: int, folder: str) -> DataFrame:
-    """Deal each ``family`` of ``rows`` to tiles ``i, j`` of twice ``most`` rows or so; every two rows meet in one."""
-    sizes = materialize(rows.groupBy("family").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")), folder)
+def in_tiles(rows: DataFrame, most: int, folder: str, entries: int | None = None) -> DataFrame:
+    """Deal each ``family`` of ``rows`` to tiles ``i, j``; every two rows meet in one.
+
+    A tile holds twice ``most`` rows or so, and twice ``entries`` n-grams or so if given.
+    """
+    share = F.count("*") / most
+    if entries:
+        share = F.greatest(share, F.sum("n_shingles") / entries)
+    sizes = materialize(rows.groupBy("family").agg(F.ceil(share).cast("int").alias("parts")), folder)
     part = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
     tiles = rows.join(sizes, "family").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return tiles.withColumns({"i": F.least(part, "other"), "j": F.greatest(part, "other")}).drop("parts", "other")
@@ -173,7 +180,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
-            labels = local_components(tile.num_rows, *np.nonzero(linked(text_sets(tile, n), percent)))
+            sets = [s for part in words.slices(iter([tile]), "text") for s in text_sets(part, n)]
+            labels = local_components(tile.num_rows, *np.nonzero(linked(sets, percent)))
             owner = tile.column("set_key").to_numpy()
             moved = labels != np.arange(len(labels))
             yield pa.RecordBatch.from_arrays([pa.array(owner[labels[moved]]), pa.array(owner[moved])], ["a", "b"])
@@ -192,8 +200,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
     families = components(tiles.mapInArrow(narrow, "a long, b long"))
 
-    rows = families.join(sets, families.node == sets.set_key).select("doc_id", "set_key", F.col("root").alias("family"))
-    tiles = in_tiles(materialize(rows, f"{folder}/rows"), TILE, f"{folder}/sizes")
+    rows = families.join(sets, families.node == sets.set_key).select("doc_id", "set_key", "n_shingles", F.col("root").alias("family"))
+    tiles = in_tiles(materialize(rows, f"{folder}/rows"), TILE, f"{folder}/sizes", TILE_ENTRIES)
     # The texts are always joined by a shuffle: the families' rows have no bound that would allow a broadcast.
     tiles = tiles.hint("merge").join(texts, "doc_id").select("family", "i", "j", "set_key", "text")
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
