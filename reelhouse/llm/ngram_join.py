@@ -37,6 +37,7 @@ TILE_ENTRIES = 1_000_000
 COLUMNS = 2048
 COUNTED_TILE = 4096
 RANGES = 128
+RECENT = 32
 
 
 def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
@@ -102,21 +103,31 @@ def column_counts(values: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def maybe_linked(counts: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For each set one member of its component, with links wherever sizes and counts by range allow the similarity."""
+def maybe_linked(counts: np.ndarray, sizes: np.ndarray, smaller: np.ndarray, percent: int) -> np.ndarray:
+    """For each set one member of its component, with links wherever sizes and counts by range allow the similarity.
+
+    Sets marked ``smaller`` are of the next lower size class; they are compared with the others only.
+    """
     order = np.argsort(sizes, kind="stable")
     counts, sizes = counts[order].astype(np.int16), sizes[order]
     lows = np.searchsorted(sizes, -(-sizes * percent // 100))
     label = np.arange(len(sizes))
-    for i, low in enumerate(lows.tolist()):
-        if low < i:
-            apart = np.abs(counts[low:i] - counts[i]).sum(1, dtype=np.int32)
-            near = apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i])
-            joined = np.unique(label[low:i][near])
-            if len(joined):
-                label[i] = joined[0]
-            if len(joined) > 1:
-                label[: i + 1][np.isin(label[: i + 1], joined)] = joined[0]
+
+    def near(i: int, others: slice | np.ndarray) -> np.ndarray:
+        apart = np.abs(counts[others] - counts[i]).sum(1, dtype=np.int32)
+        return label[others][apart * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+
+    for i in range(int(smaller.sum()), len(sizes)):
+        # Once a set has joined a component, that component's other members need no comparison.
+        low = int(lows[i])
+        middle = max(low, i - RECENT)
+        joined = np.unique(near(i, slice(middle, i)))
+        rest = slice(low, middle) if not len(joined) else low + np.flatnonzero(label[low:i] != joined[0])
+        joined = np.union1d(joined, near(i, rest))
+        if len(joined):
+            label[i] = joined[0]
+        if len(joined) > 1:
+            label[:i][np.isin(label[:i], joined)] = joined[0]
     found = np.empty_like(label)
     found[order] = order[label]
     return found
@@ -173,7 +184,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
             counts = np.frombuffer(b"".join(tile.column("counts").to_pylist()), np.uint8).reshape(-1, RANGES)
-            labels = maybe_linked(counts, tile.column("n_shingles").to_numpy(), percent)
+            smaller = tile.column("smaller").to_numpy(zero_copy_only=False)
+            labels = maybe_linked(counts, tile.column("n_shingles").to_numpy(), smaller, percent)
             owner = tile.column("set_key").to_numpy()
             moved = labels != np.arange(len(labels))
             yield pa.RecordBatch.from_arrays([pa.array(owner[labels[moved]]), pa.array(owner[moved])], ["a", "b"])
@@ -194,8 +206,8 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     sets = members.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("s"))
     sets = materialize(sets.select("set_key", "s.*"), f"{folder}/sets")
     own = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
-    rows = families.join(sets, families.node == sets.set_key).withColumn("size_class", F.explode(F.array(own - 1, own, own + 1)))
-    rows = rows.select(F.xxhash64("root", "size_class").alias("family"), "set_key", "n_shingles", "counts")
+    rows = families.join(sets, families.node == sets.set_key).withColumn("size_class", F.explode(F.array(own, own + 1)))
+    rows = rows.select(F.xxhash64("root", "size_class").alias("family"), "set_key", "n_shingles", "counts", (own < F.col("size_class")).alias("smaller"))
     tiles = in_tiles(materialize(rows, f"{folder}/counted"), COUNTED_TILE, f"{folder}/counted-sizes")
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
     families = components(tiles.mapInArrow(narrow, "a long, b long"))
