@@ -22,7 +22,7 @@ from reelhouse.operators.tables import Batch
 from reelhouse.sources import payloads as J
 from reelhouse.sources.raw import RawTables
 from reelhouse.session import materialize
-from reelhouse.sources.warehouse import read_or_empty, write_partition
+from reelhouse.sources.warehouse import BatchStore
 
 
 def staged_reviews(fields: DataFrame) -> DataFrame:
@@ -65,11 +65,10 @@ def _latest_per_key(df: DataFrame, key="request_key") -> DataFrame:
 
 
 def resolved_films(finds: DataFrame, listed: DataFrame) -> DataFrame:
-    """Listed films (per run) whose latest lookup has a first result with a non-NULL, non-zero id."""
-    latest = _latest_per_key(finds, ["run_id", "request_key"])
+    """Listed films (per run) with the id of their latest usable lookup: a first result with a non-NULL, non-zero id."""
+    latest = _latest_per_key(finds.where("first_id <> 0"), ["run_id", "request_key"])
     return (listed.join(latest, (listed["run_id"] == latest["run_id"])
                         & (listed["imdb_id"] == latest["request_key"]))
-            .where(F.col("first_id").isNotNull() & (F.col("first_id") != 0))
             .select(listed["run_id"], listed["imdb_id"], F.col("first_id").alias("movie_id"),
                     F.col("response_id").alias("find_response_id")))
 
@@ -170,34 +169,24 @@ def staged_columns(name: str) -> list[str]:
 
 # ------------------------------------------------------------ staging store
 
-class StagingStore:
-    """Staged collections, one folder per collection, partitioned by run (``batch_id``)."""
+class StagingStore(BatchStore):
+    """Staged collections, one folder per collection; each run is a batch (``batch_id``)."""
 
-    def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root
+    def write_runs(self, run_ids: list[int], collections: dict[str, DataFrame], skipped: DataFrame) -> None:
+        """Stage runs from collections carrying ``run_id``, without de-duplication.
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def write_runs(self, collections: dict[str, DataFrame], skipped: DataFrame | None = None) -> None:
-        """Write staged collections carrying ``run_id``; each run's partition is replaced.
-
-        Collections are appended without de-duplication. Only the partitions
-        of runs present in the data are rewritten, so staging one run again
-        replaces that run's documents instead of adding to them.
+        Whatever was staged for these runs before is replaced, also in collections
+        that now have no rows.
         """
+        self.begin()
+        batch = F.col("run_id").cast("bigint").alias("batch_id")
         for name in S.STAGING_COLLECTIONS:
-            df = collections[name].select(*[F.col(f"`{c}`") for c in staged_columns(name)],
-                                          F.col("run_id").cast("bigint").alias("batch_id"))
-            write_partition(df, self.path(name))
-        if skipped is not None:
-            write_partition(skipped.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"),
-                            self.path("_skipped"))
+            self.write(name, collections[name].select(*[F.col(f"`{c}`") for c in staged_columns(name)], batch))
+        self.write("_skipped", skipped.select("*", batch).drop("run_id"))
+        self.commit(*run_ids)
 
     def read(self, name: str) -> DataFrame:
-        schema = S.STAGING_SCHEMAS[name] + ", batch_id BIGINT"
-        return read_or_empty(self.spark, self.path(name), schema)
+        return self.committed_rows(name, S.STAGING_SCHEMAS[name])
 
     def counts(self) -> DataFrame:
         """Documents stored per run and collection."""

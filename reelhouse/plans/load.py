@@ -15,11 +15,11 @@ of batch ``b`` gets one status:
 Because the store is insert-only, "loaded by an earlier batch" has a closed
 form: a row (or key) loads in the first batch in which it passes its checks.
 So many batches — every run of a rebuild — are decided together with joins
-and groupings on the key (or on all columns) plus the batch's position,
+and groupings on the key (or a digest of all columns) plus the batch's position,
 instead of one load after another. Each table is then written once,
 partitioned by batch; rejects and counts follow and the commit marker of the
 batches is written last. A failure at any point leaves the batches
-invisible, and a replay rewrites their partitions.
+invisible, and a replay writes them anew.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
@@ -38,7 +38,12 @@ from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse
 BATCH = "batch_id"
 
 
-def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame, stored_batches: list[int],
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's columns; rows have the same one when all columns are equal, NULL equal to NULL."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])), 256)
+
+
+def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame, batch_ids: list[int],
             parent_first: dict[str, DataFrame], checks: bool) -> DataFrame:
     """Candidate rows of all batches with their status and reject reason."""
     cols = S.warehouse_columns(table)
@@ -57,26 +62,15 @@ def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame,
                 "_constraint", F.when(missing, F.lit("foreign_key")))).drop("_parent_first")
     else:
         rows = rows.withColumn("_constraint", F.lit(None).cast("string"))
+    # Keyless rows are told apart by a digest of all columns: it moves less than their texts do, and a
+    # film with very many reviews spreads over all tasks.
     key = S.PRIMARY_KEYS.get(table)
-    identity = [key] if key else cols
-    stored = wh.read(table, stored_batches).select(*identity)
-    if key:
-        stored = stored.distinct().withColumn("_stored", F.lit(True))
-        rows = rows.join(stored, key, "left")
-    else:
-        # Only stored rows of the films (or genres) this load touches can equal a
-        # candidate: a semi-join on that id filters the stored table before the
-        # all-column comparison, so a growing table is not shuffled whole per load.
-        narrow = "movie_id" if "movie_id" in cols else cols[0]
-        touched = rows.select(narrow).where(F.col(narrow).isNotNull()).distinct()
-        stored = (stored.join(touched, narrow, "left_semi")
-                  .unionByName(stored.where(F.col(narrow).isNull()))
-                  .distinct().withColumn("_stored", F.lit(True)))
-        cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(stored[c]) for c in cols])
-        rows = rows.join(stored, cond, "left").select(rows["*"], stored["_stored"])
+    identity = F.col(key) if key else row_digest(cols)
+    # A replayed batch must decide exactly as its first attempt did, so its own rows never count as stored.
+    stored = wh.read(table, but=batch_ids).select(identity.alias("_identity")).distinct().withColumn("_stored", F.lit(True))
+    rows = rows.withColumn("_identity", identity).join(stored, "_identity", "left")
     passed = F.col("_constraint").isNull()
-    first_pass = F.min(F.when(passed, F.col("_seq"))).over(
-        Window.partitionBy(*[F.col(f"`{c}`") for c in identity]))
+    first_pass = F.min(F.when(passed, F.col("_seq"))).over(Window.partitionBy("_identity"))
     status = (F.when(~passed, F.lit("rejected"))
               .when(F.col("_stored").isNotNull() | (first_pass < F.col("_seq")), F.lit("skipped"))
               .otherwise(F.lit("loaded")))
@@ -94,20 +88,18 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
     stream sink does for partial input whose parents may still be on their way.
     """
     spark = wh.spark
-    # A replayed batch must decide exactly as its first attempt did, so its own
-    # (possibly committed) rows never count as stored.
-    stored_batches = [b for b in wh.committed_ids() if b not in set(batch_ids)]
+    wh.begin()
     order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(batch_ids)], f"{BATCH} BIGINT, _seq INT")
     parent_first, decided = {}, []
     for table in S.WAREHOUSE_TABLES:
-        tagged = _decide(wh, table, tables[table], order, stored_batches, parent_first, checks).persist(
+        tagged = _decide(wh, table, tables[table], order, batch_ids, parent_first, checks).persist(
             StorageLevel.MEMORY_AND_DISK)
         decided.append((table, tagged))
         loaded = tagged.where(F.col("_status") == "loaded")
         key = S.PRIMARY_KEYS.get(table)
         if key:
             # Parent keys with the position of the batch that first holds them (stored ones from 0).
-            held = wh.read(table, stored_batches).select(key).withColumn("_first", F.lit(0))
+            held = wh.read(table, but=batch_ids).select(key).withColumn("_first", F.lit(0))
             parent_first[table] = (loaded.select(key, F.col("_seq").alias("_first")).unionByName(held)
                                    .where(F.col(key).isNotNull()).groupBy(key).agg(F.min("_first").alias("_first")))
         wh.append_batches(table, loaded.select(BATCH, *S.warehouse_columns(table)))
@@ -116,7 +108,7 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
             F.lit(table).alias("table_name"), "reason",
             F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)])).alias("row"), BATCH)
         for table, tagged in decided])
-    wh.write_rejects_batches(rejects)
+    wh.write("_rejects", rejects)
     counted = reduce(lambda a, b: a.unionByName(b), [
         tagged.groupBy(BATCH).agg(
             F.lit(table).alias("table_name"),
@@ -127,10 +119,10 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
     got = {(r[BATCH], r["table_name"]): (r["loaded"], r["skipped"], r["rejected"]) for r in counted}
     rows = [(t, *got.get((b, t), (0, 0, 0)), b) for b in batch_ids for t in S.WAREHOUSE_TABLES]
     counts = spark.createDataFrame(rows, LOADS_SCHEMA)
-    wh.write_load_counts_batches(counts)
+    wh.write("_loads", counts)
     # Tables that received no rows still exist afterwards, empty and typed.
     wh.conform_tables([t for t in S.WAREHOUSE_TABLES if not any(got.get((b, t), (0,))[0] for b in batch_ids)])
-    wh.commit_all(batch_ids)
+    wh.commit(*batch_ids)
     for _, tagged in decided:
         tagged.unpersist()
     return counts

@@ -14,7 +14,7 @@ from reelhouse.operators import quality as Q
 from reelhouse.operators import tables as TB
 from reelhouse.plans.build_jobs import _raw
 from reelhouse.plans.ingest import batch_from_raw
-from reelhouse.plans.load import load_batch, load_batches
+from reelhouse.plans.load import load_batch
 from reelhouse.sources import payloads as J
 from reelhouse.sources.warehouse import Warehouse, read_or_empty
 
@@ -59,12 +59,8 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     work = Z.new_work_dir(spark, "load")
     tables = transformed_tables(spark, root, work)
     wh = Warehouse(spark, os.path.join(work, "warehouse"))
-    # Loads 1 and 2 of the same tables, decided in one ordered multi-batch load:
-    # load 2 finds everything load 1 stored.
-    both = {t: df.withColumn("batch_id", F.lit(1).cast("bigint")).unionByName(
-        df.withColumn("batch_id", F.lit(2).cast("bigint"))) for t, df in tables.items()}
-    counts = load_batches(wh, both, [1, 2])
-    return counts.select("table_name", F.col("batch_id").cast("int").alias("load"), "loaded", "skipped", "rejected")
+    loads = [load_batch(wh, tables, n).withColumn("load", F.lit(n)) for n in (1, 2)]
+    return _union(loads).select("table_name", "load", "loaded", "skipped", "rejected")
 
 
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +90,7 @@ def append_table(spark: SparkSession, root: str) -> DataFrame:
     for batch in (1, 2):
         wh.append("review", reversed_cols, batch)
         wh.commit(batch)
-    stored = wh.all_rows("review").where(F.col("batch_id").isin(wh.committed_ids()))
+    stored = wh.committed_rows("review", S.warehouse_schema("review"))
     return stored.select(F.col("batch_id").cast("int").alias("batch"), *S.warehouse_columns("review"))
 
 

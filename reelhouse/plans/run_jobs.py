@@ -33,11 +33,11 @@ def _collection_counts(spark: SparkSession, store: StagingStore, run_id: int) ->
         "collection", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def stage_runs(raw, store: StagingStore, run_ids: list[int] | None = None,
+def stage_runs(raw, store: StagingStore, run_ids: list[int],
                windows: DataFrame | None = None, pages_read: DataFrame | None = None) -> None:
     ingest = RunIngest(raw, run_ids, windows, work=os.path.join(store.root, "_work", uuid.uuid4().hex[:8]),
                        pages_read=pages_read)
-    store.write_runs(ingest.collections(), ingest.skipped())
+    store.write_runs(run_ids, ingest.collections(), ingest.skipped())
 
 
 def ingest_window(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:

@@ -2,23 +2,23 @@
 
 Layout under the warehouse folder::
 
-    <table>/batch_id=<n>/part-*.parquet   rows appended by batch n
-    _rejects/batch_id=<n>/                 rejected rows with table and reason
-    _loads/batch_id=<n>/                   loaded / skipped / rejected counts
-    _commits/                              one row per committed batch
-
-A batch writes its own partition of every table, then its rejects and load
-counts, and commits last by appending its id to ``_commits``. Readers see
-only committed batches: the list of committed batch ids (one row per load,
-so small) is read once and becomes a partition filter that Spark applies
-while listing files. A batch that fails half-way is therefore invisible, and
-replaying it overwrites its own partitions instead of adding to them.
-Stored rows are never updated: the store is append-only per batch.
+    <table>/attempt=<a>/batch_id=<n>/part-*.parquet   rows that an attempt at batch n appended
+    _rejects/..., _loads/...                           rejected rows with reasons; load counts
+    _commits/                                          one row per committed batch: its id and attempt
+
+Every attempt at a load writes into folders of its own and commits last, by
+appending its batches' ids to ``_commits``. Readers see only the latest committed
+attempt of each batch: the list of these (one per load) becomes a partition
+filter that Spark applies while listing files. Whatever a failed attempt wrote
+stays invisible, also when its rerun has no rows for some table. Replaying a
+batch replaces what its earlier attempt had stored. Stored rows are never
+updated: the store is append-only per batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from reelhouse.operators.tables import conform
 
 REJECTS_SCHEMA = "table_name STRING, reason STRING, row STRING, batch_id BIGINT"
 LOADS_SCHEMA = "table_name STRING, loaded BIGINT, skipped BIGINT, rejected BIGINT, batch_id BIGINT"
-COMMITS_SCHEMA = "batch_id BIGINT, committed_at TIMESTAMP"
+COMMITS_SCHEMA = "batch_id BIGINT, attempt STRING, committed_at TIMESTAMP"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -49,90 +49,87 @@ def write_partition(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-class Warehouse:
+class BatchStore:
+    """A folder of Parquet tables whose rows belong to batches that become visible whole or not at all."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._conformed = False
+        self.begin()
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    @staticmethod
-    def _with_batch(schema: T.StructType) -> T.StructType:
-        return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    def begin(self) -> None:
+        """Start a new attempt: rows written before and not committed stay invisible for good."""
+        self.attempt = f"a-{uuid.uuid4().hex}"
+        self._committed: list[str] | None = None
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Append rows of one or more batches (a ``batch_id`` column) to a table, within this attempt."""
+        rows = rows.withColumn("attempt", F.lit(self.attempt))
+        rows.write.mode("append").partitionBy("attempt", "batch_id").parquet(self.path(name))
+
+    def commit(self, *batch_ids: int) -> None:
+        """Make this attempt's rows of the batches visible, all at once. Written last."""
+        markers = self.spark.createDataFrame([(b, self.attempt) for b in batch_ids], "batch_id BIGINT, attempt STRING")
+        markers.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        self.begin()
+
+    def committed(self) -> list[str]:
+        """The folders of each batch's latest committed attempt, as of the current attempt's begin: one per batch."""
+        if self._committed is None:
+            commits = read_or_empty(self.spark, self.path("_commits"), COMMITS_SCHEMA)
+            latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+            self._committed = [f"{r.attempt}/{r.batch_id}" for r in latest.collect()]
+        return self._committed
+
+    def all_rows(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """Every row written to a table, with ``attempt`` and ``batch_id``, committed or not."""
+        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        own = [f for f in fields if f.name != "batch_id"]
+        keys = [T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())]
+        return read_or_empty(self.spark, self.path(name), T.StructType(own + keys))
+
+    def committed_rows(self, name: str, schema: T.StructType | str, but: list[int] | None = None) -> DataFrame:
+        """A table's visible rows with their ``batch_id``, leaving out the batches ``but``."""
+        rows = self.all_rows(name, schema)
+        if but:
+            rows = rows.where(~F.col("batch_id").isin(but))
+        return rows.where(F.concat_ws("/", "attempt", "batch_id").isin(self.committed())).drop("attempt")
+
+
+class Warehouse(BatchStore):
+    """The eight tables, with the rejects and counts of each load."""
 
     def conform_tables(self, tables=S.WAREHOUSE_TABLES) -> None:
         """Create any of the tables that does not exist yet (as an empty typed table); existing ones are kept."""
-        if self._conformed:
-            return
-        self._conformed = tuple(tables) == tuple(S.WAREHOUSE_TABLES)
         for table in tables:
-            path = self.path(table)
-            schema = self._with_batch(S.warehouse_schema(table))
-            existing = read_or_empty(self.spark, path, schema)
+            existing = self.all_rows(table, S.warehouse_schema(table))
             if not existing.inputFiles():
-                empty = self.spark.createDataFrame([], schema)
-                empty.write.mode("append").parquet(path)
-
-    def committed(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("_commits"), COMMITS_SCHEMA).select("batch_id").distinct()
-
-    def committed_ids(self) -> list[int]:
-        """Ids of committed batches: one per load, read once per load."""
-        return sorted(r["batch_id"] for r in self.committed().collect())
-
-    def all_rows(self, table: str) -> DataFrame:
-        """Every row written to a table, with its batch id, committed or not."""
-        schema = self._with_batch(S.warehouse_schema(table))
-        return read_or_empty(self.spark, self.path(table), schema)
+                self.spark.createDataFrame([], existing.schema).write.mode("append").parquet(self.path(table))
 
-    def read(self, table: str, batches: list[int] | None = None) -> DataFrame:
-        """Rows of the given batches (default: all committed batches) of a table."""
-        if batches is None:
-            batches = self.committed_ids()
-        rows = self.all_rows(table)
-        return rows.where(F.col("batch_id").isin(list(batches))).drop("batch_id")
+    def read(self, table: str, but: list[int] | None = None) -> DataFrame:
+        """Visible rows of a table, leaving out the batches ``but``."""
+        return self.committed_rows(table, S.warehouse_schema(table), but).drop("batch_id")
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append one batch's rows, matched by column name and cast to the declared types."""
-        write_partition(conform(rows, table).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                        self.path(table))
+        self.write(table, conform(rows, table).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def append_batches(self, table: str, rows: DataFrame) -> None:
-        """Append rows of several batches (a ``batch_id`` column), each into its own partition."""
-        write_partition(conform(rows, table, keep=[F.col("batch_id").cast("bigint")]), self.path(table))
-
-    def write_rejects_batches(self, rejects: DataFrame) -> None:
-        write_partition(rejects, self.path("_rejects"))
-
-    def write_load_counts_batches(self, counts: DataFrame) -> None:
-        write_partition(counts, self.path("_loads"))
-
-    def commit_all(self, batch_ids: list[int]) -> None:
-        """Mark several batches visible at once. Written last."""
-        markers = self.spark.createDataFrame([(b,) for b in batch_ids], "batch_id BIGINT").select(
-            "batch_id", F.current_timestamp().alias("committed_at"))
-        markers.write.mode("append").parquet(self.path("_commits"))
+        """Append rows of several batches (a ``batch_id`` column)."""
+        self.write(table, conform(rows, table, keep=[F.col("batch_id").cast("bigint")]))
 
     def rejects(self) -> DataFrame:
-        rows = read_or_empty(self.spark, self.path("_rejects"), REJECTS_SCHEMA)
-        return rows.where(F.col("batch_id").isin(self.committed_ids()))
+        return self.committed_rows("_rejects", REJECTS_SCHEMA)
 
     def load_counts(self) -> DataFrame:
-        rows = read_or_empty(self.spark, self.path("_loads"), LOADS_SCHEMA)
-        return rows.where(F.col("batch_id").isin(self.committed_ids()))
-
-    def commit(self, batch_id: int) -> None:
-        """Mark a batch visible. Written last; committing twice is harmless."""
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").select(
-            "batch_id", F.current_timestamp().alias("committed_at"))
-        marker.write.mode("append").parquet(self.path("_commits"))
+        return self.committed_rows("_loads", LOADS_SCHEMA)
 
     def table_counts(self) -> DataFrame:
-        """Committed row count of every table."""
-        batches = self.committed_ids()
-        parts = [self.read(t, batches).select(F.lit(t).alias("table_name")) for t in S.WAREHOUSE_TABLES]
+        """Visible row count of every table."""
+        parts = [self.read(t).select(F.lit(t).alias("table_name")) for t in S.WAREHOUSE_TABLES]
         counts = parts[0]
         for p in parts[1:]:
             counts = counts.unionByName(p)

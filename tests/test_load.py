@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
+from reelhouse.plans.ingest import StagingStore
 from reelhouse.plans.load import load_batch
 from reelhouse.sources.warehouse import Warehouse
 
@@ -73,6 +74,24 @@ def test_failed_batch_is_invisible_and_replay_equals_clean_run(spark, tmp_path):
         assert sorted(map(tuple, crashed.read(t).collect())) == sorted(map(tuple, clean.read(t).collect()))
 
 
+def test_rerun_without_rows_hides_rows_of_the_failed_attempt(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.append("genre", _tables(spark, genre=[(1, "Drama")])["genre"], 1)
+    load_batch(wh, _tables(spark, movie=[_movie(10)]), 1)
+    assert wh.read("genre").count() == 0 and wh.read("movie").count() == 1
+
+
+def test_staging_a_run_again_replaces_collections_that_became_empty(spark, tmp_path):
+    store = StagingStore(spark, str(tmp_path / "staging"))
+    none = {n: spark.createDataFrame([], f"{S.STAGING_SCHEMAS[n]}, run_id BIGINT") for n in S.STAGING_COLLECTIONS}
+    skipped = spark.createDataFrame([], "reason STRING, run_id BIGINT")
+    genre = none["movie_genres"].schema
+    rows = spark.range(2).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in genre if f.name != "run_id"], (F.col("id") + 1).alias("run_id"))
+    store.write_runs([1, 2], none | {"movie_genres": rows}, skipped)
+    store.write_runs([1], none, skipped)
+    assert [(r["run_id"], r["collection"], r["rows"]) for r in store.counts().collect()] == [(2, "movie_genres", 1)]
+
+
 def test_empty_batch_gives_empty_typed_tables(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     counts = _counts(load_batch(wh, _tables(spark), 1))
