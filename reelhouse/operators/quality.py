@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
@@ -46,33 +46,37 @@ def constraint_flags(df: DataFrame, table: str, by=()):
     return out.withColumn("_constraint", reason), flags
 
 
-def check_column_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table, column and violation that occurs: the number of rows breaking it."""
+def row_text(table: str) -> Column:
+    """A warehouse row as JSON, the form in which rejects keep it."""
+    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in S.warehouse_columns(table)]))
+
+
+def violating_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows breaking a column constraint, once per column and violation: ``table_name, column_name, reason, row``."""
     frames = []
     for table in S.WAREHOUSE_TABLES:
         flagged, flags = constraint_flags(tables[table], table)
         if not flags:
             continue
-        sums = flagged.agg(*[F.sum(F.col(f"`{f}`").cast("bigint")).alias(f) for f in flags])
-        stacked = sums.select(F.explode(F.array(*[
-            F.struct(F.lit(table).alias("table_name"), F.lit(f.split("|")[1]).alias("column_name"),
-                     F.lit(f.split("|")[2]).alias("violation"), F.col(f"`{f}`").alias("rows"))
-            for f in flags])).alias("v")).select("v.*")
-        frames.append(stacked)
-    return _union_all(frames).where(F.col("rows") > 0)
+        broken = F.array(*[
+            F.when(F.col(f"`{f}`"), F.struct(F.lit(f.split("|")[1]).alias("column_name"), F.lit(f.split("|")[2]).alias("reason")))
+            for f in flags])
+        rows = flagged.withColumn("_v", F.explode(F.array_compact(broken)))
+        frames.append(rows.select(F.lit(table).alias("table_name"), "_v.*", row_text(table).alias("row")))
+    return _union_all(frames)
 
 
 # --------------------------------------------------------------- references
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per reference and missing value: child rows whose non-NULL key no parent row has."""
+def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child rows whose non-NULL key no parent row has: ``table_name, column_name, missing_id, reason, row``."""
     frames = []
     for child, col, parent, pcol in S.FOREIGN_KEYS:
-        values = tables[child].where(F.col(col).isNotNull()).groupBy(col).count()
-        parents = tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-        frames.append(values.join(parents, col, "left_anti").select(
-            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-            F.col(col).cast("int").alias("missing_id"), F.col("count").alias("rows")))
+        parents = tables[parent].select(F.col(pcol).alias(col))
+        orphans = tables[child].where(F.col(col).isNotNull()).join(parents, col, "left_anti")
+        frames.append(orphans.select(
+            F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).cast("int").alias("missing_id"),
+            F.lit("foreign_key").alias("reason"), row_text(child).alias("row")))
     return _union_all(frames)
 
 

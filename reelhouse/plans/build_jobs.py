@@ -241,20 +241,28 @@ def filter_new_rows(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00
 
 # ------------------------------------------------------------------ checks
 
+def write_rejects(rejects: DataFrame, job: str) -> DataFrame:
+    """Write rejected rows with their reasons to a rejects table of the job, and read it back."""
+    return Z.materialize(rejects, f"{Z.new_work_dir(rejects.sparkSession, job)}/rejects")
+
+
 def check_column_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Warehouse rows breaking key uniqueness, non-NULL keys or text length limits."""
-    return Q.check_column_constraints(all_tables(spark, root))
+    """Reject rows breaking key uniqueness, non-NULL keys or text length limits, and count them."""
+    rejects = write_rejects(Q.violating_rows(all_tables(spark, root)), "constraints")
+    return rejects.groupBy("table_name", "column_name", F.col("reason").alias("violation")).agg(F.count("*").alias("rows"))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Child rows whose film, genre, actor or director key has no parent row."""
-    return Q.check_foreign_keys(all_tables(spark, root))
+    """Reject child rows whose film, genre, actor or director key has no parent row, and count them per key."""
+    rejects = write_rejects(Q.orphan_rows(all_tables(spark, root)), "references")
+    return rejects.groupBy("table_name", "column_name", "missing_id").agg(F.count("*").alias("rows"))
 
 
 def split_unusable_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Raw inputs the load cannot use, each with one reason."""
+    """Reject raw inputs the load cannot use, each with one reason."""
     from reelhouse.operators import pages as P
     raw = _raw(spark, root)
     entries = P.listing_entries(P.listing_pages_read(raw.listing_pages))
     cast = J.explode_cast(J.decode_credits(raw.api_payloads))
-    return Q.unusable_inputs(raw.api_payloads, entries, cast).select("source", "row_id", "pos", "reason")
+    rejects = write_rejects(Q.unusable_inputs(raw.api_payloads, entries, cast), "unusable-inputs")
+    return rejects.select("source", "row_id", "pos", "reason")

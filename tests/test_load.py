@@ -1,9 +1,11 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
+from reelhouse.operators import quality as Q
 from reelhouse.plans.ingest import StagingStore
 from reelhouse.plans.load import load_batch
 from reelhouse.sources.warehouse import Warehouse
@@ -99,3 +101,11 @@ def test_empty_batch_gives_empty_typed_tables(spark, tmp_path):
     for t in S.WAREHOUSE_TABLES:
         assert wh.read(t).schema == S.warehouse_schema(t)
         assert os.path.isdir(os.path.join(str(tmp_path / "wh"), t))
+
+
+def test_rejected_rows_keep_their_reason_and_content(spark):
+    tables = _tables(spark, genre=[(1, "A"), (1, "x" * 21)], movie=[_movie(10)], movie_genre=[(10, 1), (10, 7), (None, 1)])
+    broken = sorted((r["table_name"], r["reason"], json.loads(r["row"])["name"]) for r in Q.violating_rows(tables).collect())
+    assert broken == [("genre", "duplicate_key", "A"), ("genre", "duplicate_key", "x" * 21), ("genre", "too_long", "x" * 21)]
+    orphans = [(r["column_name"], r["missing_id"], json.loads(r["row"])) for r in Q.orphan_rows(tables).collect()]
+    assert orphans == [("genre_id", 7, {"movie_id": 10, "genre_id": 7})]
