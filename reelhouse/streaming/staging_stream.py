@@ -34,6 +34,7 @@ from reelhouse.operators import tables as TB
 from reelhouse.operators.tracking import REVIEW_IDENTITY
 from reelhouse.plans.ingest import staged_columns
 from reelhouse.plans.load import load_batch
+from reelhouse.session import ship_package
 from reelhouse.sources import payloads as J
 from reelhouse.sources.warehouse import Warehouse, read_or_empty, write_partition
 
@@ -182,6 +183,7 @@ def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files:
     Calling it again later picks up only files that landed since (the
     checkpoint under ``work`` records what was processed).
     """
+    ship_package(spark)
     handle, wh = staging_load_handler(spark, work)
 
     query = (raw_stream(spark, landing, max_files).writeStream.foreachBatch(handle)
@@ -195,6 +197,7 @@ def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files:
 
 def stream_review_stats(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
     """Per film: distinct fetches, distinct reviews and latest fetch time over all landed review pages."""
+    ship_package(spark)
     state = os.path.join(work, "state")
     fetch_path, review_path = os.path.join(state, "fetches"), os.path.join(state, "reviews")
     fetch_schema = "imdb_id STRING, fetch_id BIGINT, fetched_at TIMESTAMP, batch_id BIGINT"
