@@ -17,9 +17,9 @@ from reelhouse.sources import payloads as J
 from reelhouse.sources.raw import RawTables
 
 
-def _raw(spark: SparkSession, root: str) -> RawTables:
+def _raw(spark: SparkSession, root: str, run_ids: list[int] | None = None) -> RawTables:
     Z.apply_job_settings(spark)
-    return RawTables(spark, root)
+    return RawTables(spark, root, run_ids)
 
 
 def _batch(spark: SparkSession, root: str) -> TB.Batch:

@@ -23,7 +23,8 @@ from reelhouse.plans.ingest import RunIngest, StagingStore, staged_columns
 from reelhouse.plans.load import load_batches
 from reelhouse.plans.track_jobs import TrackingInputs, default_run
 from reelhouse.sources import payloads as J
-from reelhouse.sources.warehouse import Warehouse, write_partition
+from reelhouse.sources.raw import RawTables
+from reelhouse.sources.warehouse import BatchStore, Warehouse
 
 
 def _collection_counts(spark: SparkSession, store: StagingStore, run_id: int) -> DataFrame:
@@ -80,36 +81,48 @@ class RunFlows:
 
     All runs in scope are staged, transformed and decided in one pass, keyed
     by ``batch_id`` (the run id), then loaded by one ordered multi-batch load.
+    The warehouse and the tracking state live under ``home`` (default: a fresh
+    folder). With ``run_ids`` only these runs' input is read; what the tracking
+    needs of other runs comes from the state.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, home: str | None = None, run_ids: list[int] | None = None):
         self.spark = spark
-        self.t = TrackingInputs(spark, root, work)
+        self.t = TrackingInputs(spark, root, run_ids=run_ids)
+        self.run_ids = run_ids
         self.work = self.t.work
         self.store = StagingStore(spark, os.path.join(self.work, "staging"))
-        self.wh = Warehouse(spark, os.path.join(self.work, "warehouse"))
-        self.state = os.path.join(self.work, "state")
+        self.wh = Warehouse(spark, os.path.join(home or self.work, "warehouse"))
+        self.state = BatchStore(spark, os.path.join(home or self.work, "state"))
         self._staged = False
         self._refresh = None
         self._cohorts = None
         self._fetches = None
 
-    def stage_all(self) -> None:
+    def stage(self, run_ids: list[int]) -> None:
         if not self._staged:
-            runs = self.t.raw.flow_runs
-            stage_runs(self.t.raw, self.store, _run_ids(runs), K.run_windows(runs), self.t.pages)
+            stage_runs(self.t.raw, self.store, run_ids, K.run_windows(self.t.raw.flow_runs), self.t.pages)
             self._staged = True
 
     @property
     def cohorts(self) -> DataFrame:
         if self._cohorts is None:
-            self._cohorts = Z.materialize(self.t.cohorts_by_run(), os.path.join(self.work, "cohorts"))
+            cohorts = self.t.cohorts_by_run().drop("position")
+            if self.run_ids is not None:
+                films = cohorts.select("run_id", "imdb_id", "movie_id", "rank")
+                earlier = self.state.committed_rows("tracked_set", films.schema, but=self.run_ids).drop("batch_id")
+                cohorts = cohorts.unionByName(earlier.join(self.t.weekly().select("run_id", "seq", "started_at"), "run_id"))
+            self._cohorts = Z.materialize(cohorts, os.path.join(self.work, "cohorts"))
         return self._cohorts
 
     @property
     def fetches(self) -> DataFrame:
         if self._fetches is None:
-            self._fetches = Z.materialize(self.t.fetches(), os.path.join(self.work, "fetches"))
+            fetches = self.t.fetches()
+            if self.run_ids is not None:
+                earlier = self.state.committed_rows("fetches", fetches.schema, but=self.run_ids).drop("batch_id")
+                fetches = fetches.unionByName(earlier)
+            self._fetches = Z.materialize(fetches, os.path.join(self.work, "fetches"))
         return self._fetches
 
     @property
@@ -125,6 +138,8 @@ class RunFlows:
         """Staged collections of the runs (with ``batch_id``), refreshed reviews merged into weekly ones."""
         ids = [r["run_id"] for r in runs]
         staged = {n: self.store.read(n).where(F.col("batch_id").isin(ids)) for n in S.STAGING_COLLECTIONS}
+        if not weekly_runs:
+            return TB.Batch(**staged)
         extra = (self.refresh.where(F.col("run_id").isin(weekly_runs))
                  .select(F.col("run_id").cast("bigint").alias("batch_id"), *staged_columns("movie_reviews")))
         reviews = staged["movie_reviews"].unionByName(extra).dropDuplicates(
@@ -149,19 +164,22 @@ class RunFlows:
         return own.join(walk, ["batch_id", "imdb_id"], "full").select(
             "batch_id", "imdb_id", F.coalesce("own_id", "walk_id").alias("movie_id"))
 
-    def write_state(self, weekly_runs: list[int]) -> None:
-        """Cursors, crosswalk pairs and tracked set recorded by each weekly run, one partition per run.
+    def write_state(self, run_ids: list[int], weekly_runs: list[int]) -> None:
+        """Fetch totals of the runs; cursors, crosswalk pairs and tracked set of the weekly ones.
 
-        The crosswalk as of a run is the latest pair per site id over the
-        partitions of that run and the runs before it; pairs are never pruned.
+        The crosswalk as of a run is the latest pair per site id over that run
+        and the runs before it; pairs are never pruned.
         """
-        cohort = self.cohorts.where(F.col("run_id").isin(weekly_runs))
-        cursors = K.cursor_history(cohort, self.fetches)
-        for name, df in [("cursors", cursors),
-                         ("crosswalk", cohort.select("run_id", "seq", "imdb_id", "movie_id")),
-                         ("tracked_set", cohort.select("run_id", "imdb_id", "movie_id", "rank"))]:
-            write_partition(df.withColumn("batch_id", F.col("run_id").cast("bigint")).drop("run_id"),
-                            os.path.join(self.state, name))
+        tables = {"fetches": self.fetches.where(F.col("run_id").isin(run_ids))}
+        if weekly_runs:
+            cohort = self.cohorts.where(F.col("run_id").isin(weekly_runs))
+            tables |= {"cursors": K.cursor_history(cohort, self.fetches),
+                       "crosswalk": cohort.select("run_id", "seq", "imdb_id", "movie_id"),
+                       "tracked_set": cohort.select("run_id", "imdb_id", "movie_id", "rank")}
+        self.state.begin()
+        for name, rows in tables.items():
+            self.state.write(name, rows.withColumn("batch_id", F.col("run_id").cast("bigint")))
+        self.state.commit(*run_ids)
 
     def process(self, runs: list, review_films: str = "run", batch_ids: list[int] | None = None) -> DataFrame:
         """Stage, transform and load the runs in order; counts per run (``batch_id``) and table.
@@ -169,14 +187,13 @@ class RunFlows:
         ``review_films`` is 'run' (the run's details, then the crosswalk) or
         'batch' (the batch's own details only).
         """
-        self.stage_all()
+        ids = [r["run_id"] for r in runs]
+        self.stage(ids)
         weekly = [r["run_id"] for r in runs if r["flow"] == "weekly"]
         batch = self.batches(runs, weekly)
         films = self.review_films(batch, runs) if review_films == "run" else None
         tables = TB.build_tables(batch, films, by=["batch_id"])
-        if weekly:
-            self.write_state(weekly)
-        ids = [r["run_id"] for r in runs]
+        self.write_state(ids, weekly)
         if batch_ids is not None:
             renumber = self.spark.createDataFrame(list(zip(ids, batch_ids)), "batch_id BIGINT, new_id BIGINT")
             tables = {t: df.join(F.broadcast(renumber), "batch_id").drop("batch_id")
@@ -188,18 +205,36 @@ class RunFlows:
         return K.completed_runs(self.t.raw.flow_runs, flow).orderBy("seq").collect()
 
 
+def _completed_run(spark: SparkSession, root: str, run_id: int | None, flow: str | None = None) -> list:
+    """The completed run of that id, or the last scheduled one; at most one row."""
+    runs = K.completed_runs(RawTables(spark, root).flow_runs, flow)
+    if run_id is not None:
+        runs = runs.where(F.col("run_id") == run_id)
+    return runs.orderBy(F.desc("seq")).limit(1).collect()
+
+
 def backfill_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """Backfill entry point: stage one backfill run's range, transform it and load it into an empty warehouse.
 
     The range comes from the run's parameters; only listing pages inside it
     are staged. Review film ids come from the batch's own film details.
     """
-    flows = RunFlows(spark, root)
-    runs = flows.completed("backfill")
-    if run_id is not None:
-        runs = [r for r in runs if r["run_id"] == run_id]
-    counts = flows.process(runs[-1:], review_films="batch")
-    return counts.select("table_name", "loaded", "rejected")
+    run = _completed_run(spark, root, run_id, "backfill")
+    flows = RunFlows(spark, root, run_ids=[r["run_id"] for r in run])
+    return flows.process(run, review_films="batch").select("table_name", "loaded", "rejected")
+
+
+def load_run(spark: SparkSession, root: str, home: str, run_id: int | None = None) -> DataFrame:
+    """Load one completed run into the warehouse kept under ``home``; rows loaded, skipped and rejected per table.
+
+    Only this run's fetched input is read. Earlier cohorts, review totals and film
+    ids come from the state that earlier loads left under ``home``, so runs are to be
+    loaded in schedule order. Without ``run_id`` the last scheduled run is loaded; loading
+    a run again replaces its batch. An empty or missing ``home`` starts a new warehouse.
+    """
+    run = _completed_run(spark, root, run_id)
+    flows = RunFlows(spark, root, home, [r["run_id"] for r in run])
+    return flows.process(run).select("table_name", "loaded", "skipped", "rejected")
 
 
 def weekly_run(spark: SparkSession, root: str) -> DataFrame:

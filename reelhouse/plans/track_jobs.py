@@ -26,9 +26,9 @@ class TrackingInputs:
     because fetch summaries, deltas and staged reviews all read them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, work: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, work: str | None = None, run_ids: list[int] | None = None):
         self.spark = spark
-        self.raw = _raw(spark, root)
+        self.raw = _raw(spark, root, run_ids)
         self.work = work or Z.new_work_dir(spark, "tracking")
         self._pages = None
         self._entries = None

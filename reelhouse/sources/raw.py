@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 
@@ -22,14 +23,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The four raw tables under one folder."""
+    """The four raw tables under one folder; with ``run_ids``, only what these runs fetched and the whole run log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run_ids: list[int] | None = None):
         self.spark = spark
         self.root = root
+        self.run_ids = run_ids
 
     def table(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        rows = read_raw(self.spark, self.root, name)
+        return rows if self.run_ids is None or name == "flow_runs" else rows.where(F.col("run_id").isin(self.run_ids))
 
     @property
     def flow_runs(self) -> DataFrame:
