@@ -1,18 +1,26 @@
 """Licence statements in texts, recognised by their sentences.
 
-Sentences are normalised (lower case, runs of other characters than letters and
-digits as one space) and looked up among known licence sentences. The numbers of
-the recognised sentences, in text order, are then matched against rules: a rule
-names a licence and the sentences that state it, in order.
+Texts are cut at blank lines and sentence ends. What lies between may be wrapped
+over several lines, with comment marks before each: a known sentence may begin and
+end at any line, and go on over line ends. Sentences are normalised (lower case,
+runs of other characters than letters and digits as one space) and looked up among
+known licence sentences. The numbers of the recognised sentences, in text order,
+are then matched against rules: a rule names a licence and the sentences that
+state it, in order.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import ship_package
+
 # Licences by SPDX identifier, with the names that notices use for them.
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license"],
@@ -44,8 +52,14 @@ TEXTS = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
 }
+# What may follow a licence's name in a notice.
+ENDINGS = ["", '(the "License")']
 # Every known sentence holds this pattern; other sentences need no lookup.
 HINT = "licen[sc]|cc[^a-z0-9]*(by|0)|gpl|software"
+# Sentences end at these marks, and at lines without letters and digits.
+_ENDS = re.compile(r"""[.!?]+["')\]*_]*\s+|\n[^a-z0-9\n]*(?=\n)""")
+# Inside a sentence, a statement may begin or end here, or go on.
+_JOINTS = re.compile(r"[\n\r]+|[;:]\s+")
 
 
 def normal(sentence: str) -> str:
@@ -56,10 +70,50 @@ def normal(sentence: str) -> str:
 def rules() -> list[tuple[str, list[str]]]:
     """Licence and normalised sentences, in order, of every rule."""
     openings = OPENINGS + [f"{s} is {o[0].lower()}{o[1:]}" for s in SUBJECTS for o in OPENINGS if o]
-    notices = [(spdx, [normal(f"{o} {name}")]) for spdx, names in NAMES.items() for name in names for o in openings]
+    notices = [(spdx, [normal(f"{o} {name} {e}")]) for spdx, names in NAMES.items() for name in names for o in openings for e in ENDINGS]
     return notices + [(spdx, [normal(f"SPDX-License-Identifier: {spdx}")]) for spdx in NAMES] + [(k, [normal(s) for s in v]) for k, v in TEXTS.items()]
 
 
+class LicenseFinder:
+    """The known sentences and rules, ready for looking texts up."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.rules: dict[str, set[str]] = {}
+        for spdx, sentences in rules():
+            key = "".join(f"<{self.numbers.setdefault(s, len(self.numbers))}>" for s in sentences)
+            self.rules.setdefault(key, set()).add(spdx)
+        self.ordered = sorted(self.numbers)
+        self.hint = re.compile(HINT)
+
+    def sentences(self, text: str) -> Iterator[int]:
+        """The numbers of the known sentences of a text, in order; of several from one place, the longest."""
+        for part in _ENDS.split(text.lower()):
+            if not self.hint.search(part):
+                continue
+            pieces = [p for p in map(normal, _JOINTS.split(part)) if p]
+            begin = 0
+            while begin < len(pieces):
+                number, after, found = None, begin + 1, ""
+                for end in range(begin, len(pieces)):
+                    found = f"{found} {pieces[end]}".lstrip()
+                    at = bisect_left(self.ordered, found)
+                    if at == len(self.ordered) or not self.ordered[at].startswith(found):
+                        break
+                    if self.ordered[at] == found:
+                        number, after = self.numbers[found], end + 1
+                if number is not None:
+                    yield number
+                begin = after
+
+    def find(self, text: str | None) -> tuple[list[str], int]:
+        """The licences that a text states, and how many known sentences it holds."""
+        found = list(self.sentences(text or ""))
+        numbers = "".join(f"<{n}>" for n in found)
+        stated = [self.rules[key] for key in self.rules if key in numbers] if found else []
+        return sorted(set().union(*stated)), len(found)
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """``doc_id, licenses, n_sentences`` for every row of ``docs``.
 
@@ -68,18 +122,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     anywhere in the text, sorted and without repeats; ``n_sentences`` counts the
     known licence sentences. Null, empty and other texts get an empty list and 0.
     """
-    known: dict[str, int] = {}
-    sequences: dict[str, str] = {}
-    for spdx, sentences in rules():
-        sequences["".join(f"<{known.setdefault(s, len(known))}>" for s in sentences)] = spdx
-    sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\n+|(?<=[.!?;])[ \t\r]+")
-    near = F.filter(sentences, lambda s: s.rlike(HINT))
-    plain = F.transform(near, lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    numbers = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    found = F.filter(F.transform(plain, lambda s: F.element_at(numbers, s)), lambda n: n.isNotNull())
-    text = F.concat(F.lit("<"), F.array_join(found.cast("array<string>"), "><"), F.lit(">"))
-    rule = F.array(*[F.struct(F.lit(k).alias("numbers"), F.lit(v).alias("license")) for k, v in sequences.items()])
-    rows = docs.select("doc_id", found.alias("found"), text.alias("numbers"))
-    hits = F.filter(rule, lambda r: F.contains(F.col("numbers"), r.numbers)).license
-    none = F.array().cast("array<string>")
-    return rows.select("doc_id", F.when(F.size("found") > 0, F.array_sort(F.array_distinct(hits))).otherwise(none).alias("licenses"), F.size("found").alias("n_sentences"))
+    ship_package(docs.sparkSession)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = LicenseFinder()
+        for batch in batches:
+            found = [finder.find(t.as_py()) for t in batch.column("text")]
+            columns = [pa.array([x[0] for x in found], pa.list_(pa.string())), pa.array([x[1] for x in found], pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "licenses", "n_sentences"])
+
+    # Only texts that may hold a known sentence are sent to Python.
+    rows = docs.select("doc_id", F.when(F.lower("text").rlike(HINT), F.col("text")).alias("text"))
+    return rows.mapInArrow(find, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, licenses array<string>, n_sentences int")

@@ -286,6 +286,58 @@ def test_licenses(spark):
     assert all(re.search(licenses.HINT, s) for _, sentences in licenses.rules() for s in sentences)
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+APACHE_HEADER = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+
+def licenses_of(spark, texts: list[str]) -> list[list[str]]:
+    rows = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.licenses for r in sorted(rows)]
+
+
+def test_wrapped_licenses(spark):
+    """Sentences go on over line ends, also behind comment marks, but not over blank lines."""
+    untitled = MIT_TEXT.partition("\n")[2]
+    headers = ["".join(f"{mark}{line}\n" for line in APACHE_HEADER.splitlines()) for mark in ("", "# ", " * ", "// ")]
+    assert licenses_of(spark, [MIT_TEXT, untitled, untitled.replace("\n", "\r\n")]) == [["MIT"]] * 3
+    assert licenses_of(spark, headers) == [["Apache-2.0"]] * 4
+    assert licenses_of(spark, ["A heading\nReleased under the\nMIT License\nand more", "Released under the GNU\n\nGPL v2"]) == [["MIT"], []]
+
+
 def test_quality_on_held_out_texts(spark):
     data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     docs, labels = (spark.read.parquet(f"{data}/{t}.parquet") for t in ("documents", "labels"))
