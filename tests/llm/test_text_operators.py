@@ -335,7 +335,62 @@ def test_wrapped_licenses(spark):
     headers = ["".join(f"{mark}{line}\n" for line in APACHE_HEADER.splitlines()) for mark in ("", "# ", " * ", "// ")]
     assert licenses_of(spark, [MIT_TEXT, untitled, untitled.replace("\n", "\r\n")]) == [["MIT"]] * 3
     assert licenses_of(spark, headers) == [["Apache-2.0"]] * 4
-    assert licenses_of(spark, ["A heading\nReleased under the\nMIT License\nand more", "Released under the GNU\n\nGPL v2"]) == [["MIT"], []]
+    assert licenses_of(spark, ["A heading\nReleased under the\nMIT License\nand more", "Released under the Mozilla\n\nPublic License 2.0"]) == [["MIT"], []]
+
+
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE FOR ANY DAMAGES.
+"""
+BSD_NAMES = """3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software.
+"""
+
+
+def test_standard_notices(spark):
+    """Every licence by its usual notice or text."""
+    gpl, lesser, affero = "General Public License", "Lesser General Public License", "Affero General Public License"
+    want = {
+        GNU_NOTICE.format(gpl, 3): ["GPL-3.0"],
+        GNU_NOTICE.format(gpl, 2).replace("software:", "software;").replace("Foundation,", "Foundation;"): ["GPL-2.0"],
+        GNU_NOTICE.format(lesser, 3).replace("program", "library"): ["LGPL-3.0"],
+        GNU_NOTICE.format(affero, 3): ["AGPL-3.0"],
+        BSD_TEXT.format(""): ["BSD-2-Clause"],
+        BSD_TEXT.format(BSD_NAMES.format("the copyright holder")): ["BSD-3-Clause"],
+        BSD_TEXT.format(BSD_NAMES.format("Some Company Inc.")): ["BSD-3-Clause"],
+        BSD_TEXT.format(BSD_ADVERTISING + BSD_NAMES.format("the author")): [],
+        APACHE_HEADER.partition("\n\nLicensed")[2].partition("\n")[2]: ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to Some Work.": ["CC0-1.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This text is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "The photos are available under the Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This library is licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ["GPL-2.0"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Ask whether it is licensed under the MIT License. Nothing here is licensed under the MIT License.": [],
+        "This library is not licensed under the MIT License.": [],
+    }
+    assert dict(zip(want, licenses_of(spark, list(want)), strict=True)) == want
 
 
 def test_quality_on_held_out_texts(spark):
