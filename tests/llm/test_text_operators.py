@@ -408,6 +408,16 @@ def test_quality_of_odd_texts(spark, docs, texts):
         assert len(scores) == len(texts) and all(0 <= s <= 1 for s in scores)
 
 
+def test_quality_with_one_label(spark, docs, texts):
+    """Without both labels, no document falls below the threshold."""
+    labels = spark.createDataFrame([(1, 1), (4, 0), (-999, 1), (-998, 0)], "doc_id long, quality int")
+    for chosen in ("quality = 1", "quality = 0", "doc_id < -900", "doc_id = 0"):
+        model = quality.fit_quality(docs, labels.where(chosen))
+        scores = [r.score for r in quality.score_quality(docs, model).collect()]
+        assert model.share == 0.3 and len(scores) == len(texts)
+        assert all(s > 0.9 for s in scores)
+
+
 def test_empty_tables(spark, empty):
     model, word_file = language_model.train_bigrams(empty), tokenizer("word_bpe_49k.json")
     pieces = packing.cut_pieces(empty, word_file, 16, 0)
