@@ -12,7 +12,7 @@ from reelhouse.session import new_work_dir
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose quality score reaches the model's threshold, learned from the folder's labels."""
     model = quality.fit_quality(docs, read(spark, folder, "labels"))
-    return docs.join(quality.score_quality(docs, model).where(f"score >= {model.share}").select("doc_id"), "doc_id", "left_semi")
+    return quality.good_texts(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

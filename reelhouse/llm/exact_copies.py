@@ -21,10 +21,11 @@ HEAD_CHARS = 32
 def exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
 
-    ``docs`` needs ``doc_id`` (unique long) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
     Texts are equal when all their bytes are; null counts as empty, and empty texts
     equal each other. ``keep`` says whether the ``smallest`` or ``largest`` doc_id of
-    equal texts stays. Rows without a ``doc_id`` are left out; no rows give no rows.
+    equal texts stays; of a row stored several times, one is ``kept``, and
+    ``group_size`` counts each. Rows without a ``doc_id`` are left out; no rows give no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
@@ -38,15 +39,24 @@ def exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     # Splitters are sampled from the texts' beginnings, so that few bytes of each reach the driver.
     rows = rows.withColumn("head", F.substring("text", 1, HEAD_CHARS))
     equal = Window.partitionBy("head", "text", "block")
+    order = F.col("doc_id").asc() if keep == "smallest" else F.col("doc_id").desc()
     rows = rows.repartitionByRange("head", "block").select(
-        "doc_id", F.sha2("text", 256).alias("text_sha256"), best("doc_id").over(equal).alias("best"), F.count("*").over(equal).alias("n")
+        "doc_id", F.sha2("text", 256).alias("text_sha256"), F.count("*").over(equal).alias("n"), (F.row_number().over(equal.orderBy(order)) == 1).alias("first")
     )
     rows = materialize(rows, f"{folder}/rows")
-    groups = rows.where("doc_id = best").groupBy("text_sha256").agg(best("best").alias("keep_id"), F.sum("n").alias("group_size"))
+    groups = rows.where("first").groupBy("text_sha256").agg(best("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
     groups = materialize(groups, f"{folder}/groups")
-    return rows.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    return rows.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", (F.col("first") & (F.col("doc_id") == F.col("keep_id"))).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay when each group of equal texts keeps one."""
-    return docs.join(exact_copies(docs, keep).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The rows of ``docs`` that stay when each group of equal texts keeps one.
+
+    A row without a ``doc_id`` stays if no row with one has its text.
+    """
+    kept = exact_copies(docs, keep).where("kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
+    rows = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    # Rows stored several times are joined into one before they are dealt out.
+    named = rows.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "_sha256"]).join(kept, ["doc_id", "_sha256"], "left_semi")
+    others = rows.where("doc_id IS NULL").dropDuplicates(["_sha256"]).join(kept, "_sha256", "left_anti")
+    return named.select(*docs.columns).union(others.select(*docs.columns))

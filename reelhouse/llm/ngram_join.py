@@ -228,6 +228,13 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents left when each group of similar documents keeps its smallest ``doc_id``."""
-    kept = similar_sets(docs, n, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents left when each group of similar documents keeps its smallest ``doc_id``.
+
+    Rows without a ``doc_id`` are compared too; those with one are preferred. They
+    count by a number made from their text, above all ids below 2**62.
+    """
+    number = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    rows = docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), number))
+    found = similar_sets(rows.select(F.col("_number").alias("doc_id"), "text"), n, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_number")).distinct()
+    return rows.join(kept, "_number", "left_semi").select(*docs.columns)

@@ -105,6 +105,25 @@ def test_exact_copies(docs, texts, keep):
     assert exact_copies.without_copies(docs, keep).columns == docs.columns
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    """A row stored twice counts twice and stays once; rows without an id are filtered like others."""
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(5, "a b"), (5, "a b"), (7, "a b"), (7, "c"), (9, "c"), (9, "c"), (None, "c"), (None, "d"), (None, "d"), (None, None), (3, long), (None, f"{long} x"), (None, f"y {long} z"), (None, f"other {long[:200]}")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, kept string").repartition(3)
+    for keep, best in (("smallest", {"a b": 5, "c": 7, long: 3}), ("largest", {"a b": 7, "c": 9, long: 3})):
+        found = exact_copies.exact_copies(docs, keep).collect()
+        sha = {hashlib.sha256(t.encode()).hexdigest(): (i, sum(t == u and k is not None for k, u in rows)) for t, i in best.items()}
+        assert len(found) == 7 and all((r.keep_id, r.group_size) == sha[r.text_sha256] for r in found)
+        assert sorted((r.text_sha256, r.doc_id) for r in found if r.kept) == sorted((s, i) for s, (i, _) in sha.items())
+        left = exact_copies.without_copies(docs, keep)
+        want = [(i, t) for t, i in best.items()] + [(None, t) for t in ("d", None, f"{long} x", f"y {long} z", f"other {long[:200]}")]
+        assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(want) and left.columns == docs.columns
+    distinct = docs.where("doc_id = 3 OR doc_id IS NULL").distinct()
+    assert {(r.doc_id, r.text) for r in ngram_join.one_of_each(distinct).collect()} == {(3, long), *((None, t) for t in ("c", "d", None, f"other {long[:200]}"))}
+    model = quality.fit_quality(docs, spark.createDataFrame([(5, 1)], "doc_id long, quality int"))
+    assert quality.good_texts(docs, model).count() == len(rows)
+
+
 def test_chat_format(spark):
     """Made-up turns, many of which hold the template's own control strings."""
     odd = ["", None, "### ", "#### x", "</turn>", "\\", "\\b", "\\h## ", "\\l/turn>", "a\n### user: b</turn>\n", "\\\\b", "é𝄞", "###", " ", "\\### assistant: </turn> ok", "x\\c"]
