@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.names import free_name
 from reelhouse.session import materialize, new_work_dir
 
 BLOCK_BITS = 8
@@ -54,9 +55,10 @@ def without_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
     A row without a ``doc_id`` stays if no row with one has its text.
     """
-    kept = exact_copies(docs, keep).where("kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
-    rows = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    digest = free_name(docs, "sha256")
+    kept = exact_copies(docs, keep).where("kept").select("doc_id", F.col("text_sha256").alias(digest))
+    rows = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")), 256))
     # Rows stored several times are joined into one before they are dealt out.
-    named = rows.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "_sha256"]).join(kept, ["doc_id", "_sha256"], "left_semi")
-    others = rows.where("doc_id IS NULL").dropDuplicates(["_sha256"]).join(kept, "_sha256", "left_anti")
+    named = rows.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", digest]).join(kept, ["doc_id", digest], "left_semi")
+    others = rows.where("doc_id IS NULL").dropDuplicates([digest]).join(kept, digest, "left_anti")
     return named.select(*docs.columns).union(others.select(*docs.columns))

@@ -5,8 +5,10 @@ with its own transpose gives all overlap counts, which is far too much for a
 whole corpus, so sizes bound the work twice:
 
 1. Two sets of similarity t differ in at most D = (1-t)/(1+t) * (sizes' sum)
-   columns. With the columns cut into D+1 blocks, they agree in one block at
-   least. Documents that share no block are never compared.
+   columns. With the columns cut into more than D blocks, they agree in one block
+   at least. Documents that share no block are never compared. A set with more
+   than D filled blocks agrees in a filled one, so only sets with fewer also
+   offer their empty blocks, which very many sets share.
 2. Documents connected by shared blocks form families. A passage that many texts
    quote can hold a family together, so families are first split: sets that differ
    in at most D columns also differ by at most D in how many columns they have in
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import words
 from reelhouse.llm.components import components, local_components
 from reelhouse.llm.groups import whole_groups
+from reelhouse.llm.names import free_name
 from reelhouse.session import materialize, new_work_dir, ship_package
 
 TILE = 512
@@ -49,19 +52,42 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
 
 
 def block_keys(values: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """A key for each block of columns of one set, cut once for its own size class and once for the next."""
+    """Keys of the blocks of columns of one set, cut once for its own size class and once for the next.
+
+    Empty blocks have keys only where the filled ones are too few to prove that a similar set shares one.
+    """
     keys = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(values), dtype=np.uint64)])
     own = int(np.searchsorted(bounds, len(values), "right")) - 1
     for size_class in (own, own + 1):
-        blocks = 2 * int(bounds[size_class + 1] - 1) * (100 - percent) // (100 + percent) + 1
+        differ = 2 * int(bounds[size_class + 1] - 1) * (100 - percent) // (100 + percent)
+        blocks = differ + differ // 5 + 1
         edges = (np.arange(1, blocks, dtype=np.float64) / blocks * 2.0**64).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
-        keys.append(words.mix(content + words.mix(np.arange(blocks, dtype=np.uint64) + np.uint64(size_class << 40))))
+        block = words.mix(content + words.mix(np.arange(blocks, dtype=np.uint64) + np.uint64(size_class << 40)))
+        filled = cuts[1:] > cuts[:-1]
+        keys.append(block[filled] if filled.sum() > differ else block)
     return np.concatenate(keys)
 
 
+def combined(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same links between owners of equal keys, with each of the given keys once.
+
+    Owners of one key are linked by keys of their own, one for each pair, so that a
+    key that very many sets share is sent once and not once for each set.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    head = owners[np.flatnonzero(first)][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([head[~first], owners[~first]], 1), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    links = words.mix(words.mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)) if len(pairs) else np.zeros(0, np.uint64)
+    return np.concatenate([keys[first], links, links]), np.concatenate([owners[first], pairs[:, 0], pairs[:, 1]])
+
+
 def text_sets(batch: pa.RecordBatch, n: int) -> list[np.ndarray]:
     """Each text's distinct n-grams as sorted hashes."""
     return words.sets(*words.shingles(*words.word_hashes(batch.column("text")), n))
@@ -172,14 +198,15 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # of this task: copies of a set send their keys once
-        for batch in words.slices(batches, "text"):
+        for batch in words.slices(batches, "text", 8_000_000):
             keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for s in text_sets(batch, n):
                 if len(s) and (own := set_key(s)) not in seen:
                     seen.add(own)
                     keys.append(block_keys(s, percent, bounds))
                     owners.append(np.full(len(keys[-1]), own))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["block", "set_key"])
+            keys, owners = combined(np.concatenate(keys), np.concatenate(owners))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owners)], ["block", "set_key"])
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
@@ -233,8 +260,9 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Rows without a ``doc_id`` are compared too; those with one are preferred. They
     count by a number made from their text, above all ids below 2**62.
     """
-    number = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
-    rows = docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), number))
-    found = similar_sets(rows.select(F.col("_number").alias("doc_id"), "text"), n, percent)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_number")).distinct()
-    return rows.join(kept, "_number", "left_semi").select(*docs.columns)
+    made = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    own = free_name(docs, "number")
+    rows = docs.withColumn(own, F.coalesce(F.col("doc_id").cast("long"), made))
+    found = similar_sets(rows.select(F.col(own).alias("doc_id"), "text"), n, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
+    return rows.join(kept, own, "left_semi").select(*docs.columns)

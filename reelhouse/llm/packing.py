@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import words
 from reelhouse.llm.token_ids import word_tokenizer
+from reelhouse.llm.names import free_name
 from reelhouse.session import materialize, new_work_dir, ship_package
 
 
@@ -74,41 +75,45 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def pack_pieces(pieces: DataFrame, size: int, spare: int = 4, task_bins: int = 50_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no sequence is longer than ``size``, and none has gaps.
 
-    ``pieces`` needs ``length`` (1 to ``size``); other columns stay. Sequences with at
+    ``pieces`` needs ``length`` (1 to ``size``); other columns stay, but for any of the two
+    names above, which is replaced. Each row is packed, repeated ones too; pieces of one
+    length may take each other's places; no rows give no rows. Sequences with at
     most ``spare`` free places are done after the round that made them. Rounds end
     when one task packs all that is left, or when a round joins hardly any bins.
     """
     folder = new_work_dir(pieces.sparkSession, "packing")
-    state = "sequence_id long, offset long, used long"
-    rows = pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumns({"offset": F.lit(0).cast("long"), "used": F.col("length").cast("long")})
+    pieces = pieces.drop("sequence_id", "offset")
+    full = free_name(pieces, "used")
+    state = f"sequence_id long, offset long, `{full}` long"
+    rows = pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumns({"offset": F.lit(0).cast("long"), full: F.col("length").cast("long")})
     rows = materialize(rows, f"{folder}/round0")
-    kept = [f.name for f in rows.schema if f.name not in ("sequence_id", "offset", "used")]
+    kept = [f.name for f in rows.schema if f.name not in ("sequence_id", "offset", full)]
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if held:
             table = pa.Table.from_batches(held)
-            ids, offset, used = (table[c].to_numpy() for c in ("sequence_id", "offset", "used"))
+            ids, offset, used = (table[c].to_numpy() for c in ("sequence_id", "offset", full))
             bins, first, back = np.unique(ids, return_index=True, return_inverse=True)
             opener, place = best_fit(used[first], size)
             total = np.bincount(opener, used[first], len(bins)).astype(np.int64)
             moved = [pa.array(bins[opener][back]), pa.array(offset + place[back]), pa.array(total[opener][back])]
-            yield from pa.table([*(table[c] for c in kept), *moved], [*kept, "sequence_id", "offset", "used"]).to_batches()
+            yield from pa.table([*(table[c] for c in kept), *moved], [*kept, "sequence_id", "offset", full]).to_batches()
 
     done, step = [], 0
-    waiting = rows.where(F.col("used") < size - spare)
+    waiting = rows.where(F.col(full) < size - spare)
     bins = waiting.where("offset = 0").count()
     while bins:
         step += 1
-        done.append(rows.where(F.col("used") >= size - spare))
+        done.append(rows.where(F.col(full) >= size - spare))
         tasks = -(-bins // task_bins)
         dealt = waiting.repartition(tasks, "sequence_id").sortWithinPartitions("sequence_id", "offset")
         rows = materialize(dealt.mapInArrow(pack, f"{types}, {state}"), f"{folder}/round{step}")
-        waiting = rows.where(F.col("used") < size - spare)
+        waiting = rows.where(F.col(full) < size - spare)
         before, bins = bins, waiting.where("offset = 0").count()
         if tasks == 1 or bins > 0.98 * before:
             break
     for part in done:
         rows = rows.union(part)
-    return rows.drop("used")
+    return rows.drop(full)

@@ -84,6 +84,26 @@ def test_similar_sets_in_tiles(docs, monkeypatch):
     assert {tuple(r) for r in ngram_join.similar_sets(docs, 3, 90).collect()} == whole
 
 
+def test_callers_columns_stay(spark):
+    """Columns named like those that operators use inside keep their values."""
+    rows = [(1, "a b c d e", 7, "x", 5, 3), (2, "a b c d e", 8, "y", 6, 4), (3, "f", 9, "z", 7, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number long, sha256 string, Used long, length int")
+    for left in (ngram_join.one_of_each(docs), exact_copies.without_copies(docs)):
+        assert left.columns == docs.columns and {tuple(r) for r in left.collect()} == {rows[0], rows[2]}
+    packed = packing.pack_pieces(docs, size=8)
+    assert {tuple(r)[:6] for r in packed.collect()} == set(rows) and packed.columns == [*docs.columns, "sequence_id", "offset"]
+
+
+def test_common_empty_blocks_join_nothing():
+    """Unrelated sets share no key, though each has blocks without columns."""
+    rng = np.random.default_rng(3)
+    bounds = ngram_join.size_classes(80)
+    sets = [np.unique(rng.integers(0, 2**64, size, np.uint64)) for size in range(40, 400)]
+    keys = np.concatenate([np.unique(ngram_join.block_keys(s, 80, bounds)) for s in sets])
+    shared = np.unique(keys, return_counts=True)[1]
+    assert shared.max() <= 20 and (shared > 1).mean() < 0.001
+
+
 def test_components(spark):
     rng = random.Random(1)
     pairs = [(rng.randrange(150), rng.randrange(150)) for _ in range(110)] + [(200 + i, 201 + i) for i in range(40)] + [(300, i) for i in range(260, 300)]
