@@ -12,7 +12,7 @@ whole corpus, so sizes bound the work twice:
 2. Documents connected by shared blocks form families. A passage that many texts
    quote can hold a family together, so families are first split: sets that differ
    in at most D columns also differ by at most D in how many columns they have in
-   each of a few fixed ranges, and these counts are small enough to compare widely.
+   each of some fixed ranges, and these counts are small enough to compare widely.
 3. What stays connected is multiplied. Rows are taken
    tile by tile, a block of columns at a time, and a tile ends as soon as its
    counts can neither reach nor miss the overlap that the sizes ask for.
@@ -39,7 +39,9 @@ TILE = 512
 TILE_ENTRIES = 1_000_000
 COLUMNS = 2048
 COUNTED_TILE = 4096
-RANGES = 128
+COUNTED_ENTRIES = 100_000_000
+RANGE_BITS = 7
+RANGE_COLUMNS = 8
 RECENT = 32
 
 
@@ -124,18 +126,25 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def column_counts(values: np.ndarray) -> bytes:
-    """How many columns a set has in each range, up to 255."""
-    counts = np.bincount((values >> np.uint64(57)).astype(np.int64), minlength=RANGES)
+    """How many columns a set has in each range, up to 255; large sets have more ranges, so that few columns fall into each."""
+    bits = max(int(len(values) // RANGE_COLUMNS).bit_length(), RANGE_BITS)
+    counts = np.bincount((values >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def counts_matrix(counts: list[bytes]) -> np.ndarray:
+    """The sets' column counts over the ranges of the set that has the fewest."""
+    ranges = min(len(c) for c in counts)
+    return np.stack([np.frombuffer(c, np.uint8).reshape(ranges, -1).sum(1, dtype=np.int16) for c in counts])
+
+
 def maybe_linked(counts: np.ndarray, sizes: np.ndarray, smaller: np.ndarray, percent: int) -> np.ndarray:
     """For each set one member of its component, with links wherever sizes and counts by range allow the similarity.
 
     Sets marked ``smaller`` are of the next lower size class; they are compared with the others only.
     """
     order = np.argsort(sizes, kind="stable")
-    counts, sizes = counts[order].astype(np.int16), sizes[order]
+    counts, sizes = counts[order], sizes[order]
     lows = np.searchsorted(sizes, -(-sizes * percent // 100))
     label = np.arange(len(sizes))
 
@@ -210,7 +219,7 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in whole_groups(batches, ["family", "i", "j"]):
-            counts = np.frombuffer(b"".join(tile.column("counts").to_pylist()), np.uint8).reshape(-1, RANGES)
+            counts = counts_matrix(tile.column("counts").to_pylist())
             smaller = tile.column("smaller").to_numpy(zero_copy_only=False)
             labels = maybe_linked(counts, tile.column("n_shingles").to_numpy(), smaller, percent)
             owner = tile.column("set_key").to_numpy()
@@ -235,7 +244,7 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     own = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
     rows = families.join(sets, families.node == sets.set_key).withColumn("size_class", F.explode(F.array(own, own + 1)))
     rows = rows.select(F.xxhash64("root", "size_class").alias("family"), "set_key", "n_shingles", "counts", (own < F.col("size_class")).alias("smaller"))
-    tiles = in_tiles(materialize(rows, f"{folder}/counted"), COUNTED_TILE, f"{folder}/counted-sizes")
+    tiles = in_tiles(materialize(rows, f"{folder}/counted"), COUNTED_TILE, f"{folder}/counted-sizes", COUNTED_ENTRIES)
     tiles = tiles.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "set_key")
     families = components(tiles.mapInArrow(narrow, "a long, b long"))
 
