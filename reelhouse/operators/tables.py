@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
@@ -47,6 +47,11 @@ def conform(df: DataFrame, table: str, keep=()) -> DataFrame:
     return df.select(*keep, *[F.col(f"`{c}`").cast(t).alias(c) for c, t, _ in S.WAREHOUSE_COLUMNS[table]])
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's columns; rows have the same one when all columns are equal, NULL equal to NULL."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])), 256)
+
+
 def first_version(df: DataFrame, key: str, order: str = "response_id", by=()) -> DataFrame:
     """The whole first-arrived row per non-NULL key (smallest ``order``), per ``by`` group."""
     cols = [c for c in df.columns if c not in by]
@@ -80,9 +85,9 @@ def movie_rows(details: DataFrame, by=()) -> DataFrame:
     return first_version(details, "id", by=by)
 
 
-def build_movie(details: DataFrame, by=()) -> DataFrame:
-    kept = movie_rows(details, by)
-    return conform(kept.select(
+def movie_values(details: DataFrame, by=()) -> DataFrame:
+    """Every details row as a typed and cleaned row of the movie table, after the ``by`` columns."""
+    return conform(details.select(
         *by,
         F.col("id").alias("movie_id"),
         C.blank_to_null("title").alias("title"),
@@ -101,6 +106,10 @@ def build_movie(details: DataFrame, by=()) -> DataFrame:
     ), "movie", by)
 
 
+def build_movie(details: DataFrame, by=()) -> DataFrame:
+    return movie_values(movie_rows(details, by), by)
+
+
 def movie_genre_rows(details: DataFrame, by=()) -> DataFrame:
     """Candidate (film, genre) pairs: one per film version and non-NULL genre id."""
     return conform(details.where(F.col("id").isNotNull())
@@ -153,8 +162,8 @@ def build_movie_direction(credits: DataFrame, by=()) -> DataFrame:
     return direction_rows(credits, by).distinct()
 
 
-def review_rows(reviews: DataFrame, films: DataFrame, by=()) -> DataFrame:
-    """Candidate review rows: each review mapped to its film id; unmapped reviews drop out.
+def review_rows(reviews: DataFrame, films: DataFrame, by=(), keep=()) -> DataFrame:
+    """Candidate review rows: each review mapped to its film id, after its ``keep`` columns; unmapped reviews drop out.
 
     ``films`` maps imdb_id (per ``by`` group) to movie_id. It is small next
     to the reviews; AQE broadcasts it when its measured size allows and
@@ -162,10 +171,10 @@ def review_rows(reviews: DataFrame, films: DataFrame, by=()) -> DataFrame:
     """
     mapped = reviews.join(films.select(*by, "imdb_id", "movie_id"), [*by, "imdb_id"])
     return conform(mapped.select(
-        *by, "movie_id", F.col("summary").alias("review_summary"), F.col("text").alias("review_text"),
+        *by, *keep, "movie_id", F.col("summary").alias("review_summary"), F.col("text").alias("review_text"),
         C.rating_value("rating").alias("rating"), "author", "date",
         F.col("helpful").cast("double").alias("helpful"),
-        F.col("not_helpful").cast("double").alias("not_helpful")), "review", by)
+        F.col("not_helpful").cast("double").alias("not_helpful")), "review", [*by, *keep])
 
 
 def build_review(reviews: DataFrame, films: DataFrame, by=()) -> DataFrame:

@@ -27,22 +27,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.operators.quality import constraint_flags
-from reelhouse.operators.tables import conform
+from reelhouse.operators.tables import conform, row_digest
 from reelhouse.sources.warehouse import LOADS_SCHEMA, Warehouse
 
 BATCH = "batch_id"
 
 
-def row_digest(columns: list[str]) -> Column:
-    """SHA-256 of a row's columns; rows have the same one when all columns are equal, NULL equal to NULL."""
-    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])), 256)
-
-
 def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame, batch_ids: list[int],
             parent_first: dict[str, DataFrame], checks: bool) -> DataFrame:
     """Candidate rows of all batches with their status and reject reason."""

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse import session as Z
+from reelhouse.operators import pages as P
 from reelhouse.operators import tables as TB
 from reelhouse.operators import tracking as K
-from reelhouse.plans.ingest import RunIngest, StagingStore, staged_columns
-from reelhouse.plans.load import load_batches
+from reelhouse.plans.build_jobs import _raw
+from reelhouse.plans.extract_jobs import scan_release_window
+from reelhouse.plans.ingest import RunIngest, StagingStore, batch_from_raw, staged_columns
+from reelhouse.plans.load import load_batch, load_batches
 from reelhouse.plans.track_jobs import TrackingInputs, default_run
 from reelhouse.sources import payloads as J
 from reelhouse.sources.raw import RawTables
@@ -82,18 +85,26 @@ class RunFlows:
     All runs in scope are staged, transformed and decided in one pass, keyed
     by ``batch_id`` (the run id), then loaded by one ordered multi-batch load.
     The warehouse and the tracking state live under ``home`` (default: a fresh
-    folder). With ``run_ids`` only these runs' input is read; what the tracking
-    needs of other runs comes from the state.
+    folder). With ``run_ids`` only these runs' pages are read; what the tracking
+    needs of other runs comes from the state. A stopped run is never loaded, but its
+    review fetches count as a film's previous ones: the next load reads them and
+    keeps their totals in the state.
     """
 
     def __init__(self, spark: SparkSession, root: str, home: str | None = None, run_ids: list[int] | None = None):
         self.spark = spark
-        self.t = TrackingInputs(spark, root, run_ids=run_ids)
+        work = Z.new_work_dir(spark, "tracking")
+        self.wh = Warehouse(spark, os.path.join(home or work, "warehouse"))
+        self.state = BatchStore(spark, os.path.join(home or work, "state"))
+        log = RawTables(spark, root).flow_runs
+        if run_ids is not None:
+            known = self.state.committed_rows("fetches", "run_id BIGINT", but=run_ids).select("run_id").distinct()
+            log = log.join(known, "run_id", "left_anti")
+        self.stopped = _run_ids(log.where(F.col("state") != "COMPLETED"))
+        self.t = TrackingInputs(spark, root, work, None if run_ids is None else [*run_ids, *self.stopped])
         self.run_ids = run_ids
-        self.work = self.t.work
+        self.work = work
         self.store = StagingStore(spark, os.path.join(self.work, "staging"))
-        self.wh = Warehouse(spark, os.path.join(home or self.work, "warehouse"))
-        self.state = BatchStore(spark, os.path.join(home or self.work, "state"))
         self._staged = False
         self._refresh = None
         self._cohorts = None
@@ -165,20 +176,21 @@ class RunFlows:
             "batch_id", "imdb_id", F.coalesce("own_id", "walk_id").alias("movie_id"))
 
     def write_state(self, run_ids: list[int], weekly_runs: list[int]) -> None:
-        """Fetch totals of the runs; cursors, crosswalk pairs and tracked set of the weekly ones.
+        """Fetch totals of the runs and of stopped ones; cursors, crosswalk pairs and tracked set of the weekly ones.
 
         The crosswalk as of a run is the latest pair per site id over that run
         and the runs before it; pairs are never pruned.
         """
-        tables = {"fetches": self.fetches.where(F.col("run_id").isin(run_ids))}
+        tables = {"fetches": self.fetches.where(F.col("run_id").isin([*run_ids, *self.stopped]))}
         if weekly_runs:
             cohort = self.cohorts.where(F.col("run_id").isin(weekly_runs))
             tables |= {"cursors": K.cursor_history(cohort, self.fetches),
                        "crosswalk": cohort.select("run_id", "seq", "imdb_id", "movie_id"),
                        "tracked_set": cohort.select("run_id", "imdb_id", "movie_id", "rank")}
         self.state.begin()
+        batch = F.when(F.col("run_id").isin(run_ids), F.col("run_id")).otherwise(run_ids[-1] if run_ids else None)
         for name, rows in tables.items():
-            self.state.write(name, rows.withColumn("batch_id", F.col("run_id").cast("bigint")))
+            self.state.write(name, rows.withColumn("batch_id", batch.cast("bigint")))
         self.state.commit(*run_ids)
 
     def process(self, runs: list, review_films: str = "run", batch_ids: list[int] | None = None) -> DataFrame:
@@ -227,14 +239,86 @@ def backfill_run(spark: SparkSession, root: str, run_id: int | None = None) -> D
 def load_run(spark: SparkSession, root: str, home: str, run_id: int | None = None) -> DataFrame:
     """Load one completed run into the warehouse kept under ``home``; rows loaded, skipped and rejected per table.
 
-    Only this run's fetched input is read. Earlier cohorts, review totals and film
-    ids come from the state that earlier loads left under ``home``, so runs are to be
-    loaded in schedule order. Without ``run_id`` the last scheduled run is loaded; loading
-    a run again replaces its batch. An empty or missing ``home`` starts a new warehouse.
+    Of other runs only lookups and the review fetches of stopped runs are read. Earlier
+    cohorts, review totals and film ids come from the state that earlier loads left
+    under ``home``, so runs are to be loaded in schedule order. Without ``run_id`` the last
+    scheduled run is loaded. A run that is loaded again skips its stored rows and leaves
+    the state as it is. An empty or missing ``home`` starts a new warehouse.
     """
     run = _completed_run(spark, root, run_id)
     flows = RunFlows(spark, root, home, [r["run_id"] for r in run])
-    return flows.process(run).select("table_name", "loaded", "skipped", "rejected")
+    stored = [r["run_id"] for r in run if r["run_id"] in flows.wh.batches()]
+    counts = flows.process(run, batch_ids=[flows.wh.new_batch()] if stored else None)
+    return counts.select("table_name", "loaded", "skipped", "rejected")
+
+
+NEXT_WEEK_COLUMNS = ("table_name STRING, stored_before BIGINT, loaded BIGINT, skipped BIGINT, rejected BIGINT, "
+                     "stored_after BIGINT")
+
+
+def load_next_week(spark: SparkSession, root: str, home: str | None = None, run_id: int | None = None) -> DataFrame:
+    """Load one completed weekly run into a stored warehouse; rows per table before, during and after the load.
+
+    ``home`` holds the warehouse and the state that earlier loads left; without it, the
+    completed runs scheduled before this one are loaded into a new one first. By default
+    the last scheduled weekly run is loaded. Loading it again adds nothing. Without a
+    completed weekly run there are no rows.
+    """
+    run = _completed_run(spark, root, run_id, "weekly")
+    if not run:
+        return spark.createDataFrame([], NEXT_WEEK_COLUMNS)
+    if home is None:
+        home = Z.new_work_dir(spark, "warehouse")
+        earlier = []
+        for r in K.completed_runs(RawTables(spark, root).flow_runs).orderBy("seq").collect():
+            if r["run_id"] == run[0]["run_id"]:
+                break
+            earlier.append(r)
+        if earlier:
+            RunFlows(spark, root, home, [r["run_id"] for r in earlier]).process(earlier)
+    before = _stored(spark, home)
+    counts = load_run(spark, root, home, run[0]["run_id"]).collect()
+    after = _stored(spark, home)
+    rows = [(r["table_name"], before[r["table_name"]], r["loaded"], r["skipped"], r["rejected"], after[r["table_name"]])
+            for r in counts]
+    return spark.createDataFrame(rows, NEXT_WEEK_COLUMNS)
+
+
+def _stored(spark: SparkSession, home: str) -> dict[str, int]:
+    counts = Warehouse(spark, os.path.join(home, "warehouse")).table_counts()
+    return {r["table_name"]: r["rows"] for r in counts.collect()}
+
+
+def backfill_dates(spark: SparkSession, root: str, date_from: str = "2024-01-01", date_to: str = "2024-01-02",
+                   home: str | None = None) -> DataFrame:
+    """Load the films released in a range of dates, with all that belongs to them, whichever runs fetched it.
+
+    A film without a release date is taken if a listing of releases inside the range
+    names it. The films' rows are those that all input as one batch gives, so ranges can
+    be loaded in any order, and a range loaded again adds nothing. Only the films' own
+    review pages are parsed. ``home`` holds the warehouse to load into (default: a new
+    one). Returns the rows loaded, skipped and rejected per table.
+    """
+    raw = _raw(spark, root)
+    home = home or Z.new_work_dir(spark, "backfill")
+    details = J.decode_movie_details(raw.api_payloads).where(~F.col("corrupt"))
+    films = TB.film_map(details)
+    listed = films.join(scan_release_window(spark, root, date_from, date_to), "imdb_id", "left_semi")
+    movie = TB.build_movie(details)
+    inside = F.col("release_date").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date"))
+    chosen = movie.where(inside).select("movie_id").union(
+        movie.where(F.col("release_date").isNull()).select("movie_id").join(listed, "movie_id", "left_semi"))
+    chosen = Z.materialize(chosen, os.path.join(Z.new_work_dir(spark, "backfill"), "films"))
+
+    pages = raw.review_pages.join(films.join(chosen, "movie_id", "left_semi"), "imdb_id", "left_semi")
+    reviews = P.review_fields(P.review_blocks(P.review_pages_read(pages)))
+    tables = TB.build_tables(batch_from_raw(raw, reviews), films)
+    for name in ("movie", "movie_genre", "movie_cast", "movie_direction", "review"):
+        tables[name] = tables[name].join(chosen, "movie_id", "left_semi")
+    tables["actor"] = tables["actor"].join(tables["movie_cast"], "actor_id", "left_semi")
+    tables["director"] = tables["director"].join(tables["movie_direction"], "director_id", "left_semi")
+    wh = Warehouse(spark, os.path.join(home, "warehouse"))
+    return load_batch(wh, tables, wh.new_batch()).select("table_name", "loaded", "skipped", "rejected")
 
 
 def weekly_run(spark: SparkSession, root: str) -> DataFrame:

@@ -55,7 +55,8 @@ class TrackingInputs:
         return K.fetch_summary(self.pages, self.fields(), P.review_totals(self.pages))
 
     def resolved(self) -> DataFrame:
-        return resolve(self.raw, self.entries)
+        # The newest lookup of a listed film counts, whichever run made it.
+        return resolve(RawTables(self.spark, self.raw.root), self.entries)
 
     def weekly(self) -> DataFrame:
         return K.completed_runs(self.raw.flow_runs, "weekly")

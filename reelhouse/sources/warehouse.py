@@ -84,6 +84,14 @@ class BatchStore:
             self._committed = [f"{r.attempt}/{r.batch_id}" for r in latest.collect()]
         return self._committed
 
+    def batches(self) -> set[int]:
+        """The ids of all committed batches."""
+        return {int(folder.rsplit("/", 1)[1]) for folder in self.committed()}
+
+    def new_batch(self) -> int:
+        """An id for a batch that is no run's: below zero, where runs have no ids."""
+        return min(self.batches() | {0}) - 1
+
     def all_rows(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Every row written to a table, with ``attempt`` and ``batch_id``, committed or not."""
         fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

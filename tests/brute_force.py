@@ -92,14 +92,64 @@ def reviews(folder):
     out = []
     for page in distinct_by(rows(folder, "review_pages"), "page_id"):
         _, _, blocks = ref.review_page(page["html"])
-        for b in blocks:
+        for i, b in enumerate(blocks):
             f = {k: (b[k] if b[k] is not None else PLACEHOLDERS[k]) for k in PLACEHOLDERS}
             if b["layout"] == "modern":
                 h, n = votes(b["up"]), votes(b["down"])
             else:
                 h, n = helpful(b["sentence"])
             out.append({"imdb_id": page["imdb_id"], **f, "date": parse_date(b["date"], b["layout"]),
-                        "helpful": h, "not_helpful": n})
+                        "helpful": h, "not_helpful": n, "fetch_id": page["fetch_id"],
+                        "review_pos": 25 * (page["page_no"] - 1) + i + 1})
+    return out
+
+
+def current_reviews(folder):
+    """Per review (all columns but the votes): the votes of its newest sighting and its number of fetches."""
+    films, seen = film_map(folder), {}
+    for r in reviews(folder):
+        if r["imdb_id"] in films:
+            key = (films[r["imdb_id"]], r["summary"], r["text"], rating(r["rating"]), r["author"], r["date"])
+            seen.setdefault(key, []).append((-r["fetch_id"], r["review_pos"], r["helpful"], r["not_helpful"]))
+    return {key: (*min(found, key=lambda f: f[:2])[2:], len({f[0] for f in found})) for key, found in seen.items()}
+
+
+def film_details(folder):
+    """Usable film details responses, in order of arrival."""
+    found = []
+    for r in sorted(distinct_by(rows(folder, "api_payloads"), "response_id"), key=lambda r: r["response_id"]):
+        body = json_object(r["body"]) if r["endpoint"] == "movie" and r["status"] == 200 else None
+        if body is not None and as_int(body.get("id")) is not None:
+            found.append((r, body))
+    return found
+
+
+def genre_dashboard(folder):
+    """Films, revenue, reviews and average rating for each genre and month, with None for all."""
+    films, genres, names = {}, {}, {}
+    for _, body in film_details(folder):
+        films.setdefault(body["id"], body)
+        genres.setdefault(body["id"], set()).update(g["id"] for g in body.get("genres") or [])
+    for r in sorted(distinct_by(rows(folder, "api_payloads"), "response_id"), key=lambda r: r["response_id"]):
+        if r["endpoint"] == "genres" and r["status"] == 200:
+            for g in (json_object(r["body"]) or {}).get("genres") or []:
+                names.setdefault(g["id"], g["name"])
+    ratings = {}
+    for key in current_reviews(folder):
+        ratings.setdefault(key[0], []).append(key[3])
+    cells = {(None, None): []}
+    for film, body in films.items():
+        day = body.get("release_date")
+        months = [None] + ([dt.date.fromisoformat(day).replace(day=1)] if day else [])
+        for genre in [None, *(g for g in genres[film] if names.get(g) is not None)]:
+            for month in months:
+                cells.setdefault((genre, month), []).append(film)
+    out = {}
+    for key, members in cells.items():
+        given = [x for f in members for x in ratings.get(f, [])]
+        rated = [x for x in given if x is not None]
+        out[key] = (names.get(key[0]), len(members), float(sum(films[f].get("revenue") or 0 for f in members)), len(given),
+                    sum(rated) / len(rated) if rated else None)
     return out
 
 
