@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm import exact_copies as copies
-from reelhouse.llm import language_model, licenses, near_vectors, ngram_join, packing, quality, sampled_pieces, token_files
+from reelhouse.llm import decontamination, language_model, licenses, near_vectors, ngram_join, packing, quality, sampled_pieces, token_files, word_runs
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -80,3 +80,29 @@ def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of all that share its text: the last."""
     return copies.exact_copies(read(spark, folder, "documents"), keep="largest")
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs and its longest one, with digests of all runs and of the text without repeats."""
+    found = word_runs.find_word_runs(docs)
+    # The longest run; of several the first, then the one of the smallest period.
+    order = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    found = found.withColumn("longest", F.array_max(order))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark's items, and of which items."""
+    found = decontamination.find_benchmarks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    found = found.withColumn("n_hit", n_hit)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -25,9 +25,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+_EXACT[SPACE] = 0
+_BYTE = _EXACT.copy()
 _BYTE[65:91] = _BYTE[97:123]
-_BYTE[SPACE] = 0
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
@@ -84,11 +85,11 @@ def spans(data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray | None
     return starts, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One hash per word, of its bytes from its start to the next space or word."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, fold: bool = True) -> np.ndarray:
+    """One hash per word, of its bytes from its start to the next space or word; A-Z count as a-z if ``fold``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    values = _BYTE[data]
+    values = (_BYTE if fold else _EXACT)[data]
     values *= powers("up", len(data))[: len(data)]
     return mix(np.add.reduceat(values, starts) * powers("down", len(data))[starts])
 
