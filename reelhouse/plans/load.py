@@ -39,24 +39,21 @@ BATCH = "batch_id"
 
 
 def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame, batch_ids: list[int],
-            parent_first: dict[str, DataFrame], checks: bool) -> DataFrame:
+            parent_first: dict[str, DataFrame]) -> DataFrame:
     """Candidate rows of all batches with their status and reject reason."""
     cols = S.warehouse_columns(table)
     rows = conform(candidates, table, keep=[BATCH]).join(F.broadcast(order), BATCH)
-    if checks:
-        flagged, flag_cols = constraint_flags(rows, table, by=[BATCH])
-        rows = flagged.drop(*flag_cols)
-        for child, col, parent, pcol in S.FOREIGN_KEYS:
-            if child != table:
-                continue
-            first = parent_first[parent].select(F.col(pcol).alias(col), F.col("_first").alias("_parent_first"))
-            rows = rows.join(first, col, "left")
-            missing = F.col(col).isNotNull() & (F.col("_parent_first").isNull()
-                                                | (F.col("_parent_first") > F.col("_seq")))
-            rows = rows.withColumn("_constraint", F.coalesce(
-                "_constraint", F.when(missing, F.lit("foreign_key")))).drop("_parent_first")
-    else:
-        rows = rows.withColumn("_constraint", F.lit(None).cast("string"))
+    flagged, flag_cols = constraint_flags(rows, table, by=[BATCH])
+    rows = flagged.drop(*flag_cols)
+    for child, col, parent, pcol in S.FOREIGN_KEYS:
+        if child != table:
+            continue
+        first = parent_first[parent].select(F.col(pcol).alias(col), F.col("_first").alias("_parent_first"))
+        rows = rows.join(first, col, "left")
+        missing = F.col(col).isNotNull() & (F.col("_parent_first").isNull()
+                                            | (F.col("_parent_first") > F.col("_seq")))
+        rows = rows.withColumn("_constraint", F.coalesce(
+            "_constraint", F.when(missing, F.lit("foreign_key")))).drop("_parent_first")
     # Keyless rows are told apart by a digest of all columns: it moves less than their texts do, and a
     # film with very many reviews spreads over all tasks.
     key = S.PRIMARY_KEYS.get(table)
@@ -73,21 +70,18 @@ def _decide(wh: Warehouse, table: str, candidates: DataFrame, order: DataFrame,
                        F.col("_constraint").alias("reason"), status.alias("_status"))
 
 
-def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[int],
-                 checks: bool = True) -> DataFrame:
+def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[int]) -> DataFrame:
     """Load the eight tables of several batches, in the order of ``batch_ids``.
 
     ``tables`` carry a ``batch_id`` column. Returns loaded, skipped and
-    rejected counts per batch and table. With ``checks=False`` rows are only
-    de-duplicated against the store (insert-only, skip what is stored), as a
-    stream sink does for partial input whose parents may still be on their way.
+    rejected counts per batch and table.
     """
     spark = wh.spark
     wh.begin()
     order = spark.createDataFrame([(b, i + 1) for i, b in enumerate(batch_ids)], f"{BATCH} BIGINT, _seq INT")
     parent_first, decided = {}, []
     for table in S.WAREHOUSE_TABLES:
-        tagged = _decide(wh, table, tables[table], order, batch_ids, parent_first, checks).persist(
+        tagged = _decide(wh, table, tables[table], order, batch_ids, parent_first).persist(
             StorageLevel.MEMORY_AND_DISK)
         decided.append((table, tagged))
         loaded = tagged.where(F.col("_status") == "loaded")
@@ -123,7 +117,7 @@ def load_batches(wh: Warehouse, tables: dict[str, DataFrame], batch_ids: list[in
     return counts
 
 
-def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int, checks: bool = True) -> DataFrame:
+def load_batch(wh: Warehouse, tables: dict[str, DataFrame], batch_id: int) -> DataFrame:
     """Load the eight tables of one batch; returns loaded, skipped and rejected counts per table."""
     tagged = {t: df.withColumn(BATCH, F.lit(batch_id).cast("bigint")) for t, df in tables.items()}
-    return load_batches(wh, tagged, [batch_id], checks).drop(BATCH)
+    return load_batches(wh, tagged, [batch_id]).drop(BATCH)

@@ -33,7 +33,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFra
     return out
 
 
-def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([tables[n].agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table_name"), "rows") for n in S.WAREHOUSE_TABLES])
 
@@ -51,7 +51,7 @@ def transformed_tables(spark: SparkSession, root: str, work: str | None = None)
 
 def transform_all(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each of the eight warehouse tables built from all input as one batch."""
-    return _counts(transformed_tables(spark, root))
+    return table_counts(transformed_tables(spark, root))
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create the eight tables, write the built rows with declared types, and describe the stored columns."""
+    """Create the eight tables, write the built rows, and describe the columns as the written files declare them."""
     work = Z.new_work_dir(spark, "conform")
     wh = Warehouse(spark, os.path.join(work, "warehouse"))
     wh.conform_tables()
@@ -72,11 +72,9 @@ def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     load_batch(wh, tables, 1)
     rows = []
     for table in S.WAREHOUSE_TABLES:
-        stored = wh.read(table).schema
-        limits = {c: n for c, _, n in S.WAREHOUSE_COLUMNS[table]}
-        for pos, field in enumerate(stored.fields, start=1):
+        for pos, field in enumerate(wh.stored_schema(table), start=1):
             rows.append((table, field.name, pos, field.dataType.simpleString().upper().replace("INTEGER", "INT"),
-                         limits.get(field.name), S.PRIMARY_KEYS.get(table) == field.name))
+                         field.metadata.get("max_length"), field.metadata.get("key", False)))
     return spark.createDataFrame(rows, "table_name STRING, column_name STRING, position INT, data_type STRING, "
                                        "max_length INT, key_column BOOLEAN")
 
@@ -177,7 +175,7 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                      .agg(F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("candidates"))
                      .select(F.lit(table).alias("table_name"), "candidates"))
     candidates = _union([keyless] + keyed)
-    built = _counts(tables)
+    built = table_counts(tables)
     return (candidates.join(built, "table_name").join(counts, "table_name")
             .select("table_name", "candidates", (F.col("candidates") - F.col("rows")).alias("duplicates"),
                     "rejected", "loaded")

@@ -49,6 +49,16 @@ def write_partition(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def described(df: DataFrame, table: str) -> DataFrame:
+    """The DataFrame with each column's text length limit and whether it is the table's key, which Parquet files keep."""
+    for name, _, limit in S.WAREHOUSE_COLUMNS[table]:
+        details = {"max_length": limit} if limit else {}
+        if S.PRIMARY_KEYS.get(table) == name:
+            details["key"] = True
+        df = df.withMetadata(name, details)
+    return df
+
+
 class BatchStore:
     """A folder of Parquet tables whose rows belong to batches that become visible whole or not at all."""
 
@@ -115,7 +125,12 @@ class Warehouse(BatchStore):
         for table in tables:
             existing = self.all_rows(table, S.warehouse_schema(table))
             if not existing.inputFiles():
-                self.spark.createDataFrame([], existing.schema).write.mode("append").parquet(self.path(table))
+                described(self.spark.createDataFrame([], existing.schema), table).write.mode("append").parquet(self.path(table))
+
+    def stored_schema(self, table: str) -> T.StructType:
+        """A table's columns as its files declare them, with the details of ``described``; the files must exist."""
+        stored = self.spark.read.parquet(self.path(table)).schema
+        return T.StructType([f for f in stored if f.name not in ("attempt", "batch_id")])
 
     def read(self, table: str, but: list[int] | None = None) -> DataFrame:
         """Visible rows of a table, leaving out the batches ``but``."""
@@ -123,11 +138,11 @@ class Warehouse(BatchStore):
 
     def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append one batch's rows, matched by column name and cast to the declared types."""
-        self.write(table, conform(rows, table).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self.write(table, described(conform(rows, table), table).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def append_batches(self, table: str, rows: DataFrame) -> None:
         """Append rows of several batches (a ``batch_id`` column)."""
-        self.write(table, conform(rows, table, keep=[F.col("batch_id").cast("bigint")]))
+        self.write(table, described(conform(rows, table, keep=[F.col("batch_id").cast("bigint")]), table))
 
     def rejects(self) -> DataFrame:
         return self.committed_rows("_rejects", REJECTS_SCHEMA)

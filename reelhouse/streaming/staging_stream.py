@@ -4,26 +4,27 @@ Both jobs read landing folders with Structured Streaming (declared schemas,
 a checkpoint of processed files, ``availableNow`` triggers) and handle each
 micro-batch in ``foreachBatch``:
 
+* a micro-batch is read, parsed and appended once, and reads nothing that earlier
+  ones stored, so the work grows with the input alone;
 * every write of micro-batch ``k`` goes to partitions keyed by ``k`` and
   replaces them, so a micro-batch replayed after a crash rewrites its own
   output instead of adding to it;
-* state (staged rows, stream statistics) lives in those Parquet partitions,
-  not in executor memory, and a restarted query resumes from its checkpoint.
+* state lives in those Parquet partitions, not in executor memory, and a
+  restarted query resumes from its checkpoint.
 
 There is no watermark: pages stored long after they were fetched still count.
 
-``stream_staging_load`` keeps the warehouse equal to building all input seen
-so far as one batch. Each micro-batch stages its rows, then rebuilds only the
-keys it touched: the films, people and reviews whose inputs arrived in this
-micro-batch, with reviews of not-yet-known films held in staging until their
-film's details arrive. The warehouse sink is insert-only and skips stored
-keys and rows, so arrival order (response ids increase with arrival) keeps
-the first-arrived version of every film and person.
+Rows that belong together may arrive in any order and in different micro-batches: a
+review before its film's details, a person before the credits that name them, a film
+under a new id. So staged rows are merged when the stream has caught up: the eight
+tables are then built from all staged rows, as from one batch. Until its film's
+details arrive, a review waits in staging under its site id.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +34,10 @@ from reelhouse.operators import pages as P
 from reelhouse.operators import tables as TB
 from reelhouse.operators.tracking import REVIEW_IDENTITY
 from reelhouse.plans.ingest import staged_columns
-from reelhouse.plans.load import load_batch
+from reelhouse.plans.load_jobs import table_counts, write_tables
 from reelhouse.session import ship_package
 from reelhouse.sources import payloads as J
-from reelhouse.sources.warehouse import Warehouse, read_or_empty, write_partition
+from reelhouse.sources.warehouse import read_or_empty, write_partition
 
 _FIELD_TYPES = {f.name: f.dataType for t in ("review_pages", "api_payloads") for f in S.RAW_SCHEMAS[t].fields}
 
@@ -99,9 +100,9 @@ class StreamStaging:
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         write_partition(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.path(name))
 
-    def read(self, name: str, upto: int) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         schema = S.STAGING_SCHEMAS[STREAM_COLLECTIONS[name]] + ", batch_id BIGINT"
-        return read_or_empty(self.spark, self.path(name), schema).where(F.col("batch_id") <= upto)
+        return read_or_empty(self.spark, self.path(name), schema)
 
 
 def stage_micro_batch(staging: StreamStaging, batch: DataFrame, batch_id: int) -> None:
@@ -121,55 +122,13 @@ def stage_micro_batch(staging: StreamStaging, batch: DataFrame, batch_id: int) -
                       batch_id)
 
 
-def touched_tables(staging: StreamStaging, batch_id: int) -> dict[str, DataFrame]:
-    """Warehouse candidates for the keys one micro-batch touched, built from all staging so far."""
-    def now(name: str) -> DataFrame:
-        return staging.read(name, batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def upto(name: str) -> DataFrame:
-        return staging.read(name, batch_id).drop("batch_id")
-
-    details_all = upto("movie_details")
-    new_ids = now("movie_details").select("id").distinct()
-    details = details_all.join(new_ids, "id", "left_semi")
-    people_all = upto("people")
-    cast_all = upto("movie_actor_credits")
-    crew_all = upto("movie_director_credits")
-    touched_people = now("people").select("id").unionByName(
-        now("movie_actor_credits").select("id")).unionByName(now("movie_director_credits").select("id")).distinct()
-    cast_ids = cast_all.where(F.col("id").isNotNull()).select("id").distinct()
-    crew_ids = crew_all.where(F.col("id").isNotNull()).select("id").distinct()
-    people = people_all.join(touched_people, "id", "left_semi")
-    films = TB.film_map(details_all)
-    touched_films = now("movie_reviews").select("imdb_id").unionByName(
-        now("movie_details").select("imdb_id")).distinct()
-    reviews = upto("movie_reviews").join(touched_films, "imdb_id", "left_semi")
-    return {
-        "genre": TB.build_genre(now("movie_genres")),
-        "movie": TB.build_movie(details),
-        "movie_genre": TB.build_movie_genre(details),
-        "actor": TB.build_actor(people.join(cast_ids, "id", "left_semi")),
-        "director": TB.build_director(people.join(crew_ids, "id", "left_semi")),
-        "movie_cast": TB.build_movie_cast(now("movie_actor_credits")),
-        "movie_direction": TB.build_movie_direction(now("movie_director_credits")),
-        "review": TB.build_review(reviews, films),
-    }
-
-
-def staging_load_handler(spark: SparkSession, work: str):
-    """The ``foreachBatch`` body of the staging load, and the warehouse it writes.
-
-    Handling micro-batch ``k`` twice (a replay after a crash) rewrites the
-    same staging and warehouse partitions and leaves the result unchanged.
-    """
-    staging = StreamStaging(spark, os.path.join(work, "staging"))
-    wh = Warehouse(spark, os.path.join(work, "warehouse"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        stage_micro_batch(staging, batch, batch_id)
-        load_batch(wh, touched_tables(staging, batch_id), batch_id, checks=False)
-
-    return handle, wh
+def staged_tables(staging: StreamStaging) -> dict[str, DataFrame]:
+    """The eight warehouse tables, built from all rows staged so far."""
+    rows = {name: staging.read(name).drop("batch_id") for name in STREAM_COLLECTIONS}
+    people = rows.pop("people")
+    for role, credits in (("actor", rows["movie_actor_credits"]), ("director", rows["movie_director_credits"])):
+        rows[f"{role}_details"] = people.join(credits.where(F.col("id").isNotNull()).select("id").distinct(), "id", "left_semi")
+    return TB.build_tables(TB.Batch.conformed(rows))
 
 
 def envelopes(pages: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -178,19 +137,19 @@ def envelopes(pages: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def stream_staging_load(spark: SparkSession, landing: str, work: str, max_files: int = 1) -> DataFrame:
-    """Load every file that has landed, micro-batch by micro-batch; returns the warehouse row counts.
+    """Stage every file that has landed, micro-batch by micro-batch, then write the eight tables; their row counts.
 
     Calling it again later picks up only files that landed since (the
-    checkpoint under ``work`` records what was processed).
+    checkpoint under ``work`` records what was processed) and writes the tables anew.
     """
     ship_package(spark)
-    handle, wh = staging_load_handler(spark, work)
-
-    query = (raw_stream(spark, landing, max_files).writeStream.foreachBatch(handle)
+    staging = StreamStaging(spark, os.path.join(work, "staging"))
+    query = (raw_stream(spark, landing, max_files).writeStream
+             .foreachBatch(lambda batch, batch_id: stage_micro_batch(staging, batch, batch_id))
              .option("checkpointLocation", os.path.join(work, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return wh.table_counts()
+    return table_counts(write_tables(staged_tables(staging), os.path.join(work, "tables", uuid.uuid4().hex)))
 
 
 # ------------------------------------------------------------ review stats
@@ -201,20 +160,16 @@ def stream_review_stats(spark: SparkSession, landing: str, work: str, max_files:
     state = os.path.join(work, "state")
     fetch_path, review_path = os.path.join(state, "fetches"), os.path.join(state, "reviews")
     fetch_schema = "imdb_id STRING, fetch_id BIGINT, fetched_at TIMESTAMP, batch_id BIGINT"
-    review_schema = ("imdb_id STRING, summary STRING, text STRING, rating STRING, author STRING, date DATE, "
-                     "helpful BIGINT, not_helpful BIGINT, batch_id BIGINT")
+    review_schema = "imdb_id STRING, digest STRING, batch_id BIGINT"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.select("page_id", "fetch_id", "run_id", "imdb_id", "page_no", "fetched_at", "html")
         fetches = pages.groupBy("imdb_id", "fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
+        # Digests tell reviews apart, so that counting them later moves no texts.
         reviews = P.review_fields(P.review_blocks(P.review_pages_read(pages))).select(
-            "imdb_id", *REVIEW_IDENTITY).distinct()
-        earlier_reviews = read_or_empty(spark, review_path, review_schema).where(F.col("batch_id") < batch_id)
-        new_reviews = reviews.join(earlier_reviews.drop("batch_id"),
-                                   [reviews[c].eqNullSafe(earlier_reviews[c]) for c in ["imdb_id", *REVIEW_IDENTITY]],
-                                   "left_anti")
+            "imdb_id", TB.row_digest(REVIEW_IDENTITY).alias("digest")).distinct()
         write_partition(fetches.withColumn("batch_id", F.lit(batch_id).cast("bigint")), fetch_path)
-        write_partition(new_reviews.withColumn("batch_id", F.lit(batch_id).cast("bigint")), review_path)
+        write_partition(reviews.withColumn("batch_id", F.lit(batch_id).cast("bigint")), review_path)
 
     pages = (spark.readStream.schema(S.RAW_SCHEMAS["review_pages"]).option("maxFilesPerTrigger", max_files)
              .parquet(os.path.join(landing, "review_pages")))
@@ -226,6 +181,6 @@ def stream_review_stats(spark: SparkSession, landing: str, work: str, max_files:
     reviews = read_or_empty(spark, review_path, review_schema)
     per_film = fetches.groupBy("imdb_id").agg(F.countDistinct("fetch_id").alias("fetches"),
                                               F.max("fetched_at").alias("last_fetched_at"))
-    counted = reviews.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("reviews"))
+    counted = reviews.select("imdb_id", "digest").distinct().groupBy("imdb_id").agg(F.count(F.lit(1)).alias("reviews"))
     return per_film.join(counted, "imdb_id", "left").select(
         "imdb_id", "fetches", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"), "last_fetched_at")

@@ -109,3 +109,16 @@ def test_rejected_rows_keep_their_reason_and_content(spark):
     assert broken == [("genre", "duplicate_key", "A"), ("genre", "duplicate_key", "x" * 21), ("genre", "too_long", "x" * 21)]
     orphans = [(r["column_name"], r["missing_id"], json.loads(r["row"])) for r in Q.orphan_rows(tables).collect()]
     assert orphans == [("genre_id", 7, {"movie_id": 10, "genre_id": 7})]
+
+
+def test_written_files_declare_types_keys_and_lengths(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.conform_tables()
+    load_batch(wh, _tables(spark, movie=[_movie(10)]), 1)
+    for table in S.WAREHOUSE_TABLES:
+        stored = [(f.name, f.dataType.simpleString(), f.metadata.get("max_length"), f.metadata.get("key", False)) for f in wh.stored_schema(table)]
+        assert stored == [(f.name, f.dataType.simpleString(), limit, S.PRIMARY_KEYS.get(table) == f.name)
+                          for f, (_, _, limit) in zip(S.warehouse_schema(table), S.WAREHOUSE_COLUMNS[table], strict=True)]
+    wrong = Warehouse(spark, str(tmp_path / "wrong"))
+    wrong.write("genre", spark.createDataFrame([("1", "Drama", 1)], "genre_id STRING, name STRING, batch_id BIGINT"))
+    assert wrong.stored_schema("genre")["genre_id"].dataType.simpleString() == "string"
