@@ -38,11 +38,24 @@ NAMES = {
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPLv2.1"],
+    "CC-BY-3.0": ["CC BY 3.0"],
+    "CC-BY-SA-3.0": ["CC BY-SA 3.0"],
+    "ISC": ["ISC License", "ISC licence"],
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License", "0BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, version 1.0", "Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License - v 2.0"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, version 1.0", "Boost Software License - version 1.0"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
 }
+# Names that are too short to state a licence by themselves, but do so in a notice.
+SHORT_NAMES = {"MIT": ["MIT"], "Apache-2.0": ["Apache 2.0", "Apache-2.0"], "ISC": ["ISC"], "MPL-2.0": ["MPL 2.0"], "EPL-2.0": ["EPL 2.0"], "EPL-1.0": ["EPL 1.0"], "BSL-1.0": ["BSL 1.0"], "Zlib": ["zlib"], "0BSD": ["0BSD"]}
 # The GNU licences: name, version and the dates in the titles of their texts.
 GNU = {
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
@@ -51,11 +64,18 @@ for _spdx, (_name, _version, _) in GNU.items():
     NAMES[_spdx] += [f"{_name} {_version}.0", f"{_name} (GPL) version {_version}", f"{_name} ({_short}) version {_version}", f"{_short} {_version}.0 license", f"{_short} version {_version} license", f"{_short}-{_version}.0"]
     NAMES[_spdx] += [f"{n} {more}" for n in NAMES[_spdx] for more in ("or later", "or any later version", "or (at your option) any later version", "only")]
     NAMES[_spdx] += [f"version {_version} of the {_name}"]
-# The Creative Commons licences: the end of their address, and their long names' middle.
-COMMONS = {"CC-BY-4.0": ("by", "Attribution"), "CC-BY-SA-4.0": ("by-sa", "Attribution-ShareAlike"), "CC-BY-NC-4.0": ("by-nc", "Attribution-NonCommercial")}
-for _spdx, (_code, _name) in COMMONS.items():
-    NAMES[_spdx] += [f"Creative Commons {_name} 4.0 International", f"Creative Commons {_name} 4.0 License", f"Creative Commons {_name} 4.0 International Public License"]
-    NAMES[_spdx] += [f"CC {_code} 4.0 license", f"CC {_code} 4.0 International", f"Creative Commons {_name} 4.0 International License (CC {_code} 4.0)"]
+# The Creative Commons licences: the end of their address, their long names' middle, their version and its kind.
+COMMONS = {
+    "CC-BY-4.0": ("by", "Attribution", "4.0", "International"),
+    "CC-BY-SA-4.0": ("by-sa", "Attribution-ShareAlike", "4.0", "International"),
+    "CC-BY-NC-4.0": ("by-nc", "Attribution-NonCommercial", "4.0", "International"),
+    "CC-BY-3.0": ("by", "Attribution", "3.0", "Unported"),
+    "CC-BY-SA-3.0": ("by-sa", "Attribution-ShareAlike", "3.0", "Unported"),
+}
+for _spdx, (_code, _name, _version, _kind) in COMMONS.items():
+    _long = f"Creative Commons {_name} {_version}"
+    NAMES[_spdx] += [f"{_long} {_kind}", f"{_long} License", f"{_long} {_kind} License", f"{_long} {_kind} Public License"]
+    NAMES[_spdx] += [f"CC {_code} {_version} license", f"CC {_code} {_version} {_kind}", f"{_long} {_kind} License (CC {_code} {_version})"]
 # Openings of a notice that names its licence.
 VERBS = ["Licensed", "Released", "Distributed", "Available", "Made available", "Published", "Provided", "Shared", "Offered", "Open-sourced", "Dual-licensed"]
 OPENINGS = ["", *(f"{v} under{w}" for v in VERBS for w in ("", " the", " a", " an", " the terms of the", " the terms and conditions of the", " the conditions of the"))]
@@ -95,10 +115,17 @@ NOTICES = [
     ("Apache-2.0", ["you may not use this file except in compliance with the License.", "You may obtain a copy of the License at", "http://www.apache.org/licenses/LICENSE-2.0"]),
     ("Apache-2.0", ["Apache License Version 2.0, January 2004"]),
     ("MPL-2.0", ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
+    *(
+        (k, [f"Permission to use, copy, modify, {more}distribute this software for any purpose with or without fee is hereby granted{end}"])
+        for k, end in (("ISC", ", provided that the above copyright notice and this permission notice appear in all copies."), ("0BSD", "."))
+        for more in ("and/or ", "and ")
+    ),
+    ("Zlib", ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"]),
     ("CC0-1.0", ["has waived all copyright and related or neighboring rights to this work."]),
     ("CC0-1.0", ["To view a copy of this license, visit http://creativecommons.org/publicdomain/zero/1.0/"]),
     *((k, [f"GNU {n[4:]} Version {v}, {date}"]) for k, (n, v, date) in GNU.items()),
-    *((k, [f"To view a copy of this license, visit {w}creativecommons.org/licenses/{c}/4.0/"]) for k, (c, _) in COMMONS.items() for w in ("http://", "https://", "http://www.", "https://www.")),
+    *((k, [f"To view a copy of this license, visit {w}creativecommons.org/licenses/{c}/{v}/"]) for k, (c, _, v, _) in COMMONS.items() for w in ("http://", "https://", "http://www.", "https://www.")),
 ]
 for _spdx, (_name, _version, _) in GNU.items():
     for _begin in ("you can redistribute it and/or modify it under the terms of", "you may redistribute it and/or modify it under the terms of", "you can redistribute it and/or modify them under the terms of"):
@@ -107,6 +134,8 @@ for _spdx, (_name, _version, _) in GNU.items():
                 NOTICES.append((_spdx, [f"{_begin} the {_name} as published by the Free Software Foundation, {_which}{_later}."]))
         for _later in ("", ", or (at your option) any later version", " or later", " only"):
             NOTICES += [(_spdx, [f"{_begin} the {_name} version {_version}{by}{_later}."]) for by in ("", " as published by the Free Software Foundation")]
+# What SPDX marks may add to a licence.
+EXCEPTIONS = ["LLVM-exception", "Classpath-exception-2.0", "GCC-exception-3.1", "Linux-syscall-note"]
 # Known sentences that state none of these licences, but set a text apart from theirs.
 OTHERS = ["All advertising materials mentioning features or use of this software must display the following acknowledgement:"]
 # Parts that hold a name of the writer's choice, and what they are read as.
@@ -115,14 +144,19 @@ _FILLED = [
     (re.compile(r"\bthis\W+software\W+is\W+provided\W+by\b.{1,300}?\bas\W+is\b", re.S), "this software is provided by the copyright holders and contributors as is"),
     (re.compile(r"\bhas\W+waived\W+all\W+copyright\W+and\W+related\W+or\W+neighboring\W+rights\W+to\b[^.]{1,300}\."), "\n\nhas waived all copyright and related or neighboring rights to this work."),
 ]
+# A notice that offers a choice of two licences, or both: what it says before them, and each.
+_CHOICE = re.compile(
+    rf"((?:[^.]{{0,80}}\s)?(?:{'|'.join(v.lower() for v in VERBS)})\s+under)\s+(?:the\s+terms\s+of\s+)?(?:either(?:\s+of)?|both)\s+"
+    r"([^;]{3,80}?)\s+(?:or|and)\s+([^;]{3,80}?)(?=,?\s+at\s+your\s+option|[.!]?\s*\n[^a-z0-9\n]*\n|[.!](?:\s|$)|$)"
+)
 # A version's number behind "v", as in "v. 2.0" and "GPLv3".
 _VERSION = re.compile(r"(?:\bv(?:ersion|er)?|(?<=gpl)v)[.\s]*(?=\d)")
 # Every known sentence holds this pattern; other sentences need no lookup.
-HINT = "licen[sc]|cc[^a-z0-9]*(by|0)|gpl|software|redistribution|copyright|creative"
+HINT = r"licen[sc]|cc[^a-z0-9]*(by|0)|gpl|software|redistribution|copyright|creative|\b(mit|apache|isc|mpl|epl|bsl|zlib|0bsd)\b"
 # Sentences end at these marks, and at lines without letters and digits.
 _ENDS = re.compile(r"""(?<![ (]v)[.!?]+["')\]*_]*\s+|\n[^a-z0-9\n]*(?=\n)""")
 # Inside a sentence, a statement may begin or end here, or go on.
-_JOINTS = re.compile(r"(?:^|\n)[^a-z0-9\n]*(?:[0-9]{1,2}|[a-z])\)\s+|[\n\r]+|[;:]\s+")
+_JOINTS = re.compile(r"(?:^|\n)[^a-z0-9\n]*(?:[0-9]{1,2}|[a-z])\)\s+|[\n\r]+|[;:]\s+|[\s,(–—-]+(?=see\b)")
 
 
 def filled(text: str) -> str:
@@ -130,6 +164,8 @@ def filled(text: str) -> str:
     text = text.lower()
     for pattern, plain in _FILLED:
         text = pattern.sub(plain, text)
+    if "either" in text or "both" in text:
+        text = _CHOICE.sub(r"\1 \2.\n\n\1 \3.\n\n", text)
     return text
 
 
@@ -142,7 +178,8 @@ def rules() -> list[tuple[str, list[str]]]:
     """Licence and normalised sentences, in order, of every rule."""
     notices = [(spdx, [f"{o} {name} {e}"]) for spdx, names in NAMES.items() for name in names for o in OPENINGS for e in ENDINGS]
     ids = [(spdx, f"{spdx}{more}") for spdx in NAMES for more in ("", *(["-only", "-or-later"] if spdx in GNU else []))]
-    marks = [(spdx, [f"SPDX-License-Identifier: {own}"]) for spdx, own in ids]
+    notices += [(spdx, [f"{o} {name} {e}"]) for spdx, names in SHORT_NAMES.items() for name in names for o in OPENINGS[1:] for e in ENDINGS]
+    marks = [(spdx, [f"SPDX-License-Identifier: {own}{more}"]) for spdx, own in ids for more in ("", *(f" WITH {e}" for e in EXCEPTIONS))]
     for a, first in ids:
         for b, second in ids:
             marks += [(spdx, [f"SPDX-License-Identifier: {first} {word} {second}"]) for word in ("OR", "AND") for spdx in (a, b)]

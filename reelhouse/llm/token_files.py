@@ -52,7 +52,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     ``docs`` needs ``doc_id`` (unique long) and ``text``; null counts as empty, other
     columns are ignored. ``end_id`` follows every text. ``tokenizer`` is the path of
     a lower-casing word tokenizer on all executors. ``folder`` must not exist yet.
+    Ids, that of the end too, lie below 65536. Rows without a ``doc_id`` are left out.
     """
+    if not 0 <= end_id < 1 << 16:
+        raise ValueError(f"an end id lies between 0 and 65535, not at {end_id}")
     spark = docs.sparkSession
     ship_package(spark)
     work = new_work_dir(spark, "token-files")
@@ -62,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         encoder, start = word_tokenizer(tokenizer), 0
         for batch in words.slices(batches, "text"):
             ids, bounds = encoder.encode(batch.column("text"))
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u2" if max(end_id, 0) < 65536 else "<u4")
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u2")
             sizes = np.diff(bounds) + 1
             columns = [[TaskContext.get().partitionId()], [start], [batch.column("doc_id").to_numpy().tobytes()], [sizes.tobytes()], [ids.tobytes()]]
             kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]

@@ -428,6 +428,19 @@ def test_standard_notices(spark):
         "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
         "Ask whether it is licensed under the MIT License. Nothing here is licensed under the MIT License.": [],
         "This library is not licensed under the MIT License.": [],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "It is licensed under the ISC licence (see COPYING).": ["ISC"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "This crate is released under both the MIT License and the\nApache License 2.0.\nThanks.": ["Apache-2.0", "MIT"],
+        "This crate is not licensed under either the MIT License or the Apache License 2.0.": [],
+        GNU_NOTICE.format(lesser, "2.1").replace("program", "library"): ["LGPL-2.1"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
+        "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        "/* SPDX-License-Identifier: ISC */": ["ISC"],
+        "# SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"],
+        "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0"],
+        "He works at MIT. Available under the counter, either fresh or frozen.": [],
     }
     assert dict(zip(want, licenses_of(spark, list(want)), strict=True)) == want
 
