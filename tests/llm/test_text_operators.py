@@ -125,6 +125,18 @@ def test_exact_copies(docs, texts, keep):
     assert exact_copies.without_copies(docs, keep).columns == docs.columns
 
 
+def test_text_of_a_third_of_all_rows(spark):
+    """One text has too many rows for one range; each row still meets all its copies."""
+    rows = [(i, "common" if i % 3 == 0 else f"text {i // 2}") for i in range(-900, 2100)]
+    for keep, best in (("smallest", min), ("largest", max)):
+        groups: dict[str, list[int]] = {}
+        for i, text in rows:
+            groups.setdefault(text, []).append(i)
+        got = exact_copies.exact_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), keep).collect()
+        assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in got} == {(i, best(groups[t]), len(groups[t]), i == best(groups[t])) for i, t in rows}
+        assert len(got) == len(rows)
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     """A row stored twice counts twice and stays once; rows without an id are filtered like others."""
     long = " ".join(f"w{i}" for i in range(100))
