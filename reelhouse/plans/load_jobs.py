@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse import session as Z
 from reelhouse.operators import quality as Q
+from reelhouse.operators import reports as R
 from reelhouse.operators import tables as TB
+from reelhouse.operators import updates as U
 from reelhouse.plans.build_jobs import _raw
-from reelhouse.plans.ingest import batch_from_raw
+from reelhouse.plans.ingest import all_review_fields, batch_from_raw
 from reelhouse.plans.load import load_batch
 from reelhouse.sources import payloads as J
 from reelhouse.sources.warehouse import Warehouse, read_or_empty
@@ -63,6 +65,24 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return _union(loads).select("table_name", "load", "loaded", "skipped", "rejected")
 
 
+def update_all_films(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Give every stored film, its people, links and reviews their newest values; what changed in each table.
+
+    ``home`` holds the ``warehouse`` to update; without it, all input is loaded into a new one
+    first. Films that aren't stored are not added.
+    """
+    raw = _raw(spark, root)
+    work = Z.new_work_dir(spark, "update")
+    fields = Z.materialize(all_review_fields(raw), os.path.join(work, "reviews"))
+    wh = Warehouse(spark, os.path.join(home or work, "warehouse"))
+    if home is None:
+        load_batch(wh, write_tables(TB.build_tables(batch_from_raw(raw, fields)), os.path.join(work, "tables")), 1)
+    films = wh.read("movie").select("movie_id")
+    newest = U.newest_responses(raw.api_payloads, films, os.path.join(work, "newest"))
+    reviews = R.current_reviews(fields, TB.film_map(J.decode_movie_details(raw.api_payloads))).drop("fetches")
+    return spark.createDataFrame(U.update_warehouse(wh, newest, reviews), U.COUNTS)
+
+
 def conform_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the eight tables, write the built rows, and describe the columns as the written files declare them."""
     work = Z.new_work_dir(spark, "conform")

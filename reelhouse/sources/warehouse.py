@@ -116,6 +116,10 @@ class BatchStore:
             rows = rows.where(~F.col("batch_id").isin(but))
         return rows.where(F.concat_ws("/", "attempt", "batch_id").isin(self.committed())).drop("attempt")
 
+    def written(self, name: str, schema: T.StructType | str) -> DataFrame:
+        """What this attempt has written to a table so far, not committed yet."""
+        return self.all_rows(name, schema).where(F.col("attempt") == self.attempt).drop("attempt")
+
 
 class Warehouse(BatchStore):
     """The eight tables, with the rejects and counts of each load."""
