@@ -25,7 +25,6 @@ from reelhouse.session import ship_package
 
 MARK = 0x2581  # stands for a space in pieces
 LITERAL = 0x110000  # that character itself in a text: no piece may match it
-LONGEST = 40  # longer runs without a space are cut, which keeps sums of products in range
 TABLE_BITS = 20
 
 
@@ -101,7 +100,7 @@ class PieceSampler:
         shares = self.lattice(sums, ends - size, size)
 
         owner = np.repeat(np.arange(len(texts)), np.diff(units))
-        seed = words.mix(keys.astype(np.int64).view(np.uint64) + np.uint64(1))[owner] + (np.arange(len(starts)) - units[owner]).astype(np.uint64) * np.uint64(64)
+        seed = words.mix(keys.astype(np.int64).view(np.uint64) + np.uint64(1))[owner] + (starts - bounds[owner]).astype(np.uint64)
         node, stop = ends[kind] - 1, (ends - size)[kind]
         count = np.zeros(len(starts), np.int64)
         steps = []
@@ -151,22 +150,19 @@ class PieceSampler:
 
     @staticmethod
     def cut(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Where units begin: at spaces after other characters, around line ends, and in long runs."""
+        """Where units begin: at spaces after other characters and around line ends."""
         begins = np.zeros(len(points), bool)
         space, line = points == MARK, points == 10
         begins[1:] = (space[1:] & ~space[:-1]) | line[1:] | line[:-1]
         begins[bounds[:-1][np.diff(bounds) > 0]] = True
-        starts = np.flatnonzero(begins)
-        sizes = np.diff(np.append(starts, len(points)))
-        parts = -(-sizes // LONGEST)
-        if parts.max() == 1:
-            return starts
-        return np.repeat(starts, parts) + (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST
+        return np.flatnonzero(begins)
 
     def lattice(self, sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """For each character, the cumulated shares of pieces of 1, 2, ... characters that end with it.
 
         Units come longest first, so those that reach a certain length are the first ones.
+        Only the ratios of sums count, so those still needed are scaled up now and then, which
+        keeps the sums of runs of any length in range.
         """
         place = np.arange(int(sizes.sum()))
         left = np.repeat(starts + sizes, sizes) - place
@@ -187,6 +183,8 @@ class PieceSampler:
             mass = ways[at, :k] * before
             total[at] = mass.sum(1)
             ways[at, :k] = mass / total[at][:, None]
+            if depth % self.longest == 0:
+                total[at[:, None] - np.arange(self.longest)] /= total[at][:, None]
         return np.cumsum(ways, axis=1, out=ways)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:

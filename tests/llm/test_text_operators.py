@@ -262,6 +262,33 @@ def test_pieces_follow_their_weights():
         assert abs(n / 40_000 - weight[k] / total) < 0.01
 
 
+def test_long_runs_are_one_lattice():
+    """In a long run without spaces the last piece follows the sums over all segmentations, taken here in logarithms."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer("piece_bpe_32k.model")
+    sampler, own = sampled_pieces.PieceSampler(path, sharpness=0.2), SentencePieceProcessor(model_file=path)
+    text = "standing" * 100
+    run = "\u2581" + text
+    sums = [0.0]
+    for end in range(1, len(run) + 1):
+        ways = {}
+        for start in range(max(0, end - sampler.longest), end):
+            piece = own.piece_to_id(run[start:end])
+            if piece != own.unk_id():
+                ways[piece] = sums[start] + np.log(sampler.weights[piece])
+        sums.append(np.logaddexp.reduce(list(ways.values())))
+    n = 3000
+    ids, bounds = sampler.encode([text] * n, np.arange(n))
+    last = Counter(ids[bounds[1:] - 1].tolist())
+    for piece, way in ways.items():
+        assert abs(last[piece] / n - np.exp(way - sums[-1])) < 0.04
+    places = np.cumsum(sampler.sizes[ids[: bounds[1]]])
+    assert own.decode(ids[: bounds[1]].tolist()) == text and places[-1] == len(text) + 1
+    across = sum(40 not in np.cumsum(sampler.sizes[ids[x:y]]) for x, y in zip(bounds[:-1], bounds[1:], strict=True))
+    assert across > n / 2
+
+
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE", 16)
     rng = np.random.default_rng(3)
