@@ -20,7 +20,8 @@ from reelhouse.llm.components import components, local_components
 from reelhouse.llm.groups import whole_groups
 from reelhouse.session import materialize, new_work_dir, ship_package
 
-TILE = 1024
+TILE = 4096  # vectors are sent to other tiles, so larger ones mean less shuffling
+BLOCK = 1024  # two tiles are compared block by block, which bounds a task's memory
 STEP = 16
 
 
@@ -112,18 +113,22 @@ def near_vectors(table: DataFrame, least: float = 0.93) -> DataFrame:
             ids, copies = (pair.column(c).to_numpy() for c in ("first_id", "copies"))
             x = rows_of(pair.column("vector"))
             own = pair.column("i")[0] == pair.column("j")[0]
-            left, right = np.flatnonzero(of_i), np.flatnonzero(of_i if own else ~of_i)
-            close = close_pairs(x[left], x[right], axes[x.shape[1]], least)
-            links = np.zeros(len(ids), np.int64)
-            if own:
-                np.fill_diagonal(close, False)
-            else:
-                links[right] = copies[left] @ close
-            links[left] = close @ copies[right]
-            a, b = np.nonzero(close)
-            root = local_components(len(ids), left[a], right[b])
-            some = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[root[some]]), pa.array(links[some])], ["a", "b", "links"])
+            lefts, rights = (np.split(rows, range(BLOCK, len(rows), BLOCK)) for rows in (np.flatnonzero(of_i), np.flatnonzero(of_i if own else ~of_i)))
+            for p, left in enumerate(lefts):
+                for q, right in enumerate(rights[p if own else 0 :]):
+                    close = close_pairs(x[left], x[right], axes[x.shape[1]], least)
+                    if not close.any():
+                        continue
+                    links = np.zeros(len(ids), np.int64)
+                    if own and q == 0:
+                        np.fill_diagonal(close, False)
+                    else:
+                        links[right] = copies[left] @ close
+                    links[left] = close @ copies[right]
+                    a, b = np.nonzero(close)
+                    root = local_components(len(ids), left[a], right[b])
+                    some = links > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[root[some]]), pa.array(links[some])], ["a", "b", "links"])
 
     kind = kinds.schema["label"].dataType.simpleString()
     item = kinds.schema["vector"].dataType.simpleString()
@@ -137,8 +142,8 @@ def near_vectors(table: DataFrame, least: float = 0.93) -> DataFrame:
     reach = float(np.sqrt(max(2 - 2 * least, 0))) + 1e-9  # unit vectors this similar are no further apart
     pairs = i.join(j, ["label", "size"]).where((F.col("i") <= F.col("j")) & (F.col("begin") - F.col("end") <= reach)).select("i", "j")
     pairs = pairs.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("tile"))
-    work = tiles.select("tile", "first_id", "copies", "vector").join(materialize(pairs, f"{folder}/pairs"), "tile")
-    found = work.repartition("i", "j").sortWithinPartitions("i", "j", "first_id").mapInArrow(compare, "a long, b long, links long")
+    work = tiles.select("tile", "place", "first_id", "copies", "vector").join(materialize(pairs, f"{folder}/pairs"), "tile")
+    found = work.repartition("i", "j").sortWithinPartitions("i", "j", "place").mapInArrow(compare, "a long, b long, links long")
     found = materialize(found, f"{folder}/links")
 
     links = found.groupBy("a").agg(F.sum("links").alias("links"))

@@ -291,6 +291,7 @@ def test_long_runs_are_one_lattice():
 
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE", 16)
+    monkeypatch.setattr(near_vectors, "BLOCK", 5)
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 20))
     x = np.concatenate([base, base[:15] + rng.normal(size=(15, 20)) * 0.3, base[:5], base[:20] * 2 + rng.normal(size=(20, 20)) * 0.6]).astype(np.float32)
