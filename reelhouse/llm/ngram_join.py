@@ -6,9 +6,9 @@ whole corpus, so sizes bound the work twice:
 
 1. Two sets of similarity t differ in at most D = (1-t)/(1+t) * (sizes' sum)
    columns. With the columns cut into more than D blocks, they agree in one block
-   at least. Documents that share no block are never compared. A set with more
-   than D filled blocks agrees in a filled one, so only sets with fewer also
-   offer their empty blocks, which very many sets share.
+   at least. Documents that share no block are never compared. Each set offers
+   only its D + 1 fullest blocks: a block of one column says little, and chance
+   alone lets very many sets share one.
 2. Documents connected by shared blocks form families. A passage that many texts
    quote can hold a family together, so families are first split: sets that differ
    in at most D columns also differ by at most D in how many columns they have in
@@ -54,9 +54,10 @@ def size_classes(percent: int, most: int = 1 << 40) -> np.ndarray:
 
 
 def block_keys(values: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Keys of the blocks of columns of one set, cut once for its own size class and once for the next.
+    """Keys of the fullest blocks of columns of one set, cut once for its own size class and once for the next.
 
-    Empty blocks have keys only where the filled ones are too few to prove that a similar set shares one.
+    Similar sets differ in at most ``differ`` blocks. At most that many can be fuller than the fullest
+    one that they share, so it is among the first ``differ + 1`` of both.
     """
     keys = []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(values), dtype=np.uint64)])
@@ -68,8 +69,7 @@ def block_keys(values: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarr
         cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         block = words.mix(content + words.mix(np.arange(blocks, dtype=np.uint64) + np.uint64(size_class << 40)))
-        filled = cuts[1:] > cuts[:-1]
-        keys.append(block[filled] if filled.sum() > differ else block)
+        keys.append(block[np.argsort(cuts[:-1] - cuts[1:], kind="stable")[: differ + 1]])
     return np.concatenate(keys)
 
 

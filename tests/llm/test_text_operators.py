@@ -94,6 +94,16 @@ def test_callers_columns_stay(spark):
     assert {tuple(r)[:6] for r in packed.collect()} == set(rows) and packed.columns == [*docs.columns, "sequence_id", "offset"]
 
 
+def test_unrelated_sets_share_few_keys():
+    """Few of the pairs of sets that have a twentieth of their columns in common meet."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**64, 20, np.uint64)
+    bounds = ngram_join.size_classes(80)
+    keys = [set(ngram_join.block_keys(np.unique(np.concatenate([common, rng.integers(0, 2**64, 380, np.uint64)])), 80, bounds).tolist()) for _ in range(40)]
+    met = sum(bool(keys[i] & keys[j]) for i in range(40) for j in range(i))
+    assert met < 70  # of 780
+
+
 def test_common_empty_blocks_join_nothing():
     """Unrelated sets share no key, though each has blocks without columns."""
     rng = np.random.default_rng(3)
