@@ -76,8 +76,12 @@ class BatchStore:
         self._committed: list[str] | None = None
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Append rows of one or more batches (a ``batch_id`` column) to a table, within this attempt."""
-        rows = rows.withColumn("attempt", F.lit(self.attempt))
+        """Append rows of one or more batches (a ``batch_id`` column) to a table, within this attempt.
+
+        Each batch's rows meet first, in as many tasks as their size asks for. Otherwise every
+        task would write a file of its own for every batch.
+        """
+        rows = rows.hint("rebalance", "batch_id").withColumn("attempt", F.lit(self.attempt))
         rows.write.mode("append").partitionBy("attempt", "batch_id").parquet(self.path(name))
 
     def commit(self, *batch_ids: int) -> None:

@@ -8,7 +8,7 @@ from reelhouse import schemas as S
 from reelhouse.operators import quality as Q
 from reelhouse.plans.ingest import StagingStore
 from reelhouse.plans.load import load_batch
-from reelhouse.sources.warehouse import Warehouse
+from reelhouse.sources.warehouse import BatchStore, Warehouse
 
 
 def _tables(spark, **rows):
@@ -122,3 +122,12 @@ def test_written_files_declare_types_keys_and_lengths(spark, tmp_path):
     wrong = Warehouse(spark, str(tmp_path / "wrong"))
     wrong.write("genre", spark.createDataFrame([("1", "Drama", 1)], "genre_id STRING, name STRING, batch_id BIGINT"))
     assert wrong.stored_schema("genre")["genre_id"].dataType.simpleString() == "string"
+
+
+def test_batches_are_written_in_few_files(spark, tmp_path):
+    """A batch whose rows lie in all tasks still gets one file, not one from each task."""
+    store = BatchStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.range(0, 800, 1, 16).selectExpr("id", "id % 40 AS batch_id"))
+    files = [f for _, _, names in os.walk(store.path("t")) for f in names if f.endswith(".parquet")]
+    assert len(files) == 40
+    assert store.written("t", "id BIGINT").count() == 800
