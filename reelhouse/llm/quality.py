@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words
-from reelhouse.session import ship_package
+from reelhouse.session import materialize, new_work_dir, ship_package
 
 MARKS = b".,!?;:'\"-|*#$%&<>/()"
 CLASSES = len(MARKS) + 8
@@ -75,13 +75,10 @@ def all_good(share: float) -> QualityModel:
     return QualityModel(np.zeros(CLASSES**2 + 4), -5.0, share)
 
 
-def fit_pairs(good: np.ndarray, poor: np.ndarray, share: float, prior: float, pairs: int = 40_000, steps: int = 300) -> QualityModel:
-    """Weights that maximise the likelihood of the preferences ``good`` over ``poor``.
-
-    ``prior`` is the share of poor texts among the labelled ones: the threshold is
-    that quantile of the scores, each side weighted by its share.
-    """
+def fit_pairs(good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, steps: int = 300) -> np.ndarray:
+    """Weights that maximise the likelihood of the preferences ``good`` over ``poor``; every row is in some pair."""
     rng = np.random.default_rng(7)
+    pairs = max(pairs, len(good), len(poor))
     scale = 1 / (np.concatenate([good, poor]).std(0, dtype=float) + 0.02).astype(np.float32)
     a, b = (rng.permutation(np.resize(np.arange(len(x)), pairs)) for x in (good, poor))
     x, y = good * scale, poor * scale
@@ -94,41 +91,60 @@ def fit_pairs(good: np.ndarray, poor: np.ndarray, share: float, prior: float, pa
         pull = np.bincount(a, doubt, len(x)).astype(np.float32) @ x - np.bincount(b, doubt, len(y)).astype(np.float32) @ y
         new = ahead - rate * (np.float32(1e-3) * ahead - pull / pairs)
         ahead, w = new + np.float32(step / (step + 3)) * (new - w), new
-    w = w * scale
-    scores = np.concatenate([good @ w, poor @ w])
-    weight = np.concatenate([np.full(len(good), (1 - prior) / len(good)), np.full(len(poor), prior / len(poor))])
-    order = np.argsort(scores)
-    at = int(np.searchsorted(np.cumsum(weight[order]), prior))
-    near = scores[order[max(at - 1, 0) : at + 2]]
-    return QualityModel(w.astype(float), float(near.mean()), share)
+    return (w * scale).astype(float)
+
 
+def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Measured features, one row per text."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
 
-def fit_quality(docs: DataFrame, labels: DataFrame, share: float = 0.3, most: int = 6000) -> QualityModel:
-    """Learn from the ``labels`` (``doc_id, quality``: 1 good, 0 poor) of ``docs``.
 
-    At most ``most`` documents of each label are used, chosen by a hash of their id.
-    Other labels and null are ignored. With one label missing, there is
-    nothing to tell texts apart by: all score alike, as good ones.
+def fit_quality(docs: DataFrame, labels: DataFrame, share: float = 0.3, part_size: int = 12_000) -> QualityModel:
+    """Learn from all ``labels`` (``doc_id, quality``: 1 good, 0 poor) of ``docs``.
+
+    The labelled documents are dealt to parts of ``part_size`` or so by a hash of their id. Each
+    part learns weights of its own, and the model has their mean. Of a rare label every part gets
+    a twelfth of its size, or all there is. The threshold is the quantile of all labelled documents' scores
+    that leaves as many below it as are poor. Other labels and null are ignored. With one label
+    missing, there is nothing to tell texts apart by: all score alike, as good ones.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    sizes = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
-    if len(sizes) < 2:
-        return all_good(share)
-    chosen = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for q in (0, 1)]
-    rows = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
+    rows = docs.select("doc_id", "text").join(labels, "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             found = features(batch.column("text")).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([r.tobytes() for r in found])], ["doc_id", "quality", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([r.tobytes() for r in found], pa.binary())], ["doc_id", "quality", "x"])
+
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("doc_id", "ascending"), ("x", "ascending")])
+        x, y = _rows(part["x"]), part["quality"].to_numpy()
+        found = [fit_pairs(x[y == 1], x[y == 0])] if 0 < y.sum() < len(y) else []
+        return pa.table({"part": part["part"][: len(found)], "weights": pa.array(found, pa.list_(pa.float64()))})
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_rows(batch.column("x")) @ weights if batch.num_rows else [], pa.float64())], ["raw"])
 
-    found = rows.mapInArrow(measure, "doc_id long, quality int, x binary").toArrow().sort_by("doc_id")
-    y = found["quality"].to_numpy()
-    if not (y == 1).any() or not (y == 0).any():
+    measured = materialize(rows.mapInArrow(measure, "doc_id long, quality int, x binary"), f"{new_work_dir(spark, 'quality')}/measured")
+    sizes = {r.quality: r["count"] for r in measured.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
+        return all_good(share)
+    total = sum(sizes.values())
+    parts = -(-total // part_size)
+    copies = [min(parts, -(-parts * part_size // (12 * sizes[q]))) for q in (0, 1)]
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 0, copies[0]).otherwise(copies[1]) - 1))
+    dealt = measured.withColumn("copy", copy).withColumn("part", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(parts)))
+    learned = dealt.drop("copy").groupBy("part").applyInArrow(learn, "part long, weights array<double>").collect()
+    if not learned:
         return all_good(share)
-    x = np.frombuffer(b"".join(found["x"].to_pylist()), np.float32).reshape(len(found), -1)
-    return fit_pairs(x[y == 1], x[y == 0], share, sizes[0] / (sizes[0] + sizes[1]))
+    weights = np.mean([r.weights for r in sorted(learned)], 0)
+    # The last two scores below the threshold, and the first above it; halves keep ranks clear of rounding.
+    at = [(rank - 0.5) / total for rank in range(max(sizes[0] - 1, 1), sizes[0] + 2)]
+    near = measured.select("x").mapInArrow(rate, "raw double").agg(F.percentile_approx("raw", at, 100_000)).first()[0]
+    return QualityModel(weights, float(np.mean(near)), share)
 
 
 def good_texts(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -11,7 +11,9 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.llm import exact_copies, language_model, licenses, near_vectors, ngram_join, packing, quality, sampled_pieces, token_files
 from reelhouse.llm.chat_format import format_chats, read_back
@@ -503,6 +505,17 @@ def test_quality_on_held_out_texts(spark):
     assert ((found.score >= model.share) == (found.quality == 1)).mean() > 0.95
 
 
+def test_quality_learns_from_all_labels(spark):
+    """Made-up texts: all but the last 400 by a hash of their id are alike, so only those tell good from poor."""
+    rows = spark.range(13000).withColumn("quality", (F.col("id") % 2).cast("int"))
+    place = F.expr("row_number() OVER (PARTITION BY quality ORDER BY xxhash64(id), id)")
+    text = F.when(place <= 6300, "some words").when(F.col("quality") == 1, "Good, plain words.").otherwise("$$$ 100% ### 99")
+    rows = rows.withColumn("text", text).withColumnRenamed("id", "doc_id").cache()
+    model = quality.fit_quality(rows, rows.select("doc_id", "quality"), part_size=4000)
+    good, alike, poor = model.score(pa.array(["Good, plain words.", "some words", "$$$ 100% ### 99"]))
+    assert good > alike + 0.1 and alike > poor + 0.1
+
+
 def test_quality_of_odd_texts(spark, docs, texts):
     labels = spark.createDataFrame([(1, 1), (4, 0), (7, None), (None, 1)], "doc_id long, quality int")
     for chosen in (labels, labels.where("quality = 1"), labels.limit(0)):
