@@ -1,3 +1,4 @@
+import gc
 import os
 import time
 
@@ -110,3 +111,15 @@ def test_broken_tags_take_linear_time(broken):
 def test_a_quote_inside_a_value_hides_no_tags():
     blocks = read_review_page(f"<p title=don't>x</p>{REVIEW}<p>it's</p>")[2]
     assert [b["summary"] for b in blocks] == ["Real"]
+
+
+def test_pages_leave_no_garbage():
+    """A page's elements are freed as soon as it is read, without waiting for the garbage collector."""
+    page = "<div class='lister-item mode-detail imdb-user-review'><div class='text show-more__control'>a<br>b</div></div>" * 50
+    gc.collect()
+    gc.disable()
+    try:
+        assert len(read_review_page(page)[2]) == 50
+        assert gc.collect() < 50
+    finally:
+        gc.enable()
