@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelhouse import schemas as S
+from reelhouse.functions import html as reader
 from reelhouse.functions.html import parse_html, read_listing_page, read_review_page
 from tests import independent_html as ref
 
@@ -123,3 +124,12 @@ def test_pages_leave_no_garbage():
         assert gc.collect() < 50
     finally:
         gc.enable()
+
+
+def test_class_lists_that_elements_share_are_parsed_once(monkeypatch):
+    """Pages repeat few class lists over and over; parsing each one anew took most of the time."""
+    parsed = []
+    real = reader._attrs
+    monkeypatch.setattr(reader, "_attrs", lambda raw: parsed.append(raw) or real(raw))
+    assert len(read_review_page(REVIEW.replace("user-review-item", "user-review-item shared") * 40)[2]) == 40
+    assert sum("shared" in raw for raw in parsed) <= 1
