@@ -33,3 +33,15 @@ def test_page_copies_meet_in_one_shuffle_before_parsing(spark, small):
     assert plan.count(" Exchange (") == 1 or plan.count("Exchange (") == 1
     tree = plan.split("(1)")[0]
     assert tree.index("ArrowEvalPython") < tree.index("Exchange")
+
+
+def test_python_gets_few_pages_at_a_time(spark, small):
+    """Also where the session sets no bound (0): a worker's memory would grow with the pages of its task."""
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for bound in ("0", "10000", "8"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", bound)
+            build_jobs.build_review(spark, small)
+            assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == min(int(bound) or 32, 32)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
