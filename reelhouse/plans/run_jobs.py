@@ -72,8 +72,12 @@ def append_staging(spark: SparkSession, root: str) -> DataFrame:
     t = TrackingInputs(spark, root)
     store = StagingStore(spark, os.path.join(t.work, "staging"))
     runs = _run_ids(t.raw.flow_runs)
-    stage_runs(t.raw, store, runs)
-    stage_runs(t.raw, store, runs)
+    ingest = RunIngest(t.raw, runs, work=os.path.join(t.work, "ingest"))
+    collections = ingest.collections()
+    # Read from their pages once, stored twice.
+    collections["movie_reviews"] = Z.materialize(collections["movie_reviews"], os.path.join(t.work, "ingest", "reviews"))
+    for _ in range(2):
+        store.write_runs(runs, collections, ingest.skipped())
     return store.counts()
 
 

@@ -2,14 +2,15 @@
 
 Layout under the warehouse folder::
 
-    <table>/attempt=<a>/batch_id=<n>/part-*.parquet   rows that an attempt at batch n appended
-    _rejects/..., _loads/...                           rejected rows with reasons; load counts
-    _commits/                                          one row per committed batch: its id and attempt
-
-Every attempt at a load writes into folders of its own and commits last, by
-appending its batches' ids to ``_commits``. Readers see only the latest committed
-attempt of each batch: the list of these (one per load) becomes a partition
-filter that Spark applies while listing files. Whatever a failed attempt wrote
+    <table>/attempt=<a>/part-*.parquet   rows that an attempt appended, partitioned by their batch_id
+    _rejects/..., _loads/...              rejected rows with reasons; load counts
+    _commits/                             one row per committed batch: its id and attempt
+
+Every attempt at a load writes into a folder of its own and commits last, by
+appending its batches' ids to ``_commits``. A batch's rows lie together and in order,
+so that a reader of one batch skips the others' row groups; small batches share a file,
+because a rebuild has thousands of them. Readers see only the latest committed
+attempt of each batch. Whatever a failed attempt wrote
 stays invisible, also when its rerun has no rows for some table. Replaying a
 batch replaces what its earlier attempt had stored. Stored rows are never
 updated: the store is append-only per batch.
@@ -78,11 +79,11 @@ class BatchStore:
     def write(self, name: str, rows: DataFrame) -> None:
         """Append rows of one or more batches (a ``batch_id`` column) to a table, within this attempt.
 
-        Each batch's rows meet first, in as many tasks as their size asks for. Otherwise every
-        task would write a file of its own for every batch.
+        Each batch's rows meet first, in as many tasks as their size asks for. The number of
+        files follows from the rows' size, not from the number of batches or tasks.
         """
-        rows = rows.hint("rebalance", "batch_id").withColumn("attempt", F.lit(self.attempt))
-        rows.write.mode("append").partitionBy("attempt", "batch_id").parquet(self.path(name))
+        rows = rows.hint("rebalance", "batch_id").sortWithinPartitions("batch_id")
+        rows.write.mode("append").parquet(os.path.join(self.path(name), f"attempt={self.attempt}"))
 
     def commit(self, *batch_ids: int) -> None:
         """Make this attempt's rows of the batches visible, all at once. Written last."""
@@ -91,7 +92,7 @@ class BatchStore:
         self.begin()
 
     def committed(self) -> list[str]:
-        """The folders of each batch's latest committed attempt, as of the current attempt's begin: one per batch."""
+        """Each batch's latest committed attempt as ``attempt/batch_id``, as of the current attempt's begin."""
         if self._committed is None:
             commits = read_or_empty(self.spark, self.path("_commits"), COMMITS_SCHEMA)
             latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at").alias("attempt"))
@@ -100,7 +101,7 @@ class BatchStore:
 
     def batches(self) -> set[int]:
         """The ids of all committed batches."""
-        return {int(folder.rsplit("/", 1)[1]) for folder in self.committed()}
+        return {int(batch.rsplit("/", 1)[1]) for batch in self.committed()}
 
     def new_batch(self) -> int:
         """An id for a batch that is no run's: below zero, where runs have no ids."""
@@ -118,7 +119,10 @@ class BatchStore:
         rows = self.all_rows(name, schema)
         if but:
             rows = rows.where(~F.col("batch_id").isin(but))
-        return rows.where(F.concat_ws("/", "attempt", "batch_id").isin(self.committed())).drop("attempt")
+        # Whole lists as text: one call to Spark instead of one for each of thousands of batches.
+        batches = ", ".join(f"'{b}'" for b in self.committed()) or "NULL"
+        attempts = ", ".join(sorted({f"'{b.split('/')[0]}'" for b in self.committed()})) or "NULL"
+        return rows.where(f"attempt IN ({attempts}) AND concat_ws('/', attempt, batch_id) IN ({batches})").drop("attempt")
 
     def written(self, name: str, schema: T.StructType | str) -> DataFrame:
         """What this attempt has written to a table so far, not committed yet."""

@@ -125,9 +125,22 @@ def test_written_files_declare_types_keys_and_lengths(spark, tmp_path):
 
 
 def test_batches_are_written_in_few_files(spark, tmp_path):
-    """A batch whose rows lie in all tasks still gets one file, not one from each task."""
+    """Forty small batches whose rows lie in all tasks share one file, in which each one's rows are together."""
     store = BatchStore(spark, str(tmp_path / "store"))
     store.write("t", spark.range(0, 800, 1, 16).selectExpr("id", "id % 40 AS batch_id"))
     files = [f for _, _, names in os.walk(store.path("t")) for f in names if f.endswith(".parquet")]
-    assert len(files) == 40
+    assert len(files) == 1
     assert store.written("t", "id BIGINT").count() == 800
+    stored = [r["batch_id"] for r in store.written("t", "id BIGINT").collect()]
+    assert stored == sorted(stored)
+
+
+def test_replaying_one_batch_leaves_the_others_of_its_file(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "store"))
+    store.write("t", spark.range(6).selectExpr("id", "id % 3 AS batch_id"))
+    store.commit(0, 1)
+    store.write("t", spark.range(10, 11).selectExpr("id", "1L AS batch_id"))
+    store.commit(1)
+    rows = store.committed_rows("t", "id BIGINT")
+    assert sorted(map(tuple, rows.collect())) == [(0, 0), (3, 0), (10, 1)]
+    assert [r["id"] for r in store.committed_rows("t", "id BIGINT", but=[0]).collect()] == [10]
