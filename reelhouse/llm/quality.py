@@ -10,6 +10,7 @@ themselves are no features, so scores carry over to other languages and topics.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -96,7 +97,7 @@ def fit_pairs(good: np.ndarray, poor: np.ndarray, pairs: int = 40_000, steps: in
 
 def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Measured features, one row per text."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
+    return np.frombuffer(b"".join(map(zlib.decompress, column.to_pylist())), np.float32).reshape(len(column), -1)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, share: float = 0.3, part_size: int = 12_000) -> QualityModel:
@@ -107,16 +108,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, share: float = 0.3, part_siz
     a twelfth of its size, or all there is. The threshold is the quantile of all labelled documents' scores
     that leaves as many below it as are poor. Other labels and null are ignored. With one label
     missing, there is nothing to tell texts apart by: all score alike, as good ones.
+
+    Texts are measured where they lie, and only their packed features travel to the labels.
     """
     spark = docs.sparkSession
     ship_package(spark)
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    rows = docs.select("doc_id", "text").join(labels, "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             found = features(batch.column("text")).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array([r.tobytes() for r in found], pa.binary())], ["doc_id", "quality", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([zlib.compress(r.tobytes(), 1) for r in found], pa.binary())], ["doc_id", "x"])
 
     def learn(part: pa.Table) -> pa.Table:
         part = part.sort_by([("doc_id", "ascending"), ("x", "ascending")])
@@ -128,7 +130,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, share: float = 0.3, part_siz
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_rows(batch.column("x")) @ weights if batch.num_rows else [], pa.float64())], ["raw"])
 
-    measured = materialize(rows.mapInArrow(measure, "doc_id long, quality int, x binary"), f"{new_work_dir(spark, 'quality')}/measured")
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, x binary")
+    measured = materialize(found.join(labels, "doc_id"), f"{new_work_dir(spark, 'quality')}/measured")
     sizes = {r.quality: r["count"] for r in measured.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return all_good(share)

@@ -505,6 +505,15 @@ def test_quality_on_held_out_texts(spark):
     assert ((found.score >= model.share) == (found.quality == 1)).mean() > 0.95
 
 
+def test_quality_sends_no_texts_to_the_labels(spark, docs, monkeypatch):
+    """Texts are measured before they are joined, so that only features are shuffled."""
+    plans = []
+    keep = quality.materialize
+    monkeypatch.setattr(quality, "materialize", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df, path))
+    quality.fit_quality(docs, spark.createDataFrame([(1, 1), (4, 0)], "doc_id long, quality int"))
+    assert 0 <= plans[0].index("Join") < plans[0].index("MapInArrow")
+
+
 def test_quality_learns_from_all_labels(spark):
     """Made-up texts: all but the last 400 by a hash of their id are alike, so only those tell good from poor."""
     rows = spark.range(13000).withColumn("quality", (F.col("id") % 2).cast("int"))
