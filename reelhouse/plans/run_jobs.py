@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse import session as Z
+from reelhouse.functions import columns as C
 from reelhouse.operators import pages as P
 from reelhouse.operators import tables as TB
 from reelhouse.operators import tracking as K
@@ -152,10 +153,10 @@ class RunFlows:
     def batches(self, runs: list, weekly_runs: list[int]) -> TB.Batch:
         """Staged collections of the runs (with ``batch_id``), refreshed reviews merged into weekly ones."""
         ids = [r["run_id"] for r in runs]
-        staged = {n: self.store.read(n).where(F.col("batch_id").isin(ids)) for n in S.STAGING_COLLECTIONS}
+        staged = {n: self.store.read(n).where(C.one_of("batch_id", ids)) for n in S.STAGING_COLLECTIONS}
         if not weekly_runs:
             return TB.Batch(**staged)
-        extra = (self.refresh.where(F.col("run_id").isin(weekly_runs))
+        extra = (self.refresh.where(C.one_of("run_id", weekly_runs))
                  .select(F.col("run_id").cast("bigint").alias("batch_id"), *staged_columns("movie_reviews")))
         reviews = staged["movie_reviews"].unionByName(extra).dropDuplicates(
             ["batch_id", "imdb_id", *K.REVIEW_IDENTITY])
@@ -185,14 +186,14 @@ class RunFlows:
         The crosswalk as of a run is the latest pair per site id over that run
         and the runs before it; pairs are never pruned.
         """
-        tables = {"fetches": self.fetches.where(F.col("run_id").isin([*run_ids, *self.stopped]))}
+        tables = {"fetches": self.fetches.where(C.one_of("run_id", [*run_ids, *self.stopped]))}
         if weekly_runs:
-            cohort = self.cohorts.where(F.col("run_id").isin(weekly_runs))
+            cohort = self.cohorts.where(C.one_of("run_id", weekly_runs))
             tables |= {"cursors": K.cursor_history(cohort, self.fetches),
                        "crosswalk": cohort.select("run_id", "seq", "imdb_id", "movie_id"),
                        "tracked_set": cohort.select("run_id", "imdb_id", "movie_id", "rank")}
         self.state.begin()
-        batch = F.when(F.col("run_id").isin(run_ids), F.col("run_id")).otherwise(run_ids[-1] if run_ids else None)
+        batch = F.when(C.one_of("run_id", run_ids), F.col("run_id")).otherwise(run_ids[-1] if run_ids else None)
         for name, rows in tables.items():
             self.state.write(name, rows.withColumn("batch_id", batch.cast("bigint")))
         self.state.commit(*run_ids)

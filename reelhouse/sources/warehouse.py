@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import schemas as S
+from reelhouse.functions.columns import one_of
 from reelhouse.operators.tables import conform
 
 REJECTS_SCHEMA = "table_name STRING, reason STRING, row STRING, batch_id BIGINT"
@@ -118,7 +119,7 @@ class BatchStore:
         """A table's visible rows with their ``batch_id``, leaving out the batches ``but``."""
         rows = self.all_rows(name, schema)
         if but:
-            rows = rows.where(~F.col("batch_id").isin(but))
+            rows = rows.where(~one_of("batch_id", but))
         # Whole lists as text: one call to Spark instead of one for each of thousands of batches.
         batches = ", ".join(f"'{b}'" for b in self.committed()) or "NULL"
         attempts = ", ".join(sorted({f"'{b.split('/')[0]}'" for b in self.committed()})) or "NULL"

@@ -144,3 +144,15 @@ def test_replaying_one_batch_leaves_the_others_of_its_file(spark, tmp_path):
     rows = store.committed_rows("t", "id BIGINT")
     assert sorted(map(tuple, rows.collect())) == [(0, 0), (3, 0), (10, 1)]
     assert [r["id"] for r in store.committed_rows("t", "id BIGINT", but=[0]).collect()] == [10]
+
+
+def test_leaving_out_many_batches_takes_few_calls_to_spark(spark, tmp_path, monkeypatch):
+    store = BatchStore(spark, str(tmp_path))
+    store.write("t", spark.createDataFrame([(-1,), (2,), (7000,)], "batch_id BIGINT"))
+    store.commit(-1, 2, 7000)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    rows = store.committed_rows("t", "v INT", but=[-1, *range(3, 5000)])
+    assert len(calls) < 1000
+    assert sorted(r["batch_id"] for r in rows.collect()) == [2, 7000]
