@@ -112,6 +112,14 @@ def test_sentiment_follows_the_words_of_high_and_low_ratings(spark, tmp_path):
     assert [tuple(r)[2:] for r in M.aspect_sentiment(reviews, unrated, {"plot": ["Plot"]}).collect()] == [(2, None)] and report == {"held_out": 0}
 
 
+def test_words_of_rated_reviews_are_hashed_once(spark, monkeypatch):
+    calls, hashed = [], M.HashingTF._transform
+    monkeypatch.setattr(M.HashingTF, "_transform", lambda self, rows: calls.append(1) or hashed(self, rows))
+    rows = [(n, f"made up {n % 7} good", float(1 + n % 10), f"a{n}", None) for n in range(60)]
+    M.learn_sentiment(spark.createDataFrame(rows, "movie_id int, review_text string, rating double, author string, date date"))
+    assert len(calls) == 1
+
+
 def test_sentiment_stays_near_the_mean_when_words_say_nothing(spark):
     """Made-up reviews whose ratings have nothing to do with their words."""
     rng = random.Random(2)
