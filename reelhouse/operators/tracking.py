@@ -186,6 +186,8 @@ def refresh_reviews(cohorts_by_run: DataFrame, weekly: DataFrame, fetches: DataF
     from its first fetch in the run; each film of cohort k ('new'): every
     review of its last fetch in the run. The first run stages none. Runs come
     from ``weekly``, so old films are refreshed by a run with an empty cohort too.
+    A run tracks ten films, so their fetches are few: they are sent to the reviews,
+    and only the reviews they choose are shuffled.
     """
     runs_with_old = cohorts_by_run.select((F.col("seq") + 1).alias("seq")).distinct()
     run_of_seq = weekly.select("seq", "run_id")
@@ -200,8 +202,8 @@ def refresh_reviews(cohorts_by_run: DataFrame, weekly: DataFrame, fetches: DataF
     new_fetch = new.join(by_run, ["run_id", "imdb_id"]).select(
         "run_id", "imdb_id", F.col("last_fetch").alias("fetch_id"), F.lit("new").alias("cohort"))
     r = reviews.drop("run_id", "imdb_id")
-    old_reviews = take_new_reviews(r, deltas).join(old_fetch, "fetch_id")
-    new_reviews = r.join(new_fetch, "fetch_id")
+    old_reviews = take_new_reviews(r.join(F.broadcast(old_fetch), "fetch_id"), deltas)
+    new_reviews = r.join(F.broadcast(new_fetch), "fetch_id")
     return old_reviews.unionByName(new_reviews)
 
 

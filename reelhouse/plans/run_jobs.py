@@ -151,16 +151,17 @@ class RunFlows:
         return self._refresh
 
     def batches(self, runs: list, weekly_runs: list[int]) -> TB.Batch:
-        """Staged collections of the runs (with ``batch_id``), refreshed reviews merged into weekly ones."""
+        """Staged collections of the runs (with ``batch_id``), refreshed reviews added to weekly ones.
+
+        A review that both hold is merged when the review table is built.
+        """
         ids = [r["run_id"] for r in runs]
         staged = {n: self.store.read(n).where(C.one_of("batch_id", ids)) for n in S.STAGING_COLLECTIONS}
         if not weekly_runs:
             return TB.Batch(**staged)
         extra = (self.refresh.where(C.one_of("run_id", weekly_runs))
                  .select(F.col("run_id").cast("bigint").alias("batch_id"), *staged_columns("movie_reviews")))
-        reviews = staged["movie_reviews"].unionByName(extra).dropDuplicates(
-            ["batch_id", "imdb_id", *K.REVIEW_IDENTITY])
-        return TB.Batch(**{**staged, "movie_reviews": reviews})
+        return TB.Batch(**{**staged, "movie_reviews": staged["movie_reviews"].unionByName(extra)})
 
     def review_films(self, batch: TB.Batch, runs: list) -> DataFrame:
         """Per run and site id: the run's own details map, else the crosswalk recorded by earlier runs.

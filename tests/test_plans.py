@@ -45,3 +45,20 @@ def test_python_gets_few_pages_at_a_time(spark, small):
             assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) == min(int(bound) or 32, 32)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_refresh_shuffles_only_the_reviews_of_tracked_fetches(spark):
+    """Tracked films have few fetches, which go to the reviews, whatever size Spark expects of them."""
+    from reelhouse.operators import tracking as K
+    cohorts = spark.createDataFrame([], "seq INT, run_id BIGINT, imdb_id STRING")
+    weekly = spark.createDataFrame([], "seq INT, run_id BIGINT")
+    fetches = spark.createDataFrame([], "fetch_id BIGINT, imdb_id STRING, run_id BIGINT, total BIGINT, last_date_review DATE")
+    reviews = spark.createDataFrame([(5, 1, "a", 10, "tt1")],
+                                    "fetch_id BIGINT, review_pos INT, text STRING, run_id BIGINT, imdb_id STRING")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(K.refresh_reviews(cohorts, weekly, fetches, K.review_delta(fetches), reviews))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin Inner") == 2
